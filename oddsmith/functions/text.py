@@ -7,12 +7,16 @@ from oddsmith.functions.columns import column
 
 # A run of anything but Unicode white space and the four ASCII separators, as in Python's str.split().
 _WORD = r"(?U)[^\s\x1c-\x1f]+"
+_PRINTABLE_ASCII = r"\A[ -~]*+\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def word_count(text: str | Column) -> Column:
     """The number of words: 0 for blank text, null for null."""
-    return F.regexp_count(column(text), F.lit(_WORD))
+    text = column(text)
+    # In printable ASCII only the space separates, and splitting at one character is twice as fast.
+    between_spaces = F.size(F.array_remove(F.split(text, " "), ""))
+    return F.when(text.rlike(_PRINTABLE_ASCII), between_spaces).otherwise(F.regexp_count(text, F.lit(_WORD)))
 
 
 def char_length(text: str | Column) -> Column:
@@ -22,14 +26,16 @@ def char_length(text: str | Column) -> Column:
 
 def json_string(document: str | Column, key: str) -> Column:
     """The text under a top-level key; null if the JSON is invalid or the key holds no string."""
-    # Spark stops reading after the first JSON value. Inside brackets, text that follows it is an error.
-    bracketed = F.concat(F.lit("["), column(document), F.lit("]"))
-    documents = F.from_json(bracketed, f"array<struct<`{key}`: variant>>", _STRICT_JSON)
+    # Spark ignores whatever follows the first JSON value. As one of exactly two array items, nothing may.
+    listed = F.concat(F.lit("["), column(document), F.lit(",null]"))
+    parsed = F.from_json(listed, f"array<struct<`{key}`: variant>>", _STRICT_JSON)
 
-    def as_string(fields: Column) -> Column:
-        return F.when(F.schema_of_variant(fields[key]) == "STRING", fields[key].cast("string"))
+    def text_under_key(items: Column) -> Column:
+        value = F.get(items, 0)[key]
+        return F.when((F.size(items) == 2) & (F.schema_of_variant(value) == "STRING"), value.cast("string"))
 
-    return F.get(F.transform(documents, as_string), 0)
+    # Passing the parsed value to a lambda keeps Spark from parsing again for each use of it.
+    return F.transform(F.array(parsed), text_under_key)[0]
 
 
 def parent_category(document: str | Column) -> Column:

@@ -27,7 +27,8 @@ def cell_counts() -> list[Column]:
 
 def confusion_counts(predictions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The four counts of every group that has judged rows. ``predictions`` may be a stream."""
-    return judged(predictions).groupBy(*keys).agg(*cell_counts())
+    counts = judged(predictions).groupBy(*keys).agg(*cell_counts())
+    return counts if keys else counts.where(metrics.total() > 0)
 
 
 def counts_by_attribute(

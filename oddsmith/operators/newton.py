@@ -14,7 +14,7 @@ Key = TypeVar("Key", bound=Hashable)
 
 MAX_PASSES = 100
 # Convergence is quadratic, so after a step of this relative size the remaining error is about its square.
-_STEP_TOLERANCE = 1e-5
+_STEP_TOLERANCE = 1e-6
 # Objectives that differ by less than this share are equal as far as sums of doubles can tell.
 _OBJECTIVE_NOISE = 1e-13
 _DAMPING = 1e-10

@@ -20,6 +20,8 @@ from oddsmith.operators.moments import Moments, moments
 # Beyond this width a covariance matrix per task costs more than a few passes with thin matrices.
 MAX_EXACT_WIDTH = 1024
 _OVERSAMPLING = 10
+# Variances count as equal within this share of the largest.
+_EQUAL_VARIANCE = 1e-13
 _NO_ROWS = "Principal components need at least one row."
 
 
@@ -149,9 +151,16 @@ def _scatter_times(vectors: DataFrame, mean: np.ndarray, block: np.ndarray) -> t
 
 
 def _eigenpairs(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Eigenvalues, descending and never negative, with their eigenvectors as rows."""
+    """Eigenvalues, descending and never negative, with their eigenvectors as rows.
+
+    Equal eigenvalues leave their vectors open, and noise in the last digits would choose them. They are
+    turned to the one basis that also diagonalizes the feature positions, so partitioning has no say.
+    """
     values, vectors = np.linalg.eigh(symmetric)
-    return np.maximum(values[::-1], 0.0), vectors.T[::-1]
+    positions = np.arange(len(values))
+    spaces = np.split(vectors, np.flatnonzero(np.diff(values) > _EQUAL_VARIANCE * values[-1]) + 1, axis=1)
+    settled = np.hstack([space @ np.linalg.eigh(space.T * -positions @ space)[1] for space in spaces])
+    return np.maximum(values[::-1], 0.0), settled.T[::-1]
 
 
 def _by_magnitude(axis: np.ndarray) -> np.ndarray:

@@ -58,6 +58,10 @@ def char_lengths() -> list[Column]:
     return [char_length(text).alias(f"{text}_char_len") for text in ("name", "blurb")]
 
 
+def category() -> Column:
+    return parent_category("category").alias("category")
+
+
 def pledge_per_backer() -> Column:
     return rounded_ratio("usd_pledged", "backers_count").alias("pledge_per_backer")
 
@@ -68,7 +72,7 @@ def attributes() -> list[Column]:
         finite_or_null("goal").alias("goal"),
         *calendar_attributes(),
         *word_lengths(),
-        parent_category("category").alias("category"),
+        category(),
         F.col("country"),
         bool_to_int("staff_pick").alias("staff_pick"),
     ]

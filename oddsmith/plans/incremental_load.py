@@ -50,9 +50,7 @@ class ExportTables:
         if last_batch and not self.file_report.has_tag(last_batch):
             self.add_files(self._planned.load()["paths"], last_batch)
 
-        pending = CsvFolder(self.spark, self.input_folder).paths()
-        if self.file_report.exists():
-            pending = pending.join(self.file_report.read(), "path", "left_anti")
+        pending = self.unfinished(CsvFolder(self.spark, self.input_folder).paths())
         loaded, after = 0, ""
         for _ in islice(count(), max_batches):
             paths = [row.path for row in pending.where(F.col("path") > after).orderBy("path").take(files_per_batch)]
@@ -65,6 +63,9 @@ class ExportTables:
                 break
         return loaded
 
+    def unfinished(self, paths: DataFrame) -> DataFrame:
+        return paths.join(self.file_report.read(), "path", "left_anti") if self.file_report.exists() else paths
+
     def add_files(self, paths: Sequence[str], batch: str) -> None:
         """Store the named files' content. Repeating a ``batch`` writes only the tables that lack it."""
         scan = CsvScan.of(CsvFolder(self.spark, self.input_folder, paths), CAMPAIGN_COLUMNS)

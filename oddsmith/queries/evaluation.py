@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.functions import metrics
 from oddsmith.functions.numbers import round_score
-from oddsmith.functions.text import parent_category
-from oddsmith.operators import evaluation
+from oddsmith.operators import evaluation, tables
 from oddsmith.operators.leaderboards import leaderboard
 from oddsmith.operators.screening import score_table
+from oddsmith.plans import campaigns
 from oddsmith.sources.tables import read_table
 
 _BY_MODEL = ["model_name"]
@@ -53,7 +53,7 @@ def custom_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each model does well or badly: its counts and accuracies by the campaigns' parent category."""
-    categories = read_table(spark, data_dir, "campaigns").select("row_id", parent_category("category").alias("category"))
+    categories = read_table(spark, data_dir, "campaigns").select("row_id", campaigns.category())
     counts = evaluation.counts_by_attribute(read_table(spark, data_dir, "predictions"), categories, "row_id", _BY_MODEL)
     return counts.select("*", *metrics.metric_columns("accuracy", "balanced_accuracy"))
 
@@ -64,5 +64,12 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboard(summary, "model_name").select("metric", "model_name", "folds", "mean", "error", "rank")
 
 
+def attach_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged prediction with the outcome in its campaign's record, for checking the logged labels."""
+    logged = read_table(spark, data_dir, "predictions").select("prediction_id", "model_name", "row_id", "prediction")
+    outcomes = read_table(spark, data_dir, "campaigns").select("row_id", campaigns.label())
+    return tables.attach_label(logged, outcomes, "row_id")
+
+
 def _counts(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
     return evaluation.confusion_counts(read_table(spark, data_dir, "predictions"), [*_BY_MODEL, *keys])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oddsmith.execution import materialize
 from oddsmith.functions.dates import epoch_to_timestamp
-from oddsmith.operators import tables
+from oddsmith.operators import encoding, tables
 from oddsmith.operators.encoding import Encoder, Recipe
 from oddsmith.plans import campaigns
 from oddsmith.queries.inputs import campaign_study, later_campaigns
@@ -35,6 +35,11 @@ def text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("row_id", *campaigns.char_lengths(), *campaigns.word_lengths())
 
 
+def parent_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record's parent category; null where its JSON is broken or names none."""
+    return read_table(spark, data_dir, "campaigns").select("row_id", campaigns.category())
+
+
 def pledge_per_backer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's mean pledge to the cent; null without backers."""
     return read_table(spark, data_dir, "campaigns").select("row_id", campaigns.pledge_per_backer())
@@ -60,6 +65,24 @@ def one_hot_drop_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("row_id", encoder.raw().alias("indicators"), *active)
 
 
+def one_hot_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staff pick as one named indicator per value, so that an unknown pick differs from both."""
+    return encoding.one_hot(clean_campaigns(spark, data_dir).select("row_id", "staff_pick"), ["staff_pick"], drop_first=False)
+
+
+def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six numeric attributes as named columns of z-scores, which put outliers on one scale."""
+    numeric = campaigns.RECIPE.numeric
+    return encoding.standardize(materialize(clean_campaigns(spark, data_dir).select("row_id", *numeric)), numeric)
+
+
+def features_and_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study's features in their own units, beside the label, for models that need no scaling."""
+    cleaned = materialize(tables.drop_by_prefix(clean_campaigns(spark, data_dir), "country"))
+    coded = campaigns.RECIPE.fit(cleaned).as_columns(cleaned, standardize=False)
+    return tables.features_and_label(coded, "label", ["row_id"])[0]
+
+
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finished campaign's label and standardized features, and whether none of those is null."""
     return campaign_study(spark, data_dir).encoded.select("row_id", "label", "features", "complete")

@@ -59,6 +59,10 @@ class CsvFolder:
         uris = filesystem.input_files(self._files)
         return uris.select(relative_path(self.spark, self.folder, "uri").alias("path"))
 
+    def empty_paths(self) -> DataFrame:
+        """The ``path`` of every file of 0 bytes. Spark lists those but never scans them."""
+        return self.paths().join(self._files.select(self._path.alias("path")), "path", "left_anti")
+
     def fingerprint(self) -> str:
         """Changes whenever a file is added, removed or modified."""
         return fingerprint(self._overview.digest)

@@ -57,12 +57,13 @@ class _Versioned:
         return _parse_versions([marker.split("/")[-2] for marker in markers])
 
     def _current_folders(self) -> list[str]:
-        """The latest full version and everything added after it."""
+        """The latest full version and everything added after it, each tag once."""
         finished = self._finished()
         if not finished:
             raise FileNotFoundError(f"Nothing is stored at {self.path}.")
         since = max((version.number for version in finished if version.kind == "full"), default=0)
-        return [self._folder(version) for version in finished if version.number >= since]
+        current = {version.tag or version.number: version for version in finished if version.number >= since}
+        return [self._folder(version) for version in current.values()]
 
     def _next_number(self) -> int:
         started = _parse_versions(filesystem.child_names(self.spark, self.path))

@@ -11,7 +11,7 @@ from oddsmith.operators.saved_models import SavedModels
 from oddsmith.operators.tables import latest_per_key
 from oddsmith.plans.campaigns import RECIPE, clean, derive, encode
 from oddsmith.plans.classifier import SuccessClassifier
-from oddsmith.sources.stored import KeyedTable, StoredDocument, StoredTable
+from oddsmith.sources.stored import KeyedTable, StoredDocument
 from oddsmith.streaming.job import StreamingJob
 
 log = logging.getLogger(__name__)
@@ -66,13 +66,13 @@ class RunningModel(StreamingJob):
 
     def __init__(self, records: DataFrame, encoder: Encoder, output_folder: str):
         usable = encode(clean(records, "row_id"), encoder).where("complete")
-        super().__init__(usable.select("row_id", "label", "features").dropDuplicates(["row_id"]), output_folder)
+        super().__init__(usable.select("row_id", "label", "features"), output_folder)
         self.encoder = encoder
-        self.training_rows = StoredTable(self.spark, f"{output_folder}/training_rows")
+        self.training_rows = KeyedTable(self.spark, f"{output_folder}/training_rows", ["row_id"])
         self.published = StoredDocument(self.spark, f"{output_folder}/model")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.training_rows.append(batch, f"batch{batch_id}")
+        self.training_rows.upsert(batch)
         earlier = self.classifier().model if self.published.exists() else None
         try:
             model = fit_logistic(self.training_rows.read(), start=earlier)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from oddsmith.execution import collect_at_most
 from oddsmith.plans.campaigns import clean
 from oddsmith.plans.incremental_load import FILES_PER_BATCH, ExportTables
-from oddsmith.sources.csv_folder import FILE_SCHEMA, relative_path
+from oddsmith.sources.csv_folder import FILE_SCHEMA, CsvFolder, relative_path
 from oddsmith.sources.filesystem import escape_glob
 from oddsmith.sources.tables import file_stream
 from oddsmith.streaming.job import StreamingJob
@@ -16,7 +16,7 @@ class ExportIngest(StreamingJob):
 
     The stream delivers the arrivals, and each batch of them is read like any other export, with the declared
     schema and with large files in parallel splits. Rejected files and bad records go to the ``tables``
-    ``file_report`` and ``quarantine`` and do not stop the stream. Spark does not deliver files of 0 bytes.
+    ``file_report`` and ``quarantine`` and do not stop the stream.
     """
 
     def __init__(
@@ -30,6 +30,9 @@ class ExportIngest(StreamingJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = collect_at_most(batch, self.files_per_batch, "files in one batch")
+        # The stream never delivers a file of 0 bytes, yet the report has to reject it.
+        empty = self.tables.unfinished(CsvFolder(self.spark, self.tables.input_folder).empty_paths())
+        arrivals += empty.take(self.files_per_batch)
         self.tables.add_files([arrival.path for arrival in arrivals], f"batch{batch_id}")
 
     def result(self) -> DataFrame:
