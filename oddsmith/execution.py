@@ -30,14 +30,27 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in the executors' memory or on their disks for the length of a ``with`` block."""
-    rows.persist()
-    try:
+    """Keep ``rows`` on the executors for the length of a ``with`` block. An existing cache is left alone."""
+    level = rows.storageLevel
+    if level.useMemory or level.useDisk:
         yield rows
+        return
+    try:
+        yield rows.persist()
     finally:
         rows.unpersist()
 
 
+def core_count(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores before costly work, if it has too few splits to use half of them."""
+    cores = core_count(scan.sparkSession)
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a model-sized table whole, or fail before an oversized one can exhaust memory."""
     collected = rows.limit(limit + 1).collect()

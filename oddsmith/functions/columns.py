@@ -1,6 +1,7 @@
 """Naming and recoding columns."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,7 +9,30 @@ from pyspark.sql import functions as F
 
 def column(name: str | Column) -> Column:
     """The column with exactly this name. Unlike ``F.col``, dots and backticks have no special meaning."""
-    return name if isinstance(name, Column) else F.col("`" + name.replace("`", "``") + "`")
+    return name if isinstance(name, Column) else F.col(sql_name(name))
+
+
+def sql_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(text: str) -> str:
+    """SQL for any text. Unusual text is spelled in hexadecimal, so that no character of it can act as SQL."""
+    return f"'{text}'" if re.fullmatch(r"[\w #&./<>-]*", text) else f"string(X'{text.encode().hex()}')"
+
+
+def sql_double(value: float | None) -> str:
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+
+
+def strings_literal(texts: Iterable[str]) -> Column:
+    """A constant ``array<string>``, built in one call to the JVM where ``F.lit`` makes several per item."""
+    return F.expr(f"cast(array({', '.join(map(sql_string, texts))}) AS array<string>)")
+
+
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with a costly ``value`` computed once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def map_values(values: str | Column, mapping: Mapping) -> Column:

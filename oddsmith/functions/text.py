@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from oddsmith.functions.columns import column
+from oddsmith.functions.columns import column, evaluated_once
 
 # A run of anything but Unicode white space and the four ASCII separators, as in Python's str.split().
 _WORD = r"(?U)[^\s\x1c-\x1f]+"
@@ -34,8 +34,7 @@ def json_string(document: str | Column, key: str) -> Column:
         value = F.get(items, 0)[key]
         return F.when((F.size(items) == 2) & (F.schema_of_variant(value) == "STRING"), value.cast("string"))
 
-    # Passing the parsed value to a lambda keeps Spark from parsing again for each use of it.
-    return F.transform(F.array(parsed), text_under_key)[0]
+    return evaluated_once(parsed, text_under_key)
 
 
 def parent_category(document: str | Column) -> Column:

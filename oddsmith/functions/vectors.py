@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from oddsmith.functions.columns import column
+from oddsmith.functions.columns import column, sql_double, strings_literal
 from oddsmith.functions.numbers import is_finite
 
 # Up to this width a dot product is spelled out, which Spark compiles; a loop over arrays is interpreted.
@@ -19,7 +19,7 @@ def is_vector(values: str | Column, width: int) -> Column:
 
 
 def vector_literal(values: Iterable[float]) -> Column:
-    return F.expr("array(" + ", ".join(f"{float(value)!r}D" for value in values) + ")")
+    return F.expr(f"array({', '.join(map(sql_double, values))})")
 
 
 def dot(left: str, right: str, width: int) -> Column:
@@ -31,4 +31,4 @@ def dot(left: str, right: str, width: int) -> Column:
 
 def name_at(position: str | Column, names: Sequence[str]) -> Column:
     """The name that belongs to a 0-based position in a vector."""
-    return F.lit(list(names)).cast("array<string>")[column(position)]
+    return strings_literal(names)[column(position)]

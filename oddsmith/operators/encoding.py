@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.execution import collect_at_most, local_table
-from oddsmith.functions.columns import as_category, column, indicator
-from oddsmith.functions.numbers import finite_or_null, is_finite
+from oddsmith.functions.columns import as_category, column, sql_double, sql_name, sql_string
 from oddsmith.functions.vectors import name_at
 
 # Every level becomes a feature, so a column of identifiers is refused instead of being expanded.
@@ -33,21 +32,29 @@ class Recipe:
     drop_first: Sequence[str] = ()
     keep_all: Sequence[str] = ()
 
+    def __post_init__(self):
+        sources = [*self.numeric, *self.categorical]
+        if not sources or len(set(sources)) < len(sources):
+            raise ValueError("A recipe needs at least one column, and may use each only once.")
+
     @property
     def categorical(self) -> list[str]:
         return [*self.drop_first, *self.keep_all]
 
     def statistics(self, rows: DataFrame) -> DataFrame:
-        """Counts per level and moments per numeric column. ``rows`` may be a stream."""
-
-        def cell(name: str, level: Column, value: Column) -> Column:
-            return F.struct(F.lit(name).alias("source"), level.alias("level"), value.alias("value"))
-
-        no_level, no_value = F.lit(None).cast("string"), F.lit(None).cast("double")
-        cells = [cell(name, no_level, finite_or_null(column(name).cast("double"))) for name in self.numeric]
-        cells += [cell(name, as_category(name), no_value) for name in self.categorical]
+        """Counts per level and moments per numeric column. ``rows`` may be a stream.
+
+        A level's matches are its ``n``. Nulls join the empty level without adding to that, since Spark
+        aggregates much faster by keys that are never null.
+        """
+        cells = [(name, "''", _finite(name)) for name in self.numeric]
+        cells += [
+            (name, f"coalesce(string({sql_name(name)}), '')", f"nvl2({sql_name(name)}, 1D, NULL)")
+            for name in self.categorical
+        ]
+        stacked = ", ".join(f"{sql_string(name)}, {level}, {value}" for name, level, value in cells)
         return (
-            rows.select(F.inline(F.array(*cells)))
+            rows.selectExpr(f"stack({len(cells)}, {stacked}) AS (source, level, value)")
             .groupBy("source", "level")
             .agg(
                 F.count("*").alias("rows"),
@@ -66,14 +73,14 @@ class Recipe:
         """The encoder that a result of ``statistics`` describes."""
         collected = collect_at_most(statistics, MAX_FEATURES, "numeric columns and levels to encode")
         cells = {(cell.source, cell.level): cell for cell in collected}
-        features = [_numeric_feature(name, cells.get((name, None))) for name in self.numeric]
+        features = [_numeric_feature(name, cells.get((name, ""))) for name in self.numeric]
         levels = {}
         for name in self.categorical:
-            counts = {level: cell.rows for (source, level), cell in cells.items() if source == name}
-            levels[name] = sorted(level for level in counts if level is not None)
+            own = {level: cell for (source, level), cell in cells.items() if source == name}
+            levels[name] = sorted(level for level, cell in own.items() if cell.n)
             coded = levels[name][1:] if name in self.drop_first else levels[name]
-            n = sum(counts.values())
-            features += [_indicator_feature(name, level, counts[level], n) for level in coded]
+            n = sum(cell.rows for cell in own.values())
+            features += [_indicator_feature(name, level, own[level].n, n) for level in coded]
         return Encoder(features, levels)
 
 
@@ -91,14 +98,21 @@ class Feature:
     def name(self) -> str:
         return self.source if self.level is None else f"{self.source}_{self.level}"
 
-    def raw(self) -> Column:
-        if self.level is None:
-            return finite_or_null(column(self.source).cast("double"))
-        return indicator(self.source, self.level)
+    @property
+    def scale(self) -> float:
+        """What standardizing divides by: the population deviation, or 1 for a constant feature."""
+        return self.deviation or 1.0
+
+    def sql(self, standardize: bool) -> str:
+        """The feature as SQL text, so that a vector of any width is built in one call to the JVM."""
+        is_numeric = self.level is None
+        raw = _finite(self.source) if is_numeric else f"double(string({sql_name(self.source)}) <=> {sql_string(self.level)})"
+        return f"({raw} - {sql_double(self.mean)}) / {sql_double(self.scale)}" if standardize else raw
 
-    def standardized(self) -> Column:
-        """(value - mean) / population deviation, where a deviation of 0 counts as 1."""
-        return (self.raw() - self.mean) / (self.deviation or 1.0)
+
+def _finite(name: str) -> str:
+    value = f"double({sql_name(name)})"
+    return f"if(abs({value}) < double('Infinity'), {value}, NULL)"
 
 
 def _numeric_feature(name: str, cell: Row | None) -> Feature:
@@ -135,20 +149,18 @@ class Encoder:
 
     def raw(self) -> Column:
         """The vector of unscaled features."""
-        return F.array(*(feature.raw() for feature in self.features))
+        return self._vector(standardize=False)
 
     def standardized(self) -> Column:
         """The vector of standardized features. Nulls stay null."""
-        return F.array(*(feature.standardized() for feature in self.features))
+        return self._vector(standardize=True)
 
     def complete(self) -> Column:
         """True where no standardized feature is null."""
-        complete = F.lit(all(feature.n for feature in self.features))
-        for feature in self.features:
-            if feature.level is None:
-                value = column(feature.source)
-                complete &= value.isNotNull() & is_finite(value.cast("double"))
-        return complete
+        if not all(feature.n for feature in self.features):
+            return F.lit(False)
+        known = [f"{_finite(feature.source)} IS NOT NULL" for feature in self.features if feature.level is None]
+        return F.expr(" AND ".join(known) or "true")
 
     def unseen(self, source: str) -> Column:
         """True where a categorical column holds a level that did not occur in fitting."""
@@ -163,7 +175,7 @@ class Encoder:
         """Replace the recipe's columns by one named column per feature."""
         used = {*self.levels, *(feature.source for feature in self.features)}
         encoded = [
-            (feature.standardized() if standardize else feature.raw()).alias(name)
+            F.expr(feature.sql(standardize)).alias(name)
             for feature, name in zip(self.features, self.column_names)
         ]
         return rows.select(*(column(name) for name in rows.columns if name not in used), *encoded)
@@ -196,6 +208,9 @@ class Encoder:
     def from_dict(cls, saved: dict) -> "Encoder":
         return cls([Feature(**feature) for feature in saved["features"]], saved["levels"])
 
+    def _vector(self, standardize: bool) -> Column:
+        return F.expr(f"cast(array({', '.join(f.sql(standardize) for f in self.features)}) AS array<double>)")
+
 
 def _numbered_variants(name: str) -> Iterator[str]:
     yield name

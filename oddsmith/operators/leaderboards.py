@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmith.execution import materialize
-from oddsmith.functions.metrics import LOWER_IS_BETTER, SCREENING_METRICS
+from oddsmith.functions.metrics import LOWER_IS_BETTER, SCREENING_METRICS, metric_columns
 from oddsmith.functions.numbers import clip_error, finite_or_null
 from oddsmith.operators.ordering import number_rows
 
@@ -35,6 +35,11 @@ def summarize_folds(
     return defined.groupBy(*keys).agg(F.count("*").cast("int").alias("folds"), *summaries)
 
 
+def summarize_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``summarize_folds`` for the screening metrics, given confusion counts per key and fold."""
+    return summarize_folds(counts.select(*keys, *metric_columns(*SCREENING_METRICS)), keys)
+
+
 def rank(score: str | Column, ties: Sequence[str], groups: Sequence[str] = ()) -> Column:
     """The place from 1 by descending score, nulls last, for model-sized groups such as a feature list."""
     best_first = F.round(score, RANKING_DECIMALS).desc_nulls_last()

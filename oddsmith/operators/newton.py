@@ -1,8 +1,8 @@
 """Newton's method for many penalized models that share their passes over the data.
 
 On a large table the passes are the cost. Newton's method needs fewer than ten where gradient methods need
-hundreds, and here each pass serves every model that has not converged yet. Spark sums the derivatives; this
-module only chooses where to evaluate them next.
+hundreds, and here each pass serves every model that has not converged yet. Spark sums the derivatives, and
+a search only chooses where to evaluate them next.
 """
 
 from collections.abc import Callable, Hashable, Mapping
@@ -28,6 +28,19 @@ class Derivatives(NamedTuple):
     hessian: np.ndarray
 
 
+def logistic_derivatives(
+    design: np.ndarray, labels: np.ndarray, weights: np.ndarray, coefficients: np.ndarray
+) -> Derivatives:
+    """The weighted log loss of some rows and its derivatives, in a form that cannot overflow."""
+    signs = 2.0 * labels - 1.0
+    margins = signs * (design @ coefficients)
+    odds = np.exp(-np.abs(margins))
+    wrong = np.where(margins > 0, odds, 1.0) / (1 + odds)
+    scaled = design * (np.sqrt(weights * odds) / (1 + odds))[:, None]
+    loss = weights @ (np.log1p(odds) + np.maximum(-margins, 0.0))
+    return Derivatives(loss, -(weights * signs * wrong) @ design, scaled.T @ scaled)
+
+
 class Search:
     """One model's way to the minimum of loss + sum(l1 * |x|) + sum(l2 * x²) / 2."""
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from oddsmith.execution import join_side
+from oddsmith.execution import core_count, join_side
 
 ROWS_PER_RANGE = 1_000_000
 MAX_RANGES = 65_536
@@ -66,8 +66,7 @@ def _with_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     key = F.struct(*order) if len(order) > 1 else F.col(order[0])
     keys = rows.select(key.alias("key"))
     total = keys.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    ranges = min(MAX_RANGES, max(cores * _RANGES_PER_CORE, total // ROWS_PER_RANGE))
+    ranges = min(MAX_RANGES, max(core_count(rows.sparkSession) * _RANGES_PER_CORE, total // ROWS_PER_RANGE))
     sampled = keys.sample(min(1.0, ranges / max(total, 1)), seed=0)
     as_json = sampled.agg(F.to_json(F.sort_array(F.collect_set("key")))).first()[0]
     bounds = F.from_json(F.lit(as_json), ArrayType(keys.schema["key"].dataType))

@@ -8,26 +8,20 @@ The long table, called ``points``, has key columns that name a feature (and any
 of two folds of which only one is scored.
 """
 
-import logging
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from oddsmith.execution import cached, collect_at_most, join_side, local_table
+from oddsmith.execution import collect_at_most, join_side, materialize, spread
 from oddsmith.functions import metrics
+from oddsmith.functions.columns import sql_name
 from oddsmith.functions.numbers import is_finite
 from oddsmith.operators.evaluation import CELLS, cell_shares
-from oddsmith.operators.leaderboards import summarize_folds
-from oddsmith.operators.newton import Derivatives, Search, minimize
 from oddsmith.operators.ordering import join_null_safe
 from oddsmith.operators.splits import stratified_folds
 
-log = logging.getLogger(__name__)
-
-MAX_BALANCED_MODELS = 200_000
 MAX_TARGETS = 10_000
 # Sums of whole numbers are exact. Means of other values count as equal within this share of their size.
 _SUMMATION_NOISE = 1e-13
@@ -49,6 +43,12 @@ def to_points(rows: DataFrame, values: str | Column, groups: Sequence[str] = ())
     )
 
 
+def merge_equal_points(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same points with one row per distinct value. An indicator shrinks to two rows per fold."""
+    counts = (F.sum(name).alias(name) for name in ("negatives", "positives"))
+    return points.groupBy(*keys, "fold", "value").agg(*counts)
+
+
 def centered_rules(points: DataFrame, keys: Sequence[str], held_out: Sequence | None = None) -> DataFrame:
     """Per key and fold, the centred classifier trained on the other folds.
 
@@ -58,84 +58,18 @@ def centered_rules(points: DataFrame, keys: Sequence[str], held_out: Sequence |
     that side, or 0 if the classes have equal means. ``held_out`` names the folds to give rules for; by
     default each is held out in turn.
     """
-    per_fold = points.groupBy(*keys, "fold").agg(
-        F.expr("sum(negatives) AS n0"),
-        F.expr("sum(positives) AS n1"),
-        F.expr("sum(negatives * value) AS sum0"),
-        F.expr("sum(positives * value) AS sum1"),
-        F.expr("sum((negatives + positives) * abs(value)) AS size"),
-        F.expr("count_if(value != rint(value)) AS fractions"),
-        F.expr("min(value) AS lowest"),
-        F.expr("max(value) AS highest"),
-    )
-    # Adding up the folds before and after avoids the cancellation of subtracting one from the total.
-    folds = Window.partitionBy(*keys).orderBy("fold")
-    sides = folds.rowsBetween(Window.unboundedPreceding, -1), folds.rowsBetween(1, Window.unboundedFollowing)
-    training = per_fold.select(
-        *keys,
-        "fold",
-        *(
-            sum(F.zeroifnull(F.sum(name).over(side)) for side in sides).alias(name)
-            for name in ("n0", "n1", "sum0", "sum1", "size", "fractions")
-        ),
-        F.least(*(F.min("lowest").over(side) for side in sides)).alias("lowest"),
-        F.greatest(*(F.max("highest").over(side) for side in sides)).alias("highest"),
-    )
+    training = _training_sums(points, keys)
     if held_out is not None:
         training = training.where(F.col("fold").isin(*held_out))
-    margin = F.expr(f"if(fractions > 0, {_SUMMATION_NOISE}D * size / (n0 + n1), 0D)")
-    gap = F.expr("try_divide(sum1, n1) - try_divide(sum0, n0)")
-    informative = (F.col("lowest") < F.col("highest")) & (F.abs(gap) > margin)
-    return training.select(
-        *keys,
-        "fold",
-        F.expr("n0 + n1 AS train_rows"),
-        F.when(informative, F.signum(gap)).otherwise(0.0).alias("direction"),
-        F.expr("coalesce(try_divide(sum0 + sum1, n0 + n1), 0D) AS threshold"),
-        margin.alias("margin"),
-    )
-
-
-def balanced_fits(points: DataFrame, keys: Sequence[str], held_out: Sequence | None = None, c: float = 10.0) -> DataFrame:
-    """Per key and fold, the class-balanced logistic model trained on the other folds.
-
-    ``slope`` and ``intercept`` minimize ``c`` times the weighted log loss plus half the squared slope. Both
-    are 0 if the classes have equal means or one is missing.
-    """
-    distinct = points.groupBy(*keys, "fold", "value").agg(
-        F.sum("negatives").alias("negatives"), F.sum("positives").alias("positives")
-    )
-    with cached(distinct):
-        signs = centered_rules(distinct, keys, held_out).select(*keys, "fold", "train_rows", "direction")
-        models = collect_at_most(signs, MAX_BALANCED_MODELS, "one-feature models to fit at once")
-        identity = signs.drop("direction").schema.toDDL().replace(" NOT NULL", "")
-        searches = {
-            number: Search(np.zeros(2), l1=np.zeros(2), l2=np.array([1 / c, 0.0]))
-            for number, model in enumerate(models)
-            if model.direction
-        }
-
-        def as_table(coefficients: dict[int, np.ndarray]) -> DataFrame:
-            described = [(number, *models[number][:-1], *pair) for number, pair in coefficients.items()]
-            return local_table(points.sparkSession, described, f"model_no int, {identity}, slope double, intercept double")
-
-        minimize(searches, lambda trials: _balanced_derivatives(distinct, as_table(trials), keys))
-
-    unconverged = sum(not search.converged for search in searches.values())
-    if unconverged:
-        log.warning("%d of %d one-feature models did not converge.", unconverged, len(models))
-    fitted = {number: searches[number].best if number in searches else np.zeros(2) for number in range(len(models))}
-    return as_table(fitted).drop("model_no")
-
-
-def balanced_rules(points: DataFrame, keys: Sequence[str], held_out: Sequence | None = None) -> DataFrame:
-    """The models of ``balanced_fits`` as rules: they predict 1 where their score is positive."""
-    return balanced_fits(points, keys, held_out).select(
-        *keys,
+    margin = f"if(fractions > 0, {_SUMMATION_NOISE}D * size / (n0 + n1), 0D)"
+    gap = "try_divide(sum1, n1) - try_divide(sum0, n0)"
+    return training.selectExpr(
+        *map(sql_name, keys),
         "fold",
-        F.signum("slope").alias("direction"),
-        F.expr("coalesce(try_divide(-intercept, slope), 0D) AS threshold"),
-        F.lit(0.0).alias("margin"),
+        "n0 + n1 AS train_rows",
+        f"if(lowest < highest AND abs({gap}) > {margin}, signum({gap}), 0D) AS direction",
+        "coalesce(try_divide(sum0 + sum1, n0 + n1), 0D) AS threshold",
+        f"{margin} AS margin",
     )
 
 
@@ -154,13 +88,12 @@ def held_out_counts(points: DataFrame, rules: DataFrame, keys: Sequence[str]) ->
     return predicted.groupBy(*keys, "fold").agg(*cells)
 
 
-def score_table(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """From confusion counts per key and fold to the mean and spread of the seven screening metrics."""
-    return summarize_folds(counts.select(*keys, *metrics.metric_columns(*metrics.SCREENING_METRICS)), keys)
+def centered_balanced_accuracy(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cross-validate the centred classifier of each key, on ``n`` rows with so many ``positives``.
 
-
-def balanced_accuracy_summary(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key: ``n`` rows, ``positives``, ``mean`` balanced accuracy, and twice its deviation as ``spread``."""
+    Gives the ``mean`` balanced accuracy over the folds that have rows, and twice its deviation as ``spread``.
+    """
+    counts = held_out_counts(points, centered_rules(points, keys), keys)
     return counts.groupBy(*keys).agg(
         F.sum(metrics.total()).alias("n"),
         F.expr("sum(fn + tp) AS positives"),
@@ -172,50 +105,47 @@ def balanced_accuracy_summary(counts: DataFrame, keys: Sequence[str]) -> DataFra
 def holdout_report(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The counts of one test set per key, with ``test_rows``, ``accuracy`` and each ``<cell>_share``."""
     shares = [share.alias(f"{cell}_share") for cell, share in cell_shares().items()]
-    return counts.select(*keys, *CELLS, metrics.total().alias("test_rows"), *metrics.metric_columns("accuracy"), *shares)
+    totals = metrics.total().alias("test_rows"), metrics.accuracy().alias("accuracy")
+    return counts.select(*keys, *CELLS, *totals, *shares)
 
 
 def screen_one_against_rest(rows: DataFrame, key: str, folds: int) -> DataFrame:
-    """Cross-validate the centred classifier of every feature against every class of a many-valued ``label``.
+    """``centered_balanced_accuracy`` per ``position`` and ``target``, a class of a many-valued ``label``.
 
-    Gives ``balanced_accuracy_summary`` per ``target`` class and ``position``. Each target has its own folds,
-    stratified by its yes/no outcome in ``key`` order. Rows without a label are left out.
+    Each target has its own folds, stratified by its yes/no outcome in ``key`` order. Rows without a label
+    are left out.
     """
-    labelled = rows.where(F.col("label").isNotNull())
+    labelled = materialize(spread(rows.where(F.col("label").isNotNull()).select(key, "label", "features")))
     classes = collect_at_most(labelled.select("label").distinct(), MAX_TARGETS, "classes to screen against")
     targets = F.lit([row.label for row in classes]).cast(ArrayType(rows.schema["label"].dataType))
-    outcomes = labelled.withColumn("target", F.explode(targets)).withColumn("label", F.expr("int(label = target)"))
-    points = to_points(stratified_folds(outcomes, key, folds, ["target"]), "features", ["target"])
-    keys = ["target", "position"]
-    return balanced_accuracy_summary(held_out_counts(points, centered_rules(points, keys), keys), keys)
-
-
-def _balanced_derivatives(points: DataFrame, models: DataFrame, keys: Sequence[str]) -> dict[int, Derivatives]:
-    """One pass that sums every model's loss and derivatives by slope and intercept over its training points."""
-    terms = (
-        join_null_safe(points, F.broadcast(models.withColumnRenamed("fold", "held_out")), keys)
-        .where("fold != held_out")
-        .selectExpr("*", "intercept + slope * value AS score")
-        .selectExpr("*", "exp(-abs(score)) AS odds")
-        .selectExpr(
-            "*",
-            "log1p(odds) + greatest(score, 0D) AS loss0",
-            "if(score > 0, 1D, odds) / (1 + odds) AS chance",
-            "odds / ((1 + odds) * (1 + odds)) AS curvature",
-        )
+    outcomes = labelled.withColumn("target", F.explode(targets))
+    folded = stratified_folds(outcomes.withColumn("label", F.expr("int(label = target)")), key, folds, ["target"])
+    return centered_balanced_accuracy(to_points(folded, "features", ["target"]), ["target", "position"])
+
+
+def _training_sums(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and fold, the counts, sums and extremes of the points in all other folds."""
+    sums = {
+        "n0": "negatives",
+        "n1": "positives",
+        "sum0": "negatives * value",
+        "sum1": "positives * value",
+        "size": "(negatives + positives) * abs(value)",
+        "fractions": "int(value != rint(value))",
+    }
+    per_fold = points.groupBy(*keys, "fold").agg(
+        *(F.expr(f"sum({term}) AS {name}") for name, term in sums.items()),
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
     )
-
-    def balanced_sum(of_negative: str, of_positive: str) -> Column:
-        means = f"sum(negatives * {of_negative}) / sum(negatives) + sum(positives * {of_positive}) / sum(positives)"
-        return F.expr(f"({means}) * sum(negatives + positives) / 2")
-
-    sums = terms.groupBy("model_no").agg(
-        balanced_sum("loss0", "(loss0 - score)"),
-        balanced_sum("chance * value", "(chance - 1) * value"),
-        balanced_sum("chance", "(chance - 1)"),
-        *(balanced_sum(term, term) for term in ("curvature * value * value", "curvature * value", "curvature")),
+    # Adding up the folds before and after avoids the cancellation of subtracting one from the total.
+    folds = f"PARTITION BY {', '.join(map(sql_name, keys))} ORDER BY fold"
+    before = f"OVER ({folds} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    after = f"OVER ({folds} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)"
+    return per_fold.selectExpr(
+        *map(sql_name, keys),
+        "fold",
+        *(f"zeroifnull(sum({name}) {before}) + zeroifnull(sum({name}) {after}) AS {name}" for name in sums),
+        f"least(min(lowest) {before}, min(lowest) {after}) AS lowest",
+        f"greatest(max(highest) {before}, max(highest) {after}) AS highest",
     )
-    return {
-        number: Derivatives(loss, np.array([by_slope, by_intercept]), np.array([[xx, x], [x, one]]))
-        for number, loss, by_slope, by_intercept, xx, x, one in sums.collect()
-    }

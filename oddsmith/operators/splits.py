@@ -12,7 +12,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from oddsmith.execution import join_side
+from oddsmith.execution import cached, join_side
+from oddsmith.functions.columns import sql_name
 from oddsmith.operators.ordering import join_null_safe, keys_at
 
 TRAIN, TEST = "train", "test"
@@ -22,9 +23,7 @@ _DIGITS_PER_STEP = 3
 MAX_ROWS_TO_SORT = 20_000
 
 
-def holdout_side(
-    rows: DataFrame, key: str, test_share: float, seed: int
-) -> Column:
+def holdout_side(rows: DataFrame, key: str, test_share: float, seed: int) -> Column:
     """``'test'`` for exactly the first ``test_share`` of the shuffled rows, taken up to a whole row.
 
     The others are ``'train'``. Rows are shuffled by the MD5 digest of ``'<seed>:<key>'``. The returned
@@ -45,36 +44,36 @@ def stable_side(key: str, test_share: float, seed: int) -> Column:
     return F.when(_digest(key, seed) < threshold, TEST).otherwise(TRAIN)
 
 
-def stratified_folds(
-    rows: DataFrame, key: str, folds: int, groups: Sequence[str] = (), name: str = "fold"
-) -> DataFrame:
-    """Add unshuffled folds, numbered from 0, that keep the class shares within each group.
+class StratifiedFolds:
+    """Unshuffled folds, numbered from 0, that keep the class shares within each group.
 
     The rows of each label are cut in ``key`` order into contiguous blocks whose sizes differ by at most 1,
     larger blocks first.
     """
-    return assign_folds(rows, fold_starts(rows, key, folds, groups), key, name)
 
-
-def fold_starts(rows: DataFrame, key: str, folds: int, groups: Sequence[str] = ()) -> DataFrame:
-    """Per group and label, the ``keys`` at which the folds after the first begin."""
-    if folds < 2:
-        raise ValueError("Cross-validation needs at least 2 folds.")
-
-    def first_positions(n: Column) -> Column:
-        size, larger = F.call_function("div", n, F.lit(folds)), n % folds
-        later_folds = F.sequence(F.lit(1), F.lit(folds - 1))
+    def __init__(self, rows: DataFrame, key: str, folds: int, groups: Sequence[str] = ()):
+        if folds < 2:
+            raise ValueError("Cross-validation needs at least 2 folds.")
+        self.key, self.folds, self.strata = key, folds, [*groups, "label"]
+        with cached(rows.select(*self.strata, key)) as keys:
+            starts = keys_at(keys, key, self.strata, self._first_positions)
+            self._starts = join_side(starts.withColumnRenamed("keys", "_starts"))
+
+    def assign(self, rows: DataFrame, name: str = "fold") -> DataFrame:
+        """Add each row's fold: the number of later folds that start at or before its key."""
+        passed = [f"if(get(_starts, {fold}) <= {sql_name(self.key)}, 1, 0)" for fold in range(self.folds - 1)]
+        joined = join_null_safe(rows, self._starts, self.strata, "left")
+        return joined.withColumn(name, F.expr(" + ".join(passed))).drop("_starts")
+
+    def _first_positions(self, n: Column) -> Column:
+        size, larger = F.call_function("div", n, F.lit(self.folds)), n % self.folds
+        later_folds = F.sequence(F.lit(1), F.lit(self.folds - 1))
         return F.transform(later_folds, lambda fold: fold * size + F.least(fold, larger) + 1)
 
-    return join_side(keys_at(rows, key, [*groups, "label"], first_positions))
-
 
-def assign_folds(rows: DataFrame, starts: DataFrame, key: str, name: str = "fold") -> DataFrame:
-    """Add each row's fold, given the result of ``fold_starts``."""
-    strata = [stratum for stratum in starts.columns if stratum != "keys"]
-    passed = F.array_size(F.filter("_starts", lambda start: start <= F.col(key)))
-    joined = join_null_safe(rows, starts.withColumnRenamed("keys", "_starts"), strata, "left")
-    return joined.withColumn(name, F.coalesce(passed, F.lit(0))).drop("_starts")
+def stratified_folds(rows: DataFrame, key: str, folds: int, groups: Sequence[str] = ()) -> DataFrame:
+    """Add the ``fold`` of every row, as ``StratifiedFolds`` describes it."""
+    return StratifiedFolds(rows, key, folds, groups).assign(rows)
 
 
 def balanced_weights(rows: DataFrame) -> DataFrame:
@@ -103,7 +102,7 @@ def _nth_by_digest(places: DataFrame, position_in: Callable[[int], int]) -> Row
     prefix, position = "", None
     while True:
         digits = F.substring("digest", len(prefix) + 1, _DIGITS_PER_STEP)
-        counts = sorted(places.where(F.col("digest").startswith(prefix)).groupBy(digits).count().collect())
+        counts = sorted(places.groupBy(digits).count().collect())
         if not counts:
             return None
         if position is None:
@@ -113,7 +112,8 @@ def _nth_by_digest(places: DataFrame, position_in: Callable[[int], int]) -> Row
                 break
             position -= size
         prefix += next_digits
+        places = places.where(F.col("digest").startswith(prefix))
         if size <= MAX_ROWS_TO_SORT:
-            return sorted(places.where(F.col("digest").startswith(prefix)).collect())[position - 1]
+            return sorted(places.collect())[position - 1]
         if not next_digits:
             raise ValueError("An exact split needs a key without repeats.")

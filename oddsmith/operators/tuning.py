@@ -8,7 +8,7 @@ from itertools import product
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmith.execution import local_table
+from oddsmith.execution import cached, local_table
 from oddsmith.functions import metrics
 from oddsmith.operators.leaderboards import rank
 from oddsmith.operators.logistic import LogisticSpec, confusion_by_model, fit_logistic_models, fit_out_of_fold
@@ -51,9 +51,10 @@ def grid_search(
         pending = [spec_of(row) for row in sorted(unscored.collect())]
     log.info("%d of %d candidates are still to be cross-validated.", len(pending), len(candidates))
 
-    for first in range(0, len(pending), batch_size):
-        counts = cross_validate(rows, pending[first : first + batch_size])
-        fold_results.append(counts.withColumn("accuracy", metrics.accuracy()))
+    with cached(rows.select("features", "label", "fold")) as folded:
+        for first in range(0, len(pending), batch_size):
+            counts = cross_validate(folded, pending[first : first + batch_size])
+            fold_results.append(counts.withColumn("accuracy", metrics.accuracy()))
 
     means = fold_results.read().groupBy(*SPEC_COLUMNS).agg(F.avg("accuracy").alias("mean_accuracy"))
     ranked = join_null_safe(means, numbered, SPEC_COLUMNS).withColumn("rank", rank("mean_accuracy", ["model_no"]))

@@ -5,13 +5,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.execution import materialize
+from oddsmith.execution import materialize, spread
 from oddsmith.functions.columns import bool_to_int, map_values
 from oddsmith.functions.dates import month_of, whole_days_between
 from oddsmith.functions.numbers import finite_or_null, rounded_ratio
 from oddsmith.functions.text import char_length, parent_category, word_count
 from oddsmith.operators.encoding import Encoder, Recipe
-from oddsmith.operators.splits import TRAIN, assign_folds, fold_starts, holdout_side
+from oddsmith.operators.splits import TRAIN, StratifiedFolds, holdout_side, stratified_folds
 from oddsmith.operators.tables import filter_in
 
 # The states of a finished campaign and their labels.
@@ -115,7 +115,7 @@ class Study:
     @classmethod
     def of(cls, records: DataFrame) -> "Study":
         """Clean typed records that have a unique ``row_id``. Their texts are read only this once."""
-        cleaned = materialize(clean(records, "row_id"))
+        cleaned = materialize(clean(spread(records), "row_id"))
         return cls(cleaned, RECIPE.fit(cleaned))
 
     @cached_property
@@ -149,13 +149,13 @@ class Study:
     @cached_property
     def screening_rows(self) -> DataFrame:
         """The model rows, each in one of 15 stratified folds."""
-        return assign_folds(self.model_rows, fold_starts(self.model_rows, "row_id", SCREENING_FOLDS), "row_id")
+        return stratified_folds(self.model_rows, "row_id", SCREENING_FOLDS)
 
     @cached_property
-    def tuning_fold_starts(self) -> DataFrame:
-        return fold_starts(self.training_rows, "row_id", TUNING_FOLDS)
+    def tuning_folds(self) -> StratifiedFolds:
+        return StratifiedFolds(self.training_rows, "row_id", TUNING_FOLDS)
 
     @cached_property
     def tuning_rows(self) -> DataFrame:
         """The training rows, each in one of 5 stratified folds."""
-        return assign_folds(self.training_rows, self.tuning_fold_starts, "row_id")
+        return self.tuning_folds.assign(self.training_rows)

@@ -7,12 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.execution import local_table, materialize
+from oddsmith.execution import local_table, materialize, spread
 from oddsmith.functions.columns import indicator
 from oddsmith.functions.vectors import name_at
 from oddsmith.operators import screening
+from oddsmith.operators.balanced_screening import balanced_fits, balanced_rules
 from oddsmith.operators.encoding import Feature, Recipe
-from oddsmith.operators.leaderboards import rank
+from oddsmith.operators.leaderboards import rank, summarize_counts
 from oddsmith.operators.splits import TEST, stratified_folds
 from oddsmith.plans import campaigns
 from oddsmith.plans.campaigns import LEAKING_COLUMNS, RECIPE, SCREENING_FOLDS, Study
@@ -25,16 +26,16 @@ _BY_FEATURE = ["position"]
 
 @dataclass(frozen=True)
 class Method:
-    """A kind of one-feature classifier: the values it sees and how its rules are trained."""
+    """A kind of one-feature classifier: how its rules are trained, and whether on standardized values."""
 
     name: str
-    value: Callable[[Feature], Column]
     rules: Callable[..., DataFrame]
+    standardize: bool
 
 
 # Scaling does not change the centred classifier, and on raw whole numbers its ties are decided exactly.
-CENTERED = Method("centered", Feature.raw, screening.centered_rules)
-BALANCED = Method("balanced", Feature.standardized, screening.balanced_rules)
+CENTERED = Method("centered", screening.centered_rules, standardize=False)
+BALANCED = Method("balanced", balanced_rules, standardize=True)
 
 
 def feature_scores(study: Study, method: Method, features: Sequence[Feature] | None = None) -> DataFrame:
@@ -42,7 +43,7 @@ def feature_scores(study: Study, method: Method, features: Sequence[Feature] | N
     features = study.encoder.features if features is None else features
     points = _points(study.screening_rows, method, features)
     counts = screening.held_out_counts(points, method.rules(points, _BY_FEATURE), _BY_FEATURE)
-    return _named(screening.score_table(counts, _BY_FEATURE).drop("folds"), [feature.name for feature in features])
+    return _named(summarize_counts(counts, _BY_FEATURE).drop("folds"), [feature.name for feature in features])
 
 
 def holdout_scores(study: Study, method: Method) -> DataFrame:
@@ -55,7 +56,7 @@ def holdout_scores(study: Study, method: Method) -> DataFrame:
 def balanced_coefficients(study: Study) -> DataFrame:
     """Per ``feature`` and held-out ``fold``, the ``slope`` and ``intercept`` of the balanced model."""
     points = _points(study.screening_rows, BALANCED, study.encoder.features)
-    return _named(screening.balanced_fits(points, _BY_FEATURE), study.encoder.names)
+    return _named(balanced_fits(points, _BY_FEATURE), study.encoder.names)
 
 
 def screen_missing_features(
@@ -87,14 +88,14 @@ def rank_all_columns(records: DataFrame) -> DataFrame:
     A column near 1 gives the outcome away. Each column is judged on all rows in which it has a value.
     """
     optional = [*campaigns.char_lengths(), campaigns.pledge_per_backer()]
-    cleaned = materialize(campaigns.clean(records, "row_id", *LEAKING_COLUMNS, *optional))
+    cleaned = materialize(campaigns.clean(spread(records), "row_id", *LEAKING_COLUMNS, *optional))
     categorical = ("category", "country")
     numeric = [name for name in cleaned.columns if name not in ("row_id", "label", *categorical)]
     encoder = Recipe(numeric, drop_first=categorical).fit(cleaned)
 
     points = screening.to_points(stratified_folds(cleaned, "row_id", SCREENING_FOLDS), encoder.raw())
     names = local_table(records.sparkSession, enumerate(encoder.names), "position int, feature string")
-    return names.join(_centered_summary(points, _BY_FEATURE), "position", "left").select(
+    return names.join(screening.centered_balanced_accuracy(points, _BY_FEATURE), "position", "left").select(
         "feature", F.zeroifnull("n").alias("n"), "mean", "spread", rank("mean", ["feature"]).alias("rank")
     )
 
@@ -104,7 +105,7 @@ def rank_within_categories(study: Study) -> DataFrame:
     rows = study.model_rows.where(F.col("category").isNotNull())
     values = F.array(*(F.col(name).cast("double") for name in RECIPE.numeric), indicator("staff_pick", "1"))
     points = screening.to_points(stratified_folds(rows, "row_id", SCREENING_FOLDS, ["category"]), values, ["category"])
-    summary = _centered_summary(points, ["category", "position"])
+    summary = screening.centered_balanced_accuracy(points, ["category", "position"])
     large_enough = summary.where(F.expr("least(positives, n - positives)") >= SCREENING_FOLDS)
     return _named(large_enough, [*RECIPE.numeric, "staff_pick_1"]).select(
         "category", "feature", "n", "mean", "spread", rank("mean", ["feature"], ["category"]).alias("rank")
@@ -112,12 +113,9 @@ def rank_within_categories(study: Study) -> DataFrame:
 
 
 def _points(rows: DataFrame, method: Method, features: Sequence[Feature]) -> DataFrame:
-    return screening.to_points(rows, F.array(*map(method.value, features)))
-
-
-def _centered_summary(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    counts = screening.held_out_counts(points, screening.centered_rules(points, keys), keys)
-    return screening.balanced_accuracy_summary(counts, keys)
+    """The rows' only pass. All features but the goal have few distinct values, so little is left of them."""
+    values = F.array(*(F.expr(feature.sql(method.standardize)) for feature in features))
+    return materialize(screening.merge_equal_points(screening.to_points(rows, values), _BY_FEATURE))
 
 
 def _current(scores: KeyedTable, study: Study) -> DataFrame:

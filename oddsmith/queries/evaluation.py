@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from oddsmith.functions import metrics
 from oddsmith.functions.numbers import round_score
 from oddsmith.operators import evaluation, tables
-from oddsmith.operators.leaderboards import leaderboard
-from oddsmith.operators.screening import score_table
+from oddsmith.operators.leaderboards import leaderboard, summarize_counts
 from oddsmith.plans import campaigns
 from oddsmith.sources.tables import read_table
 
@@ -60,7 +59,7 @@ def metrics_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models ranked on each screening metric by their out-of-fold predictions, with error widths."""
-    summary = score_table(_counts(spark, data_dir, "fold").where("fold IS NOT NULL"), _BY_MODEL)
+    summary = summarize_counts(_counts(spark, data_dir, "fold").where("fold IS NOT NULL"), _BY_MODEL)
     return leaderboard(summary, "model_name").select("metric", "model_name", "folds", "mean", "error", "rank")
 
 

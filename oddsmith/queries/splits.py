@@ -27,8 +27,8 @@ def holdout_split_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model row's fold of 15 for screening and, if it is a training row, its fold of 5 for tuning."""
     study = campaign_study(spark, data_dir)
-    rows, starts = in_parallel(spark, lambda: study.screening_rows, lambda: study.tuning_fold_starts)
-    return splits.assign_folds(rows, starts, "row_id", "tuning_fold").select(
+    rows, tuning_folds = in_parallel(spark, lambda: study.screening_rows, lambda: study.tuning_folds)
+    return tuning_folds.assign(rows, "tuning_fold").select(
         "row_id",
         "label",
         F.col("fold").alias("fold_15"),

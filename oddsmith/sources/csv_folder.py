@@ -7,6 +7,7 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmith.execution import core_count
 from oddsmith.sources import filesystem
 from oddsmith.sources.csv_records import records_of_split_files, records_of_whole_files
 from oddsmith.sources.stages import fingerprint
@@ -14,6 +15,7 @@ from oddsmith.sources.stages import fingerprint
 SUFFIX = ".csv"
 # Larger files are read in parallel splits instead of by one task.
 MAX_WHOLE_FILE_BYTES = 32 << 20
+_BYTES_PER_TASK, _FILES_PER_TASK = 128 << 20, 1000
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -67,13 +69,16 @@ class CsvFolder:
         """Changes whenever a file is added, removed or modified."""
         return fingerprint(self._overview.digest)
 
-    def records(self) -> DataFrame:
+    def records(self, wanted: Sequence[str]) -> DataFrame:
         """The records of all candidates, in the form that ``csv_records`` describes."""
         candidate = is_candidate(self._path)
         small = F.col("_metadata.file_size") <= MAX_WHOLE_FILE_BYTES
         path = self._path.alias("path")
-        records = records_of_whole_files(self._files.where(candidate & small).select(path, "content"))
-        if (self._overview.largest or 0) <= MAX_WHOLE_FILE_BYTES:
+        # Spark counts every file as megabytes when it plans tasks, which for tiny files gives tiny outputs.
+        tasks = max(core_count(self.spark), self._overview.bytes // _BYTES_PER_TASK, self._overview.files // _FILES_PER_TASK)
+        contents = self._files.where(candidate & small).select(path, "content").coalesce(tasks)
+        records = records_of_whole_files(contents, wanted)
+        if self._overview.largest <= MAX_WHOLE_FILE_BYTES:
             return records
         lines = (
             self._read("text", "value string", lineSep="\n")
@@ -85,13 +90,18 @@ class CsvFolder:
                 F.col("value").alias("text"),
             )
         )
-        return records.unionByName(records_of_split_files(lines))
+        return records.unionByName(records_of_split_files(lines, wanted))
 
     @cached_property
     def _overview(self) -> Row:
         sizes = self._files.select(self._path.alias("path"), "length", "modificationTime")
         entries = sizes.unionByName(self.paths(), allowMissingColumns=True)
-        return entries.agg(F.bit_xor(F.xxhash64("*")).alias("digest"), F.max("length").alias("largest")).first()
+        return entries.selectExpr(
+            "bit_xor(xxhash64(*)) AS digest",
+            "count(length) AS files",
+            "zeroifnull(sum(length)) AS bytes",
+            "zeroifnull(max(length)) AS largest",
+        ).first()
 
     def _read(self, file_format: str, schema: str, **options: str) -> DataFrame:
         # Recursive lookup keeps Spark from taking a subfolder named like "year=2020" for a partition.

@@ -1,4 +1,4 @@
-"""Cutting CSV files into numbered records that carry their own file's header.
+"""Cutting CSV files into numbered records, with columns found by each file's own header.
 
 The dialect: fields are separated by commas, and a field in double quotes may hold commas, line breaks and
 doubled quotes. A backslash is an ordinary character. Lines end in LF or CRLF, and empty ones are skipped.
@@ -7,19 +7,22 @@ doubled quotes. A backslash is an ordinary character. Lines end in LF or CRLF, a
 tell a record's number, and reads a file with quoted line breaks in one task however large it is. Here small
 files are cut without any shuffle, and large ones are read in parallel splits that are stitched together.
 
-Both ways give ``path``, the file's ``header``, ``record_no`` (0 for the header) and the record's ``fields``.
+Both ways give ``path``, ``record_no`` (0 for the header), the record's ``fields``, and the ``positions`` of
+the wanted columns in the file's header, counted from 1, with 0 for one that it lacks.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from oddsmith.execution import materialize
+from oddsmith.functions.columns import evaluated_once, strings_literal
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
 # A quote opens only at the start of a field. One that is never closed runs to the end of the text.
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\n]*+'
+_FIELD = r'(?:"[^"]*"?)*+[^,\n]*'
 _RECORD = rf"(?!\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
-_ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
+_ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+(?:"[^"]*")*+"'
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -30,19 +33,19 @@ def unquote(field: Column) -> Column:
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def records_of_whole_files(files: DataFrame) -> DataFrame:
+def records_of_whole_files(files: DataFrame, wanted: Sequence[str]) -> DataFrame:
     """The records of files given as ``path`` and ``content``."""
     text = F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK))
     return (
         files.select("path", F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
-        .select("path", _header(F.get("records", 0)).alias("header"), "records")
-        .select("path", "header", F.posexplode_outer("records").alias("record_no", "text"))
+        .select("path", _positions(F.get("records", 0), wanted), "records")
+        .select("path", "positions", F.posexplode_outer("records").alias("record_no", "text"))
         .where(F.col("record_no").isNotNull())
-        .select("path", "header", F.col("record_no").cast("bigint"), _fields(F.col("text")).alias("fields"))
+        .select("path", "positions", F.col("record_no").cast("bigint"), _fields(F.col("text")).alias("fields"))
     )
 
 
-def records_of_split_files(lines: DataFrame) -> DataFrame:
+def records_of_split_files(lines: DataFrame, wanted: Sequence[str]) -> DataFrame:
     """The records of files given as lines: ``path``, ``split``, a ``line`` number within it, and ``text``.
 
     A split cannot know whether it begins inside a quoted field, so it traces its lines for both cases. The
@@ -73,8 +76,8 @@ def records_of_split_files(lines: DataFrame) -> DataFrame:
         .groupBy("path", "record_no")
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("split", "line", "text")))["text"], "\n").alias("text"))
     )
-    headers = records.where("record_no = 0").select("path", _header(text).alias("header"))
-    return records.join(headers, "path").select("path", "header", "record_no", _fields(text).alias("fields"))
+    headers = records.where("record_no = 0").select("path", _positions(text, wanted))
+    return records.join(headers, "path").select("path", "positions", "record_no", _fields(text).alias("fields"))
 
 
 def _split_starts(traced: DataFrame) -> DataFrame:
@@ -120,5 +123,8 @@ def _fields(record: Column) -> Column:
     return F.regexp_extract_all(terminated, F.lit(rf"\G({_FIELD}),"), 1)
 
 
-def _header(record: Column) -> Column:
-    return F.transform(_fields(record), unquote)
+def _positions(header: Column, wanted: Sequence[str]) -> Column:
+    def find_all(names: Column) -> Column:
+        return F.transform(strings_literal(wanted), lambda name: F.array_position(names, name).cast("int"))
+
+    return evaluated_once(F.transform(_fields(header), unquote), find_all).alias("positions")

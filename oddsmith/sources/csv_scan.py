@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.functions.columns import column
+from oddsmith.functions.columns import column, sql_name, sql_string
 from oddsmith.sources.csv_folder import CsvFolder, is_candidate
 from oddsmith.sources.csv_records import unquote
 
@@ -58,33 +59,35 @@ class CsvScan:
         if unknown:
             raise ValueError(f"CSV columns cannot have the types {', '.join(sorted(unknown))}.")
 
-        def raw_field(name: str) -> Column:
-            return F.get("fields", (F.array_position("header", name) - 1).cast("int")).alias(name)
-
-        misfits = [F.when(_misfits(column(name), schema[name]), name) for name in sorted(schema)]
-        checked = (
-            files.records()
-            .withColumn("_missing", F.array_except(F.lit(sorted(schema)), F.col("header")))
-            .where("record_no = 0 OR size(_missing) = 0")
-            .select("path", "record_no", "_missing", *map(raw_field, schema))
-            .select("path", "record_no", "_missing", *(unquote(column(name)).alias(name) for name in schema))
-            .withColumn("_misfits", F.array_compact(F.array(*misfits)))
+        def raw_field(number: int, name: str) -> str:
+            return f"get(fields, positions[{number}] - 1) AS {sql_name(name)}"
+
+        found = files.records(list(schema)).where("record_no = 0 OR NOT array_contains(positions, 0)")
+        place = "path", "record_no", "positions"
+        texts = found.selectExpr(*place, *starmap(raw_field, enumerate(schema))).withColumns(
+            {name: unquote(column(name)) for name in schema}
         )
-        return cls(schema, files.paths(), checked)
+        misfits = ", ".join(_misfit(name, schema[name]) for name in sorted(schema) if schema[name] in VALUE_FORMATS)
+        # Spark would push a filter on a plain column down and parse the record again for every use in it.
+        listed = F.explode(F.array(F.expr(f"cast(flatten(array(array(), {misfits or 'array()'})) AS array<string>)")))
+        return cls(schema, files.paths(), texts.withColumn("misfits", listed))
 
     def rows(self) -> DataFrame:
         """``path``, ``record_no`` and the typed values of every record in which all values fit."""
-        values = [_present(column(name)).try_cast(kind).alias(name) for name, kind in self.schema.items()]
-        return self.checked.where("record_no > 0 AND size(_misfits) = 0").select("path", "record_no", *values)
+        values = [
+            f"if({_is_present(name)}, try_cast({sql_name(name)} AS {kind}), NULL) AS {sql_name(name)}"
+            for name, kind in self.schema.items()
+        ]
+        return self.checked.where("record_no > 0 AND size(misfits) = 0").selectExpr("path", "record_no", *values)
 
     def quarantine(self) -> DataFrame:
         """The other records, with their raw fields, their number of misfits, and the first by column name."""
         raw_fields = F.create_map(*(part for name in self.schema for part in (F.lit(name), column(name))))
-        first = F.col("_misfits")[0]
-        return self.checked.where("record_no > 0 AND size(_misfits) > 0").select(
+        first = F.col("misfits")[0]
+        return self.checked.where("record_no > 0 AND size(misfits) > 0").select(
             "path",
             "record_no",
-            F.size("_misfits").alias("bad_fields"),
+            F.size("misfits").alias("bad_fields"),
             first.alias("bad_column"),
             raw_fields[first].alias("bad_value"),
             *map(column, self.schema),
@@ -92,10 +95,12 @@ class CsvScan:
 
     def report(self) -> DataFrame:
         """Per file: its ``status``, the ``missing_columns`` if rejected, and the record counts if accepted."""
+        numbered = sorted((name, number) for number, name in enumerate(self.schema))
+        lacking = [f"if(positions[{number}] = 0, {sql_string(name)}, NULL)" for name, number in numbered]
         read = self.checked.groupBy("path").agg(
-            F.max(F.array_join("_missing", ",")).alias("missing"),
+            F.max(F.when(F.col("record_no") == 0, F.expr(f"concat_ws(',', {', '.join(lacking)})"))).alias("missing"),
             F.count_if(F.expr("record_no > 0")).alias("records"),
-            F.count_if(F.expr("record_no > 0 AND size(_misfits) > 0")).alias("bad_records"),
+            F.count_if(F.expr("record_no > 0 AND size(misfits) > 0")).alias("bad_records"),
         )
         missing = F.coalesce("missing", F.lit(",".join(sorted(self.schema))))
         status = F.when(~is_candidate(F.col("path")), "skipped").when(missing != "", "rejected").otherwise("accepted")
@@ -107,12 +112,12 @@ class CsvScan:
         )
 
 
-def _present(field: Column) -> Column:
-    return F.when(~field.isin(*MISSING_MARKERS), field)
+def _is_present(name: str) -> str:
+    return f"{sql_name(name)} NOT IN ({', '.join(map(sql_string, MISSING_MARKERS))})"
 
 
-def _misfits(field: Column, kind: str) -> Column:
-    if kind == "string":
-        return F.lit(False)
-    fits = field.rlike(rf"\A{VALUE_FORMATS[kind]}\z") & field.try_cast(kind).isNotNull()
-    return _present(field).isNotNull() & ~fits
+def _misfit(name: str, kind: str) -> str:
+    """SQL for an array that holds the column's name if its text is no value of its type, and else nothing."""
+    whole_value = sql_string(rf"\A{VALUE_FORMATS[kind]}\z")
+    fits = f"{sql_name(name)} RLIKE {whole_value} AND try_cast({sql_name(name)} AS {kind}) IS NOT NULL"
+    return f"if(NOT ({fits}) AND {_is_present(name)}, array({sql_string(name)}), array())"

@@ -41,10 +41,10 @@ def tangled_file(seed: int) -> str:
 @pytest.mark.usefixtures("either_reader")
 def test_records_are_cut_as_python_cuts_them(spark, tmp_path):
     files = {f"{seed}.csv": tangled_file(seed) for seed in range(3)}
-    records = CsvFolder(spark, write_files(tmp_path, files)).records()
-    found = records.select("path", "record_no", "header", F.transform("fields", unquote))
+    records = CsvFolder(spark, write_files(tmp_path, files)).records(["b\n", "c", "a"])
+    found = records.select("path", "record_no", "positions", F.transform("fields", unquote))
     assert sorted(values(found)) == [
-        (path, number, ["a", "b\n"], fields)
+        (path, number, [2, 0, 1], fields)
         for path, content in files.items()
         for number, fields in enumerate(brute_force.csv_records(content))
     ]

@@ -8,6 +8,7 @@ from numpy.testing import assert_allclose
 
 from oddsmith.execution import local_table
 from oddsmith.operators import screening as operators
+from oddsmith.operators.balanced_screening import balanced_fits, balanced_rules
 from oddsmith.plans.screening import CENTERED, screen_missing_features
 from oddsmith.queries import screening
 from oddsmith.queries.inputs import campaign_study
@@ -61,7 +62,7 @@ def test_the_centred_rule_agrees_with_exact_arithmetic(spark):
 
 def test_without_both_labels_in_training_every_prediction_is_zero(spark):
     points = points_of(spark, [[1.0, 2.0, 9.0], [None, None, 4.0]], [0, 0, 1], [1, 1, 0])
-    for rules in (operators.centered_rules, operators.balanced_rules):
+    for rules in (operators.centered_rules, balanced_rules):
         counts = operators.held_out_counts(points, rules(points, KEY), KEY)
         assert sorted(values(counts)) == [(0, 0, 0, 0, 1, 0), (0, 1, 2, 0, 0, 0), (1, 0, 0, 0, 1, 0)]
 
@@ -69,7 +70,7 @@ def test_without_both_labels_in_training_every_prediction_is_zero(spark):
 def test_separating_constant_and_uninformative_features(spark):
     labels = np.array([0, 0, 0, 0, 1, 1] * 400)
     columns = [2.0 * labels - 1, np.full(2400, 0.1), np.tile([0.1, 0.7], 1200)]
-    fits = operators.balanced_fits(points_of(spark, columns, labels, np.arange(2400) // 1200), KEY, held_out=[0])
+    fits = balanced_fits(points_of(spark, columns, labels, np.arange(2400) // 1200), KEY, held_out=[0])
     separating, constant, uninformative = values(fits.orderBy("position").select("slope", "intercept"))
     assert separating == pytest.approx(balanced_model(columns[0][:1200], labels[:1200]), abs=1e-6)
     assert constant == uninformative == (0.0, 0.0)
