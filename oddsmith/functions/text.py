@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from oddsmith.functions.columns import column, evaluated_once
+from oddsmith.functions.columns import column, evaluated_once, sql_name
 
 # A run of anything but Unicode white space and the four ASCII separators, as in Python's str.split().
 _WORD = r"(?U)[^\s\x1c-\x1f]+"
@@ -28,7 +28,7 @@ def json_string(document: str | Column, key: str) -> Column:
     """The text under a top-level key; null if the JSON is invalid or the key holds no string."""
     # Spark ignores whatever follows the first JSON value. As one of exactly two array items, nothing may.
     listed = F.concat(F.lit("["), column(document), F.lit(",null]"))
-    parsed = F.from_json(listed, f"array<struct<`{key}`: variant>>", _STRICT_JSON)
+    parsed = F.from_json(listed, f"array<struct<{sql_name(key)}: variant>>", _STRICT_JSON)
 
     def text_under_key(items: Column) -> Column:
         value = F.get(items, 0)[key]

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from oddsmith.functions.columns import column, sql_double, strings_literal
+from oddsmith.functions.columns import column, sql_double, sql_name, strings_literal
 from oddsmith.functions.numbers import is_finite
 
 # Up to this width a dot product is spelled out, which Spark compiles; a loop over arrays is interpreted.
@@ -26,7 +26,7 @@ def dot(left: str, right: str, width: int) -> Column:
     """The dot product of two vector columns, given by name."""
     if width > _MAX_UNROLLED_WIDTH:
         return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
-    return F.expr(" + ".join(f"`{left}`[{i}] * `{right}`[{i}]" for i in range(width)))
+    return F.expr(" + ".join(f"{sql_name(left)}[{i}] * {sql_name(right)}[{i}]" for i in range(width)))
 
 
 def name_at(position: str | Column, names: Sequence[str]) -> Column:

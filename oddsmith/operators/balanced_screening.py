@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from oddsmith.execution import collect_at_most, local_table
 from oddsmith.functions.columns import sql_name
+from oddsmith.operators.joins import join_null_safe
 from oddsmith.operators.newton import Derivatives, Search, logistic_derivatives, minimize
-from oddsmith.operators.ordering import join_null_safe
 from oddsmith.operators.screening import centered_rules
 
 log = logging.getLogger(__name__)

@@ -105,8 +105,10 @@ class Feature:
 
     def sql(self, standardize: bool) -> str:
         """The feature as SQL text, so that a vector of any width is built in one call to the JVM."""
-        is_numeric = self.level is None
-        raw = _finite(self.source) if is_numeric else f"double(string({sql_name(self.source)}) <=> {sql_string(self.level)})"
+        if self.level is None:
+            raw = _finite(self.source)
+        else:
+            raw = f"double(string({sql_name(self.source)}) <=> {sql_string(self.level)})"
         return f"({raw} - {sql_double(self.mean)}) / {sql_double(self.scale)}" if standardize else raw
 
 

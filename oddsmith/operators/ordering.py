@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from oddsmith.execution import core_count, join_side
+from oddsmith.operators.joins import join_null_safe
 
 ROWS_PER_RANGE = 1_000_000
 MAX_RANGES = 65_536
@@ -54,13 +55,6 @@ def keys_at(
     )
 
 
-def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which null keys match each other, as they do in ``groupBy``."""
-    renamed = {key: f"_other_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in renamed.items()]
-    return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
-
-
 def _with_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``_range``, which never falls as the order rises: the number of sampled keys at or below a row's."""
     key = F.struct(*order) if len(order) > 1 else F.col(order[0])

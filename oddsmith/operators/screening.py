@@ -19,7 +19,7 @@ from oddsmith.functions import metrics
 from oddsmith.functions.columns import sql_name
 from oddsmith.functions.numbers import is_finite
 from oddsmith.operators.evaluation import CELLS, cell_shares
-from oddsmith.operators.ordering import join_null_safe
+from oddsmith.operators.joins import join_null_safe
 from oddsmith.operators.splits import stratified_folds
 
 MAX_TARGETS = 10_000

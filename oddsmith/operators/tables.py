@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmith.functions.columns import column
+from oddsmith.operators.joins import salted_join
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], source: str = "The table") -> None:
@@ -41,9 +42,13 @@ def features_and_label(rows: DataFrame, label: str, keys: Sequence[str]) -> tupl
     return rows.select(*keys, column(label).cast("int").alias("label"), features.alias("features")), names
 
 
-def attach_label(rows: DataFrame, labels: DataFrame, key: str) -> DataFrame:
-    """Give every row the ``label`` that ``labels``, with one row per key, has for it, or null."""
-    return rows.join(labels.select(key, "label"), key, "left")
+def attach_label(rows: DataFrame, labels: DataFrame, key: str, row_key: str | None = None) -> DataFrame:
+    """Give every row the ``label`` that ``labels``, with one row per key, has for it, or null.
+
+    If ``rows`` may repeat a key, ``row_key`` names a column that tells those rows apart.
+    """
+    lookup = labels.select(key, "label")
+    return salted_join(rows, lookup, key, row_key, "left") if row_key else rows.join(lookup, key, "left")
 
 
 def union_by_name(tables: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from oddsmith.execution import cached, local_table
 from oddsmith.functions import metrics
+from oddsmith.operators.joins import join_null_safe
 from oddsmith.operators.leaderboards import rank
 from oddsmith.operators.logistic import LogisticSpec, confusion_by_model, fit_logistic_models, fit_out_of_fold
-from oddsmith.operators.ordering import join_null_safe
 from oddsmith.operators.splits import TEST, TRAIN
 from oddsmith.sources.stored import StoredTable
 

@@ -48,7 +48,8 @@ class ComponentSpace:
 
     def save(self, spark: SparkSession, path: str) -> None:
         parts = {"encoder": self.encoder, "moments": self.moments, "pca": self.pca}
-        StoredDocument(spark, path).save({name: part.to_dict() for name, part in parts.items()} | {"updates": self.updates})
+        content = {name: part.to_dict() for name, part in parts.items()}
+        StoredDocument(spark, path).save(content | {"updates": self.updates})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ComponentSpace":

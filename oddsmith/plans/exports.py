@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import replace
-from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,28 +27,27 @@ class ExportLoad:
     """
 
     def __init__(self, spark: SparkSession, input_folder: str, output_folder: str, max_files: int | None = None):
-        self.spark = spark
-        self._files = CsvFolder.first(spark, input_folder, max_files)
+        self._files = CsvFolder.of(spark, input_folder, max_files)
         self.stages = Stages(spark, output_folder, self._files.fingerprint())
+        self._parsed: CsvScan | None = None
+        self._parsing = Lock()
 
     def file_report(self) -> DataFrame:
         """Stage ``file_report``: whether each file loads, which columns it lacks, how many records are bad."""
-        return self.stages.table("file_report", lambda: self._scan.report())
+        return self.stages.table("file_report", lambda: self._scan().report())
 
     def quarantine(self) -> DataFrame:
         """Stage ``quarantine``: the records with a value that does not fit, with place, cause and raw fields."""
-        return self.stages.table("quarantine", lambda: self._scan.quarantine())
+        return self.stages.table("quarantine", lambda: self._scan().quarantine())
 
     def records(self) -> DataFrame:
         """Stage ``records``: the typed records, with a ``row_id`` that counts from 1 by path and record.
 
         The file report and the quarantine are written with it, so that nothing is left out unnoticed.
         """
-        if not self.stages.is_done("records"):
-            rows = self._scan.rows()
-        records, report, _ = in_parallel(
-            self.spark,
-            lambda: self.stages.table("records", lambda: _with_row_ids(rows)),
+        records, _, _ = in_parallel(
+            self.stages.spark,
+            lambda: self.stages.table("records", lambda: _with_row_ids(self._scan().rows())),
             lambda: log_problems(self.file_report()),
             self.quarantine,
         )
@@ -60,8 +59,8 @@ class ExportLoad:
         cleaned = self.stages.table("cleaned", lambda: clean(records, "row_id"))
         encoder = Encoder.from_dict(self.stages.document("encoder", lambda: RECIPE.fit(cleaned).to_dict()))
         set_aside = self.stages.table("incomplete", lambda: cleaned.where(~encoder.complete())).count()
-        if set_aside:
-            log.warning("%d finished campaigns have a null feature; see %s.", set_aside, self.stages.path("incomplete"))
+        level = logging.WARNING if set_aside else logging.INFO
+        log.log(level, "%d campaigns have a null feature and are set aside in the table 'incomplete'.", set_aside)
         return Study(cleaned, encoder)
 
     def feature_table(self, study: Study) -> DataFrame:
@@ -69,10 +68,13 @@ class ExportLoad:
         used = study.cleaned.select("row_id", "label", *RECIPE.numeric, *RECIPE.categorical)
         return self.stages.table("features", lambda: study.encoder.as_columns(used))
 
-    @cached_property
     def _scan(self) -> CsvScan:
-        scan = CsvScan.of(self._files, CAMPAIGN_COLUMNS)
-        return replace(scan, checked=materialize(scan.checked))
+        """The files are parsed once, by the first stage that needs them."""
+        with self._parsing:
+            if self._parsed is None:
+                scan = CsvScan.of(self._files, CAMPAIGN_COLUMNS)
+                self._parsed = replace(scan, checked=materialize(scan.checked))
+            return self._parsed
 
 
 def log_problems(file_report: DataFrame) -> None:

@@ -1,8 +1,8 @@
 """Growing a table of records as export files arrive, with each file loaded exactly once."""
 
 import uuid
-from collections.abc import Callable, Sequence
-from itertools import count, islice
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,29 +46,25 @@ class ExportTables:
         A batch's file names are saved before it starts. If it is cut short, the next run completes that very
         batch first, whatever has arrived meanwhile, so no row is lost or stored twice.
         """
+        listing = CsvFolder.of(self.spark, self.input_folder)
         last_batch = self._planned.latest_tag()
         if last_batch and not self.file_report.has_tag(last_batch):
-            self.add_files(self._planned.load()["paths"], last_batch)
-
-        pending = self.unfinished(CsvFolder(self.spark, self.input_folder).paths())
-        loaded, after = 0, ""
-        for _ in islice(count(), max_batches):
-            paths = [row.path for row in pending.where(F.col("path") > after).orderBy("path").take(files_per_batch)]
-            if paths:
-                batch = uuid.uuid4().hex
-                self._planned.save({"paths": paths}, batch)
-                self.add_files(paths, batch)
-                loaded, after = loaded + len(paths), paths[-1]
-            if len(paths) < files_per_batch:
-                break
+            self.add_files(listing.only(self._planned.load()["paths"]), last_batch)
+
+        loaded = 0
+        for paths in islice(_in_batches(self.unfinished(listing.paths), files_per_batch), max_batches):
+            batch = uuid.uuid4().hex
+            self._planned.save({"paths": paths}, batch)
+            self.add_files(listing.only(paths), batch)
+            loaded += len(paths)
         return loaded
 
     def unfinished(self, paths: DataFrame) -> DataFrame:
         return paths.join(self.file_report.read(), "path", "left_anti") if self.file_report.exists() else paths
 
-    def add_files(self, paths: Sequence[str], batch: str) -> None:
-        """Store the named files' content. Repeating a ``batch`` writes only the tables that lack it."""
-        scan = CsvScan.of(CsvFolder(self.spark, self.input_folder, paths), CAMPAIGN_COLUMNS)
+    def add_files(self, files: CsvFolder, batch: str) -> None:
+        """Store the files' content. Repeating a ``batch`` writes only the tables that lack it."""
+        scan = CsvScan.of(files, CAMPAIGN_COLUMNS)
         with cached(scan.checked), cached(scan.report()) as report:
             in_parallel(
                 self.spark,
@@ -86,3 +82,12 @@ def loaded_per_file(records: DataFrame, *keys: str) -> DataFrame:
         F.count_if(label() == 1).alias("successful"),
         F.max("record_no").alias("last_record_no"),
     )
+
+
+def _in_batches(files: DataFrame, size: int) -> Iterator[list[str]]:
+    after = ""
+    while paths := [file.path for file in files.where(F.col("path") > after).orderBy("path").take(size)]:
+        yield paths
+        if len(paths) < size:
+            return
+        after = paths[-1]

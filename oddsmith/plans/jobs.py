@@ -5,9 +5,9 @@ quarantined records and the rows set aside for a null feature. Jobs may share an
 on unchanged files reuses every stage that is finished.
 """
 
-from collections.abc import Mapping
 from dataclasses import asdict
-from functools import reduce
+from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,62 +90,45 @@ def pca_job(spark: SparkSession, input_folder: str, output_folder: str, max_file
     """
     load = ExportLoad(spark, input_folder, output_folder, max_files)
     study, stages = load.study(), load.stages
+    sections = (partial(section, study, stages) for section in (_decomposition, _final_model, _tuning, _screening))
+    return reduce(DataFrame.unionByName, chain.from_iterable(in_parallel(spark, *sections)))
 
-    def modelling() -> DataFrame:
-        rows = study.split_rows
-        return _stacked(
-            *in_parallel(spark, lambda: _sweep(rows, stages), lambda: _tuning(study, stages), lambda: _final_model(study, stages))
-        )
 
-    return _stacked(*in_parallel(spark, lambda: _decomposition(study, stages), modelling, lambda: _screening(study, stages)))
-
-
-def _decomposition(study: Study, stages: Stages) -> DataFrame:
+def _decomposition(study: Study, stages: Stages) -> list[DataFrame]:
     pca = Pca.from_dict(stages.document("components", lambda: fit_pca(study.model_rows).to_dict()))
     stages.table("component_scores", lambda: with_scatter_axes(pca.project(study.model_rows), ["row_id", "label"]))
     curve = stages.table("variance_curve", lambda: pca.variance_curve(stages.spark))
     loadings = stages.table("loadings", lambda: pca.loadings(stages.spark, study.encoder.names))
-    return _stacked(
-        _figures(curve, "variance", {"component": "cumulative"}),
-        _figures(top_loadings(loadings, REPORTED_COMPONENT), "loading", {"feature": "loading"}),
-    )
+    return [
+        _figures("variance", curve, F.col("component"), "cumulative"),
+        _figures("loading", top_loadings(loadings, REPORTED_COMPONENT), F.col("feature"), "loading"),
+    ]
 
 
-def _sweep(split_rows: DataFrame, stages: Stages) -> DataFrame:
-    sweep = stages.table("component_sweep", lambda: component_sweep(split_rows, [COMPONENTS]))
-    return _figures(sweep, "sweep", {"n_components": "test_accuracy"})
+def _final_model(study: Study, stages: Stages) -> list[DataFrame]:
+    """The classifier with its fixed parameters, and the default model on equally many components."""
+    sweep = stages.table("component_sweep", lambda: component_sweep(study.split_rows, [COMPONENTS]))
+    saved = stages.document("final_model", lambda: SuccessClassifier.train(study).to_dict())
+    report = stages.table("class_report", lambda: SuccessClassifier.from_dict(saved).report(study))
+    tested = report.where(F.col("split") == TEST).unpivot("label", ["precision", "recall", "f1"], "score", "value")
+    return [
+        _figures("sweep", sweep, F.col("n_components"), "test_accuracy"),
+        _figures("final", report.where("label = 1"), F.concat("split", F.lit("_accuracy")), "accuracy"),
+        _figures("report", tested, F.concat_ws("_", "score", "label"), "value"),
+    ]
 
 
-def _tuning(study: Study, stages: Stages) -> DataFrame:
+def _tuning(study: Study, stages: Stages) -> list[DataFrame]:
     fold_results = StoredTable(stages.spark, stages.path(f"grid_folds/{stages.inputs}"))
     ranking = stages.table("grid_results", lambda: grid_search(study.tuning_rows, TUNING_GRID, fold_results))
     stages.document("best_parameters", lambda: asdict(best_candidate(ranking)[0]))
-    return _figures(ranking.where("rank = 1"), "grid", {"'best_accuracy'": "mean_accuracy"})
-
-
-def _final_model(study: Study, stages: Stages) -> DataFrame:
-    saved = stages.document("final_model", lambda: SuccessClassifier.train(study).to_dict())
-    report = stages.table("class_report", lambda: SuccessClassifier.from_dict(saved).report(study))
-    per_class = {f"concat('{score}_', label)": score for score in ("precision", "recall", "f1")}
-    return _stacked(
-        _figures(report.where("label = 1"), "final", {"concat(split, '_accuracy')": "accuracy"}),
-        _figures(report.where(F.col("split") == TEST), "report", per_class),
-    )
+    return [_figures("grid", ranking.where("rank = 1"), F.lit("best_accuracy"), "mean_accuracy")]
 
 
-def _screening(study: Study, stages: Stages) -> DataFrame:
+def _screening(study: Study, stages: Stages) -> list[DataFrame]:
     scores = stages.table("feature_scores", lambda: feature_scores(study, BALANCED))
-    return _figures(scores, "screening", {"feature": "test_balanced_accuracy"})
-
-
-def _figures(table: DataFrame, section: str, figures: Mapping[str, str]) -> DataFrame:
-    """Headline rows from ``table``; ``figures`` maps the SQL for an item's name to the column of its value."""
-
-    def figure(item: str, value: str) -> Column:
-        return F.struct(F.expr(item).cast("string").alias("item"), F.col(value).alias("value"))
-
-    return table.select(F.lit(section).alias("section"), F.inline(F.array(*(figure(*pair) for pair in figures.items()))))
+    return [_figures("screening", scores, F.col("feature"), "test_balanced_accuracy")]
 
 
-def _stacked(*tables: DataFrame) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)
+def _figures(section: str, table: DataFrame, item: Column, value: str) -> DataFrame:
+    return table.select(F.lit(section).alias("section"), item.cast("string").alias("item"), F.col(value).alias("value"))

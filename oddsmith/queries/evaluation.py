@@ -67,7 +67,7 @@ def attach_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged prediction with the outcome in its campaign's record, for checking the logged labels."""
     logged = read_table(spark, data_dir, "predictions").select("prediction_id", "model_name", "row_id", "prediction")
     outcomes = read_table(spark, data_dir, "campaigns").select("row_id", campaigns.label())
-    return tables.attach_label(logged, outcomes, "row_id")
+    return tables.attach_label(logged, outcomes, "row_id", row_key="prediction_id")
 
 
 def _counts(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:

@@ -7,7 +7,7 @@ from oddsmith.functions.dates import epoch_to_timestamp
 from oddsmith.operators import encoding, tables
 from oddsmith.operators.encoding import Encoder, Recipe
 from oddsmith.plans import campaigns
-from oddsmith.queries.inputs import campaign_study, later_campaigns
+from oddsmith.queries.inputs import campaign_encoder, campaign_study, later_campaigns
 from oddsmith.sources.filesystem import scratch_folder
 from oddsmith.sources.stored import StoredDocument
 from oddsmith.sources.tables import CAMPAIGN_COLUMNS, read_table
@@ -67,7 +67,8 @@ def one_hot_drop_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staff pick as one named indicator per value, so that an unknown pick differs from both."""
-    return encoding.one_hot(clean_campaigns(spark, data_dir).select("row_id", "staff_pick"), ["staff_pick"], drop_first=False)
+    picks = clean_campaigns(spark, data_dir).select("row_id", "staff_pick")
+    return encoding.one_hot(picks, ["staff_pick"], drop_first=False)
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,5 +112,5 @@ def transform_new_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 def _saved_encoder(spark: SparkSession, data_dir: str) -> Encoder:
     """Fit the study's encoder, save it, and return it as another session would load it."""
     stored = StoredDocument(spark, scratch_folder(spark, "encoder"))
-    stored.save(campaigns.RECIPE.fit(clean_campaigns(spark, data_dir)).to_dict())
+    stored.save(campaign_encoder(spark, data_dir).to_dict())
     return Encoder.from_dict(stored.load())

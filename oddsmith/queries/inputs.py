@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmith.execution import spread
 from oddsmith.functions.vectors import is_vector
-from oddsmith.plans.campaigns import Study, derive_feed
+from oddsmith.operators.encoding import Encoder
+from oddsmith.plans.campaigns import RECIPE, Study, clean, derive_feed
 from oddsmith.sources.tables import read_table
 
 VECTOR_WIDTH = 64
@@ -14,6 +16,11 @@ def campaign_study(spark: SparkSession, data_dir: str) -> Study:
     return Study.of(read_table(spark, data_dir, "campaigns"))
 
 
+def campaign_encoder(spark: SparkSession, data_dir: str) -> Encoder:
+    """The study's encoder alone, for which the cleaned rows need not be kept."""
+    return RECIPE.fit(clean(spread(read_table(spark, data_dir, "campaigns"))))
+
+
 def later_campaigns(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """The attributes of each record that came after the study, whatever its state, once per ``row_id``."""
     return derive_feed(read_table(spark, data_dir, "new_campaigns"), *keep)
@@ -22,4 +29,4 @@ def later_campaigns(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame
 def usable_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """``vec_id``, ``label`` and ``features`` of the embeddings that have 64 finite values."""
     vectors = read_table(spark, data_dir, "embeddings").where(is_vector("embedding", VECTOR_WIDTH))
-    return vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("features"))
+    return vectors.select("vec_id", "label", F.col("embedding").alias("features"))

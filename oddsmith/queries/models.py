@@ -72,7 +72,8 @@ def component_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 16 combinations of strength, intercept and penalty, ranked by five-fold accuracy."""
-    return _ranked_candidates(campaign_study(spark, data_dir)).select("c", "fit_intercept", "penalty", "mean_accuracy", "rank")
+    ranking = _ranked_candidates(campaign_study(spark, data_dir))
+    return ranking.select("c", "fit_intercept", "penalty", "mean_accuracy", "rank")
 
 
 def grid_search_refit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +83,10 @@ def grid_search_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     classifier = SuccessClassifier.train(study, spec)
     classifier.save(spark, scratch_folder(spark, "model"))
     sides = {side.split: side for side in classifier.counts_by_split(study).withColumn("n", total()).collect()}
+    train, test = sides[TRAIN], sides[TEST]
     return local_table(
         spark,
-        [(spec.c, spec.fit_intercept, spec.penalty, cv_accuracy, sides[TRAIN].accuracy, sides[TEST].accuracy, sides[TEST].n)],
+        [(spec.c, spec.fit_intercept, spec.penalty, cv_accuracy, train.accuracy, test.accuracy, test.n)],
         "c double, fit_intercept boolean, penalty string, "
         "cv_accuracy double, train_accuracy double, test_accuracy double, test_rows bigint",
     )
@@ -92,7 +94,8 @@ def grid_search_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven screening metrics in each of 15 folds for the balanced model on all features together."""
-    counts = tuning.cross_validate(campaign_study(spark, data_dir).screening_rows, [LogisticSpec(c=10.0, balanced=True)])
+    rows = campaign_study(spark, data_dir).screening_rows
+    counts = tuning.cross_validate(rows, [LogisticSpec(c=10.0, balanced=True)])
     return counts.select("fold", total().alias("n"), *metric_columns(*SCREENING_METRICS))
 
 

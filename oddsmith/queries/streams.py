@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsmith.plans.campaigns import RECIPE, clean
+from oddsmith.queries.inputs import campaign_encoder
 from oddsmith.sources.filesystem import scratch_folder
 from oddsmith.sources.tables import read_table, stream_table
 from oddsmith.streaming.campaigns import LatestScores, RunningModel, RunningScaler
@@ -22,8 +22,7 @@ def stream_score_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_refit_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of a model that follows the later campaigns' outcomes, on the study's scaling."""
-    encoder = RECIPE.fit(clean(read_table(spark, data_dir, "campaigns")))
-    feed = stream_table(spark, data_dir, "new_campaigns")
+    feed, encoder = stream_table(spark, data_dir, "new_campaigns"), campaign_encoder(spark, data_dir)
     return RunningModel(feed, encoder, scratch_folder(spark, "refit")).catch_up()
 
 

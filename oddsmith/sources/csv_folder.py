@@ -1,69 +1,80 @@
 """A folder of CSV files as a source of records."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import islice
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmith.execution import core_count
+from oddsmith.execution import core_count, local_table
+from oddsmith.functions.columns import sql_string
 from oddsmith.sources import filesystem
 from oddsmith.sources.csv_records import records_of_split_files, records_of_whole_files
 from oddsmith.sources.stages import fingerprint
 
-SUFFIX = ".csv"
 # Larger files are read in parallel splits instead of by one task.
 MAX_WHOLE_FILE_BYTES = 32 << 20
-_BYTES_PER_TASK, _FILES_PER_TASK = 128 << 20, 1000
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+_SUFFIX = ".csv"
+# Spark takes a file whose name begins like this for one that is still being written, and never reads it.
+_HIDING_PREFIXES = ("_", ".")
+_BYTES_PER_TASK, _FILES_PER_TASK = 128 << 20, 1000
+
 
 def is_candidate(path: Column) -> Column:
-    """True for a file directly in the folder whose name ends in ``.csv``, in exactly that case."""
-    return path.endswith(SUFFIX) & ~path.contains("/")
+    """True for a visible file directly in the folder whose name ends in ``.csv``, in exactly that case."""
+    return path.endswith(_SUFFIX) & ~path.contains("/") & ~path.substr(1, 1).isin(*_HIDING_PREFIXES)
 
 
 def relative_path(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> Column:
     """The path within ``folder`` of the file that the column ``uri`` names."""
-    prefix = filesystem.absolute_path(spark, folder).rstrip("/") + "/"
+    prefix = unquote(urlsplit(filesystem.uri(spark, folder)).path).rstrip("/") + "/"
     encoded = F.regexp_replace(uri, r"^[\w+.-]+:(//[^/]*)?", "")
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.substr(decoded, F.lit(len(prefix) + 1))
+    return F.substr(decoded, F.lit(len(prefix) + 1)).alias("path")
 
 
+@dataclass(frozen=True)
 class CsvFolder:
-    """The files under ``folder``, or just those with the given ``names``, as listed once.
-
-    As everywhere in Spark, names that begin with ``_`` or ``.`` mark files still being written, and are
-    not seen.
-    """
+    """The files at some ``locations`` under ``folder``, as listed once, of which the ``chosen`` ones count."""
 
-    def __init__(self, spark: SparkSession, folder: str, names: Sequence[str] | None = None):
-        self.spark = spark
-        self.folder = folder
-        chosen = [folder] if names is None else [f"{folder}/{name}" for name in names]
-        self._locations = [filesystem.escape_glob(path) for path in chosen]
-        self._path = relative_path(spark, folder)
-        self._files = self._read("binaryFile", FILE_SCHEMA)
+    folder: str
+    locations: Sequence[str]
+    listing: DataFrame
+    hidden: Sequence[str] = ()
+    chosen: str = "true"
 
     @classmethod
-    def first(cls, spark: SparkSession, folder: str, max_files: int | None) -> "CsvFolder":
-        """The first ``max_files`` candidates by name, without looking into subfolders; all files for None."""
+    def of(cls, spark: SparkSession, folder: str, max_files: int | None = None) -> "CsvFolder":
+        """All files, or the first ``max_files`` candidates by name, for which no subfolder is entered."""
         if max_files is None:
-            return cls(spark, folder)
-        names = (name for name in filesystem.child_names(spark, folder) if name.endswith(SUFFIX))
-        files = (name for name in names if name[0] not in "_." and filesystem.is_file(spark, f"{folder}/{name}"))
-        return cls(spark, folder, list(islice(files, max_files)))
+            pattern = f"{filesystem.escape_glob(folder)}/[{''.join(_HIDING_PREFIXES)}]*{_SUFFIX}"
+            locations, hidden = [folder], [path.rpartition("/")[2] for path in filesystem.glob(spark, pattern)]
+        else:
+            locations, hidden = list(islice(_candidates_by_name(spark, folder), max_files)), []
+        return cls(folder, locations, _scan(spark, locations, "binaryFile", FILE_SCHEMA), hidden)
 
+    def only(self, paths: Sequence[str]) -> "CsvFolder":
+        """Some of the listed files. The others are not opened."""
+        return replace(self, chosen=f"path IN ({', '.join(map(sql_string, paths))})" if paths else "false")
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.listing.sparkSession
+
+    @cached_property
     def paths(self) -> DataFrame:
-        """The ``path`` of every file, including empty ones and those that are no candidates."""
-        uris = filesystem.input_files(self._files)
-        return uris.select(relative_path(self.spark, self.folder, "uri").alias("path"))
+        """The ``path`` of every file, including empty and hidden ones and those that are no candidates."""
+        visible = filesystem.input_files(self.listing).select(relative_path(self.spark, self.folder, "uri"))
+        return visible.union(local_table(self.spark, zip(self.hidden), "path string")).where(self.chosen)
 
-    def empty_paths(self) -> DataFrame:
-        """The ``path`` of every file of 0 bytes. Spark lists those but never scans them."""
-        return self.paths().join(self._files.select(self._path.alias("path")), "path", "left_anti")
+    def unread_paths(self) -> DataFrame:
+        """The files that no scan and no stream delivers: empty and hidden ones."""
+        return self.paths.join(self._files.select("path"), "path", "left_anti")
 
     def fingerprint(self) -> str:
         """Changes whenever a file is added, removed or modified."""
@@ -71,38 +82,48 @@ class CsvFolder:
 
     def records(self, wanted: Sequence[str]) -> DataFrame:
         """The records of all candidates, in the form that ``csv_records`` describes."""
-        candidate = is_candidate(self._path)
-        small = F.col("_metadata.file_size") <= MAX_WHOLE_FILE_BYTES
-        path = self._path.alias("path")
+        overview, candidate = self._overview, is_candidate(F.col("path"))
+        large = F.col("file_size") > MAX_WHOLE_FILE_BYTES
         # Spark counts every file as megabytes when it plans tasks, which for tiny files gives tiny outputs.
-        tasks = max(core_count(self.spark), self._overview.bytes // _BYTES_PER_TASK, self._overview.files // _FILES_PER_TASK)
-        contents = self._files.where(candidate & small).select(path, "content").coalesce(tasks)
-        records = records_of_whole_files(contents, wanted)
-        if self._overview.largest <= MAX_WHOLE_FILE_BYTES:
+        tasks = max(core_count(self.spark), overview.bytes // _BYTES_PER_TASK, overview.files // _FILES_PER_TASK)
+        records = records_of_whole_files(self._files.where(candidate & ~large).coalesce(tasks), wanted)
+        if overview.largest <= MAX_WHOLE_FILE_BYTES:
             return records
-        lines = (
-            self._read("text", "value string", lineSep="\n")
-            .where(candidate & ~small)
-            .select(
-                path,
-                F.col("_metadata.file_block_start").alias("split"),
-                F.monotonically_increasing_id().alias("line"),
-                F.col("value").alias("text"),
-            )
+        text = self._described(_scan(self.spark, self.locations, "text", "value string", lineSep="\n"), "value")
+        lines = text.where(candidate & large).selectExpr(
+            "path", "file_block_start AS split", "monotonically_increasing_id() AS line", "value AS text"
         )
         return records.unionByName(records_of_split_files(lines, wanted))
 
+    @cached_property
+    def _files(self) -> DataFrame:
+        return self._described(self.listing, "modificationTime", "content")
+
     @cached_property
     def _overview(self) -> Row:
-        sizes = self._files.select(self._path.alias("path"), "length", "modificationTime")
-        entries = sizes.unionByName(self.paths(), allowMissingColumns=True)
-        return entries.selectExpr(
+        sizes = self._files.select("path", "file_size", "modificationTime")
+        return sizes.unionByName(self.paths, allowMissingColumns=True).selectExpr(
             "bit_xor(xxhash64(*)) AS digest",
-            "count(length) AS files",
-            "zeroifnull(sum(length)) AS bytes",
-            "zeroifnull(max(length)) AS largest",
+            "count(file_size) AS files",
+            "zeroifnull(sum(file_size)) AS bytes",
+            "zeroifnull(max(file_size)) AS largest",
         ).first()
 
-    def _read(self, file_format: str, schema: str, **options: str) -> DataFrame:
-        # Recursive lookup keeps Spark from taking a subfolder named like "year=2020" for a partition.
-        return self.spark.read.load(self._locations, file_format, schema, recursiveFileLookup=True, **options)
+    def _described(self, scan: DataFrame, *columns: str) -> DataFrame:
+        place = relative_path(self.spark, self.folder), "_metadata.file_size", "_metadata.file_block_start"
+        return scan.select(*place, *columns).where(self.chosen)
+
+
+def _candidates_by_name(spark: SparkSession, folder: str) -> Iterator[str]:
+    if not filesystem.glob(spark, filesystem.escape_glob(folder)):
+        raise FileNotFoundError(f"The folder {folder} does not exist.")
+    for name in filesystem.child_names(spark, folder):
+        path = f"{folder}/{name}"
+        if name.endswith(_SUFFIX) and not name.startswith(_HIDING_PREFIXES) and filesystem.is_file(spark, path):
+            yield path
+
+
+def _scan(spark: SparkSession, locations: Sequence[str], file_format: str, schema: str, **options: str) -> DataFrame:
+    # Recursive lookup keeps Spark from taking a subfolder named like "year=2020" for a partition.
+    literal = [filesystem.escape_glob(location) for location in locations]
+    return spark.read.load(literal, file_format, schema, recursiveFileLookup=True, **options)

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from oddsmith.execution import materialize
+from oddsmith.execution import join_side, materialize
 from oddsmith.functions.columns import evaluated_once, strings_literal
 
 # A quote opens only at the start of a field. One that is never closed runs to the end of the text.
@@ -77,7 +77,8 @@ def records_of_split_files(lines: DataFrame, wanted: Sequence[str]) -> DataFrame
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("split", "line", "text")))["text"], "\n").alias("text"))
     )
     headers = records.where("record_no = 0").select("path", _positions(text, wanted))
-    return records.join(headers, "path").select("path", "positions", "record_no", _fields(text).alias("fields"))
+    described = records.join(join_side(headers), "path")
+    return described.select("path", "positions", "record_no", _fields(text).alias("fields"))
 
 
 def _split_starts(traced: DataFrame) -> DataFrame:

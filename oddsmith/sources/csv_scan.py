@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import starmap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.functions.columns import column, sql_name, sql_string
@@ -70,7 +70,7 @@ class CsvScan:
         misfits = ", ".join(_misfit(name, schema[name]) for name in sorted(schema) if schema[name] in VALUE_FORMATS)
         # Spark would push a filter on a plain column down and parse the record again for every use in it.
         listed = F.explode(F.array(F.expr(f"cast(flatten(array(array(), {misfits or 'array()'})) AS array<string>)")))
-        return cls(schema, files.paths(), texts.withColumn("misfits", listed))
+        return cls(schema, files.paths, texts.withColumn("misfits", listed))
 
     def rows(self) -> DataFrame:
         """``path``, ``record_no`` and the typed values of every record in which all values fit."""

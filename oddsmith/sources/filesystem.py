@@ -34,10 +34,10 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """The path from the root of its file system, without scheme or host."""
+def uri(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and host that Spark would assume for it."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().getPath()
+    return file_system.makeQualified(location).toUri().toString()
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

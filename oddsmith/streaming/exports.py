@@ -24,16 +24,16 @@ class ExportIngest(StreamingJob):
     ):
         reader = file_stream(spark, FILE_SCHEMA, files_per_batch).option("recursiveFileLookup", True)
         files = reader.format("binaryFile").load(escape_glob(input_folder))
-        super().__init__(files.select(relative_path(spark, input_folder).alias("path")), output_folder)
+        super().__init__(files.select(relative_path(spark, input_folder)), output_folder)
         self.files_per_batch = files_per_batch
         self.tables = ExportTables(spark, input_folder, output_folder, lambda typed: clean(typed, "path", "record_no"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = collect_at_most(batch, self.files_per_batch, "files in one batch")
-        # The stream never delivers a file of 0 bytes, yet the report has to reject it.
-        empty = self.tables.unfinished(CsvFolder(self.spark, self.tables.input_folder).empty_paths())
-        arrivals += empty.take(self.files_per_batch)
-        self.tables.add_files([arrival.path for arrival in arrivals], f"batch{batch_id}")
+        listing = CsvFolder.of(self.spark, self.tables.input_folder)
+        # The stream never delivers an empty file, yet the report has to reject it.
+        arrivals += self.tables.unfinished(listing.unread_paths()).take(self.files_per_batch)
+        self.tables.add_files(listing.only([arrival.path for arrival in arrivals]), f"batch{batch_id}")
 
     def result(self) -> DataFrame:
         return self.tables.records.read()

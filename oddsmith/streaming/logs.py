@@ -20,7 +20,8 @@ class DailyMetrics(StreamingJob):
     def __init__(self, predictions: DataFrame, output_folder: str):
         keys = ["model_name", "day"]
         counts = confusion_counts(predictions.withColumn("day", F.to_date("scored_at")), keys)
-        super().__init__(counts.select("*", *metric_columns("accuracy", "sensitivity", "specificity", "f1")), output_folder)
+        daily = counts.select("*", *metric_columns("accuracy", "sensitivity", "specificity", "f1"))
+        super().__init__(daily, output_folder)
         self.metrics = KeyedTable(self.spark, f"{output_folder}/metrics", keys)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

@@ -177,5 +177,9 @@ def _embeddings(rows: list[dict]) -> list[dict]:
     return _variants(
         rows[0],
         "vec_id",
-        [*({"embedding": odd} for odd in unusable), {"label": None}, {"label": 77}, *[{}] * 20, rows[1] | {"vec_id": 10**12}],
+        [
+            *({"embedding": odd} for odd in unusable),
+            *({"label": label} for label in (None, 77, *[rows[0]["label"]] * 20)),
+            rows[1] | {"vec_id": 10**12},
+        ],
     )

@@ -49,7 +49,8 @@ def class_weights(y, balanced=True):
 
 def objective(x, y, weights, intercept, c, penalty, balanced=False):
     losses = np.logaddexp(0, (1 - 2 * y) * (x @ weights + intercept))
-    return c * class_weights(y, balanced) @ losses + (np.abs(weights).sum() if penalty == "l1" else weights @ weights / 2)
+    size = np.abs(weights).sum() if penalty == "l1" else weights @ weights / 2
+    return c * class_weights(y, balanced) @ losses + size
 
 
 def logistic(x, y, c=1.0, penalty="l2", fit_intercept=True, balanced=False):
@@ -155,7 +156,9 @@ def typed_records(files):
             return None
         if kind == "boolean":
             return bool(["false", "true"].index(text.lower()))
-        if kind != "string" and re.search(r"[^0-9eE.+-]", text) or kind == "bigint" and not -(2**63) <= int(text) < 2**63:
+        if kind != "string" and re.search(r"[^0-9eE.+-]", text):
+            raise ValueError(text)
+        if kind == "bigint" and not -(2**63) <= int(text) < 2**63:
             raise ValueError(text)
         return {"string": str, "bigint": int, "double": float}[kind](text)
 
@@ -165,7 +168,8 @@ def typed_records(files):
         for number, fields in enumerate(records if set(CAMPAIGN_COLUMNS) <= set(header) else [], 1):
             named = dict(zip(header, fields))
             try:
-                loaded.append((path, number, *(typed(named.get(name), kind) for name, kind in CAMPAIGN_COLUMNS.items())))
+                record = [typed(named.get(name), kind) for name, kind in CAMPAIGN_COLUMNS.items()]
+                loaded.append((path, number, *record))
             except ValueError:
                 continue
     return loaded

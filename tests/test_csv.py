@@ -34,14 +34,15 @@ def tangled_file(seed: int) -> str:
         text = "".join(choose.choices(['""', ",", "\n", "\r\n", "\n\n", "x", "yz ", "\\"], k=choose.choice([0, 3, 9])))
         return f'"{text}{"long\n" * 900 * (choose.random() < 0.004)}"'
 
-    lines = [",".join(field() for _ in range(choose.randint(1, 4))) + choose.choice(["\n", "\r\n", "\n\r\n"]) for _ in range(600)]
+    endings = choose.choices(["\n", "\r\n", "\n\r\n"], k=600)
+    lines = [",".join(field() for _ in range(choose.randint(1, 4))) + ending for ending in endings]
     return '\ufeff"a","b\n"\n' + "".join(lines) + "no,line,end"
 
 
 @pytest.mark.usefixtures("either_reader")
 def test_records_are_cut_as_python_cuts_them(spark, tmp_path):
     files = {f"{seed}.csv": tangled_file(seed) for seed in range(3)}
-    records = CsvFolder(spark, write_files(tmp_path, files)).records(["b\n", "c", "a"])
+    records = CsvFolder.of(spark, write_files(tmp_path, files)).records(["b\n", "c", "a"])
     found = records.select("path", "record_no", "positions", F.transform("fields", unquote))
     assert sorted(values(found)) == [
         (path, number, [2, 0, 1], fields)
@@ -53,13 +54,13 @@ def test_records_are_cut_as_python_cuts_them(spark, tmp_path):
 @pytest.mark.usefixtures("either_reader")
 def test_typed_rows(spark, awkward_dir, tmp_path):
     files = export_files(awkward_dir)
-    scan = CsvScan.of(CsvFolder(spark, write_files(tmp_path / "a [folder] 100%", files)), CAMPAIGN_COLUMNS)
+    scan = CsvScan.of(CsvFolder.of(spark, write_files(tmp_path / "a [folder] 100%", files)), CAMPAIGN_COLUMNS)
     assert values(scan.rows().orderBy("path", "record_no")) == brute_force.typed_records(files)
 
 
 @pytest.mark.usefixtures("either_reader")
 def test_every_file_and_bad_record_is_accounted_for(spark, tmp_path):
-    scan = CsvScan.of(CsvFolder(spark, write_files(tmp_path, ODD_FILES)), CAMPAIGN_COLUMNS)
+    scan = CsvScan.of(CsvFolder.of(spark, write_files(tmp_path, ODD_FILES)), CAMPAIGN_COLUMNS)
     assert sorted(values(scan.report())) == [
         ("Upper first.csv", "accepted", None, 3, 0),
         ("a+b 100% [é] {1}.csv", "accepted", None, 1, 0),
@@ -72,7 +73,8 @@ def test_every_file_and_bad_record_is_accounted_for(spark, tmp_path):
         ("shouting.CSV", "skipped", None, None, None),
         ("year=2020/nested.csv", "skipped", None, None, None),
     ]
-    assert sorted(values(scan.quarantine().select("record_no", "bad_fields", "bad_column", "bad_value", "staff_pick"))) == [
+    quarantined = scan.quarantine().select("record_no", "bad_fields", "bad_column", "bad_value", "staff_pick")
+    assert sorted(values(quarantined)) == [
         (1, 7, "backers_count", "backers_count", "staff_pick"),
         (2, 2, "goal", "5,000", "maybe"),
         (3, 1, "backers_count", "9223372036854775808", "false"),
@@ -82,10 +84,23 @@ def test_every_file_and_bad_record_is_accounted_for(spark, tmp_path):
     ]
 
 
+def test_a_hidden_file_is_not_read_but_reported(spark, tmp_path):
+    folder = write_files(tmp_path, dict.fromkeys(["_partial.csv", ".a.csv.crc"], "a\n1\n"))
+    assert values(CsvScan.of(CsvFolder.of(spark, folder), {"a": "bigint"}).report()) == [
+        ("_partial.csv", "skipped", None, None, None)
+    ]
+
+
+def test_files_that_were_not_chosen_are_not_opened(spark, tmp_path):
+    listing = CsvFolder.of(spark, write_files(tmp_path, {"it's.csv": "a\n1", "other.csv": "a\n2"}))
+    (tmp_path / "other.csv").unlink()
+    assert values(CsvScan.of(listing.only(["it's.csv"]), {"a": "bigint"}).rows()) == [("it's.csv", 1, 1)]
+
+
 def test_very_long_fields_and_very_wide_records(spark, tmp_path):
     text = 'say "hi",\n' * 100_000
     content = f'{"other," * 30_000}text\n{"," * 30_000}"{text.replace('"', '""')}"\n'
-    scan = CsvScan.of(CsvFolder(spark, write_files(tmp_path, {"a.csv": content})), {"text": "string"})
+    scan = CsvScan.of(CsvFolder.of(spark, write_files(tmp_path, {"a.csv": content})), {"text": "string"})
     assert values(scan.rows()) == [("a.csv", 1, text)]
 
 
@@ -93,12 +108,12 @@ def test_very_long_fields_and_very_wide_records(spark, tmp_path):
 def test_only_csv_files_use_up_the_cap(spark, tmp_path, cap, chosen):
     export = f"{HEADER}\n{csv_record()}\n"
     files = dict.fromkeys(["c [1].csv", "b.csv", "0.txt", "D.CSV", "0.csv/inner.csv"], export) | {"a.csv": ""}
-    scan = CsvScan.of(CsvFolder.first(spark, write_files(tmp_path, files), cap), CAMPAIGN_COLUMNS)
+    scan = CsvScan.of(CsvFolder.of(spark, write_files(tmp_path, files), cap), CAMPAIGN_COLUMNS)
     assert sorted(values(scan.paths)) == chosen
     assert sorted(values(scan.rows().select("path"))) == chosen[1:]
 
 
 def test_small_files_are_read_without_a_shuffle_or_python(spark, tmp_path):
-    rows = CsvScan.of(CsvFolder(spark, write_files(tmp_path, ODD_FILES)), CAMPAIGN_COLUMNS).rows()
+    rows = CsvScan.of(CsvFolder.of(spark, write_files(tmp_path, ODD_FILES)), CAMPAIGN_COLUMNS).rows()
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan

@@ -24,11 +24,13 @@ def test_the_confusion_matrix_has_its_empty_cell(predictions):
 def test_the_report_leaves_out_a_class_that_never_occurs(predictions):
     report = evaluation.classification_report(evaluation.confusion_counts(predictions.where("label = 0")))
     perfect = (1.0, 1.0, 1.0, 3)
-    assert values(report) == [("0", *perfect), ("accuracy", None, None, 1.0, 3), ("macro avg", *perfect), ("weighted avg", *perfect)]
+    averages = [("macro avg", *perfect), ("weighted avg", *perfect)]
+    assert values(report) == [("0", *perfect), ("accuracy", None, None, 1.0, 3), *averages]
 
 
 def test_no_judged_rows_give_no_report(predictions):
-    assert values(evaluation.classification_report(evaluation.confusion_counts(predictions.where("label IS NULL")))) == []
+    counts = evaluation.confusion_counts(predictions.where("label IS NULL"))
+    assert values(evaluation.classification_report(counts)) == []
 
 
 def test_scorers_are_names_or_expressions(predictions):
@@ -49,8 +51,10 @@ def test_one_undefined_fold_makes_the_summary_undefined(spark):
 
 
 def test_noise_in_the_last_digits_does_not_break_a_tie(spark):
-    rows = local_table(spark, [("a", None), ("c", 0.1 + 0.2), ("b", 0.3), ("B", 0.3), ("d", 0.4)], "name string, mean double")
-    assert values(rows.withColumn("rank", leaderboards.rank("mean", ["name"])).orderBy("rank").select("name")) == list("dBbca")
+    means = {"a": None, "c": 0.1 + 0.2, "b": 0.3, "B": 0.3, "d": 0.4}
+    rows = local_table(spark, means.items(), "name string, mean double")
+    ranked = rows.withColumn("rank", leaderboards.rank("mean", ["name"]))
+    assert values(ranked.orderBy("rank").select("name")) == ["d", "B", "b", "c", "a"]
 
 
 def test_boards_too_large_for_one_task_are_ranked_the_same(spark, awkward_dir, monkeypatch):

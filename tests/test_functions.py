@@ -4,7 +4,6 @@ import math
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from oddsmith.execution import local_table
 from oddsmith.functions import columns, dates, metrics, numbers, text, vectors
@@ -41,7 +40,8 @@ def test_clock_times_and_months_ignore_the_session_zone(check, set_conf, zone):
 
 
 def test_whole_days_are_floored_and_never_overflow(check):
-    spans = [(0, 30 * 86400), (1, 30 * 86400), (82800, 90000), (5, 4), (-86401, 86399), (-(2**63), 2**63 - 1), (2**63 - 1, -(2**63))]
+    extremes = (-(2**63), 2**63 - 1)
+    spans = [(0, 30 * 86400), (1, 30 * 86400), (82800, 90000), (5, 4), (-86401, 86399), extremes, extremes[::-1]]
     cases = [(start, end, (end - start) // 86400) for start, end in spans]
     check(dates.whole_days_between("a", "b"), "a bigint, b bigint", *cases, (None, 1, None))
 
@@ -58,7 +58,8 @@ def test_characters_are_code_points(check):
 
 def test_parent_category_needs_valid_json_with_a_text_slug(check):
     # Deliberately corrupted documents, made up for the test.
-    unusable = ["", "{}", '{"slug":7}', '{"slug":null}', '{"slug":["a"]}', '{"slug":"a"', '{"slug":"a"}}', "{'slug':'a'}"]
+    unusable = ["", "{}", '{"slug":7}', '{"slug":null}', '{"slug":["a"]}']
+    unusable += ['{"slug":"a"', '{"slug":"a"}}', "{'slug':'a'}"]
     unusable += ['{"a":{"slug":"b"}}', '{"Slug":"a"}', '{"slug":"a"},{"slug":"b"}', '{"slug":"a"}]', '"slug"', None]
     check(
         text.parent_category("c"),
@@ -89,7 +90,8 @@ def test_ratios_have_ties_to_even_and_never_fail(check):
 
 
 def test_errors_are_clipped_to_the_unit_interval(check):
-    cases = [(0.1, 0.95, 0.05), (0.1, 0.03, 0.03), (0.1, 0.5, 0.1), (0.9, 0.3, 0.3), (None, 0.3, None), (0.1, None, None)]
+    cases = [(0.1, 0.95, 0.05), (0.1, 0.03, 0.03), (0.1, 0.5, 0.1), (0.9, 0.3, 0.3)]
+    cases += [(None, 0.3, None), (0.1, None, None)]
     check(numbers.clip_error("e", "m"), "e double, m double", *cases)
 
 

@@ -62,12 +62,14 @@ def test_records_are_numbered_by_path_and_place(spark, files, folder, output):
 def test_feature_table(spark, folder, output, loaded_dir, caplog):
     table, encoder = jobs.feature_table_job(spark, folder, str(output))
     assert table.columns == ["row_id", "label", *encoder.names]
-    assert_matches_sql(encoder.unpivot(table), f"SELECT row_id, label, feature, value FROM ({features_sql.LONG_FEATURES})", loaded_dir)
+    expected = f"SELECT row_id, label, feature, value FROM ({features_sql.LONG_FEATURES})"
+    assert_matches_sql(encoder.unpivot(table), expected, loaded_dir)
     assert "files were rejected" in caplog.text
 
 
 def test_screening(spark, folder, output, loaded_dir):
-    assert_matches_sql(jobs.screening_job(spark, folder, str(output), method=CENTERED), screening_sql.FEATURE_LEADERBOARDS, loaded_dir)
+    boards = jobs.screening_job(spark, folder, str(output), method=CENTERED)
+    assert_matches_sql(boards, screening_sql.FEATURE_LEADERBOARDS, loaded_dir)
     board = jobs.screening_job(spark, folder, str(output), method=BALANCED).where("metric = 'bic'").orderBy("rank")
     expected = values(screening.screen_balanced(spark, loaded_dir).selectExpr("round(test_bic, 9)", "feature"))
     assert values(board.selectExpr("round(mean, 9)", "feature")) == sorted(expected)
@@ -86,7 +88,8 @@ def test_embedding_and_its_restart(spark, folder, output, loaded_dir):
 
 def test_component_study_and_its_restart(spark, folder, output, loaded_dir):
     def figures(query, section, item, value, where="true"):
-        return {(section, key): number for key, number in values(query.where(where).selectExpr(f"string({item})", value))}
+        pairs = values(query.where(where).selectExpr(f"string({item})", value))
+        return {(section, key): number for key, number in pairs}
 
     report = models.pca_logreg_report(spark, loaded_dir)
     expected = {
@@ -110,7 +113,8 @@ def test_component_study_and_its_restart(spark, folder, output, loaded_dir):
 
 def test_changed_files_or_another_cap_are_loaded_again(spark, tmp_path):
     def load(cap=None, **records):
-        folder = write_files(tmp_path / "in", {f"{name}.csv": HEADER + f"\n{csv_record()}" * n for name, n in records.items()})
+        exports = {f"{name}.csv": HEADER + f"\n{csv_record()}" * n for name, n in records.items()}
+        folder = write_files(tmp_path / "in", exports)
         return ExportLoad(spark, folder, str(tmp_path / "out"), cap).records().count()
 
     assert [load(a=1), load(a=2, b=4), load(cap=1)] == [1, 6, 2]
@@ -118,7 +122,8 @@ def test_changed_files_or_another_cap_are_loaded_again(spark, tmp_path):
 
 def test_a_load_that_is_cut_short_neither_loses_nor_doubles_rows(spark, files, tmp_path, monkeypatch):
     def arrive(paths):
-        return ExportTables(spark, write_files(tmp_path / "in", {path: files[path] for path in paths}), str(tmp_path / "out"))
+        folder = write_files(tmp_path / "in", {path: files[path] for path in paths})
+        return ExportTables(spark, folder, str(tmp_path / "out"))
 
     def crash(*_):
         raise KeyboardInterrupt

@@ -67,7 +67,8 @@ def test_every_model_on_the_penalty_path_is_at_its_minimum(spark, awkward_dir, l
     assert len(path) == 16
     for (c, penalty, balanced), terms in path:
         found = terms.set_index("term").coefficient
-        reached = brute_force.objective(local.x, local.y, found[local.names].to_numpy(), found.intercept, c, penalty, balanced)
+        weights = found[local.names].to_numpy()
+        reached = brute_force.objective(local.x, local.y, weights, found.intercept, c, penalty, balanced)
         best = brute_force.logistic(local.x, local.y, c, penalty, balanced=balanced)
         assert_allclose(terms.objective, reached, rtol=1e-11)
         assert reached <= brute_force.objective(local.x, local.y, *best, c, penalty, balanced) * (1 + 1e-9)
@@ -99,7 +100,8 @@ def test_final_report(spark, awkward_dir, local, final_scores):
 
 
 def test_live_campaigns_are_scored_by_the_reloaded_model(spark, awkward_dir, local):
-    live = run_sql("SELECT DISTINCT row_id, campaign_id FROM new_campaigns WHERE state = 'live' ORDER BY 1", awkward_dir)
+    running = "SELECT DISTINCT row_id, campaign_id FROM new_campaigns WHERE state = 'live' ORDER BY row_id"
+    live = run_sql(running, awkward_dir)
     x = np.vstack([local.x, local.later_x[local.later.row_id.isin(live["row_id"].to_pylist())]])
     padding = (0, live.num_rows)
     expected = sigmoid(scores(x, np.pad(local.y, padding), np.pad(local.train, padding), 20, c=10, fit_intercept=False))
@@ -111,7 +113,8 @@ def test_live_campaigns_are_scored_by_the_reloaded_model(spark, awkward_dir, loc
 
 def test_component_sweep(spark, awkward_dir, local):
     test = ~local.train
-    accuracies = {k: ((scores(local.x, local.y, local.train, k) > 0) == local.y)[test].mean() for k in (2, 5, 10, 15, 20)}
+    right = {k: (scores(local.x, local.y, local.train, k) > 0) == local.y for k in (2, 5, 10, 15, 20)}
+    accuracies = {k: hits[test].mean() for k, hits in right.items()}
     expected = [(k, test.sum(), round(accuracy, 5)) for k, accuracy in accuracies.items()]
     assert sorted(values(models.component_sweep(spark, awkward_dir))) == expected
 
@@ -135,7 +138,8 @@ def test_grid_search(spark, awkward_dir, grid_accuracies):
 def test_the_winner_is_refitted(spark, awkward_dir, local, grid_accuracies):
     c, intercept, penalty = best = max(grid_accuracies, key=lambda spec: round(grid_accuracies[spec], 9))
     right = (scores(local.x, local.y, local.train, 20, c=c, fit_intercept=intercept, penalty=penalty) > 0) == local.y
-    expected = (*best, grid_accuracies[best], right[local.train].mean(), right[~local.train].mean(), (~local.train).sum())
+    on_train, on_test = right[local.train], right[~local.train]
+    expected = (*best, grid_accuracies[best], on_train.mean(), on_test.mean(), len(on_test))
     assert values(models.grid_search_refit(spark, awkward_dir)) == [pytest.approx(expected)]
 
 

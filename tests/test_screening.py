@@ -45,7 +45,8 @@ def test_the_centred_rule_agrees_with_exact_arithmetic(spark):
     random = np.random.default_rng(3)
     labels, folds = [0, 1] * 6, [0, 0, 1, 1, 2, 2] * 2
     whole = random.integers(0, 3, size=(150, 12)).tolist() + [[1] * 12]
-    exact = [[Fraction(v) * scale + shift for v in column] for column in whole for scale, shift in ((1, 10**12), (Fraction(1, 10), 7))]
+    exact = [[Fraction(value) + 10**12 for value in column] for column in whole]
+    exact += [[Fraction(value, 10) + 7 for value in column] for column in whole]
     expected = {}
     for position, column in enumerate(exact):
         for fold in range(3):
@@ -89,8 +90,8 @@ def test_balanced_scores(spark, awkward_dir, local, true_fits):
     assert sorted(scores.index) == sorted(local.names)
     for name, x in zip(local.names, local.x.T):
         folds = [
-            brute_force.seven_metrics(local.y[local.fold_15 == f], np.polyval(true_fits[name, f], x[local.fold_15 == f]) > 0)
-            for f in range(15)
+            brute_force.seven_metrics(local.y[held_out], np.polyval(true_fits[name, fold], x[held_out]) > 0)
+            for fold, held_out in enumerate(local.fold_15 == np.arange(15)[:, None])
         ]
         for metric in folds[0]:
             per_fold = np.array([fold[metric] for fold in folds])

@@ -30,7 +30,8 @@ def test_numbers_and_folds_equal_those_of_one_big_window(lopsided, monkeypatch,
     numbered = number_rows(lopsided, ["label", "key"], ["kind"], "n")
     assert values(numbered.selectExpr("n = row_number() OVER (PARTITION BY kind ORDER BY label, key)")) == [True] * 3000
     folded = splits.stratified_folds(lopsided, "key", 15, ["kind"])
-    assert values(folded.selectExpr("fold + 1 = ntile(15) OVER (PARTITION BY kind, label ORDER BY key)")) == [True] * 3000
+    agrees = folded.selectExpr("fold + 1 = ntile(15) OVER (PARTITION BY kind, label ORDER BY key)")
+    assert values(agrees) == [True] * 3000
 
 
 def test_a_rare_label_fills_only_the_first_folds(spark):

@@ -68,7 +68,8 @@ def test_the_last_saved_document_is_loaded(spark, tmp_path):
 def test_a_stage_is_reused_only_for_the_same_inputs(spark, tmp_path):
     def run(inputs: str, result: int) -> tuple:
         stages = Stages(spark, str(tmp_path), inputs)
-        return stages.table("table", lambda: spark.range(result)).count(), stages.document("doc", lambda: {"n": result})["n"]
+        table = stages.table("table", lambda: spark.range(result))
+        return table.count(), stages.document("document", lambda: {"n": result})["n"]
 
     assert [run("a", 1), run("a", 2), run("b", 3), run("a", 4)] == [(1, 1), (1, 1), (3, 3), (4, 4)]
 

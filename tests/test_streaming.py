@@ -51,7 +51,8 @@ def deliver(spark, awkward_dir, tmp_path):
         def new_job():
             return make_job(stream_table(spark, str(folder.parent), name, files_per_batch=1), str(tmp_path / "out"))
 
-        for number, part in enumerate([early[:third], early[third : 2 * third], early[2 * third :], table.filter(last)]):
+        parts = [early[:third], early[third : 2 * third], early[2 * third :], table.filter(last)]
+        for number, part in enumerate(parts):
             pq.write_table(part, folder / f"{number}.parquet")
             os.utime(folder / f"{number}.parquet", (time.time() - min(number, 2) * MONTH + number,) * 2)
             if number == 0:
@@ -66,7 +67,8 @@ def deliver(spark, awkward_dir, tmp_path):
 def assert_is_the_optimum(model, local):
     usable = np.isfinite(local.later_x).all(axis=1) & local.later.label.notna()
     best = brute_force.logistic(local.later_x[usable], local.later.label[usable].to_numpy(int))
-    expected = [(term, pytest.approx(value, abs=1e-6), usable.sum()) for term, value in zip([*local.names, "intercept"], np.append(*best))]
+    terms = zip([*local.names, "intercept"], np.append(*best))
+    expected = [(term, pytest.approx(value, abs=1e-6), usable.sum()) for term, value in terms]
     assert values(model) == expected
 
 
@@ -119,6 +121,7 @@ def test_export_ingest(spark, awkward_dir, tmp_path):
     crash_after_storing(arrive(*paths[:6]))
     job = arrive(*paths[6:])
     schema = "path string, record_no bigint, " + ", ".join(map(" ".join, CAMPAIGN_COLUMNS.items()))
-    assert_same_rows(job.catch_up(), clean(local_table(spark, brute_force.typed_records(files), schema), "path", "record_no"))
+    records = local_table(spark, brute_force.typed_records(files), schema)
+    assert_same_rows(job.catch_up(), clean(records, "path", "record_no"))
     assert sorted(values(job.tables.file_report.read().select("path"))) == sorted(files)
     assert job.tables.quarantine.read().where("path = 'bad values.csv'").count() == 6
