@@ -5,12 +5,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from oddsmith.functions.columns import column, sql_double, sql_name, strings_literal
+from oddsmith.functions.columns import column, sql_double, strings_literal
 from oddsmith.functions.numbers import is_finite
 
-# Up to this width a dot product is spelled out, which Spark compiles; a loop over arrays is interpreted.
-_MAX_UNROLLED_WIDTH = 128
-
 
 def is_vector(values: str | Column, width: int) -> Column:
     """True for an array of exactly ``width`` values, none of them null, NaN or infinite."""
@@ -22,11 +19,10 @@ def vector_literal(values: Iterable[float]) -> Column:
     return F.expr(f"array({', '.join(map(sql_double, values))})")
 
 
-def dot(left: str, right: str, width: int) -> Column:
-    """The dot product of two vector columns, given by name."""
-    if width > _MAX_UNROLLED_WIDTH:
-        return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
-    return F.expr(" + ".join(f"{sql_name(left)}[{i}] * {sql_name(right)}[{i}]" for i in range(width)))
+def dot(left: str | Column, right: str | Column) -> Column:
+    """The dot product of two vectors; null if an entry is null or the lengths differ."""
+    products = F.zip_with(column(left), column(right), lambda x, y: x * y)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
 def name_at(position: str | Column, names: Sequence[str]) -> Column:

@@ -6,12 +6,13 @@ work is shared, never the result.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate, repeat
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from oddsmith.execution import core_count, join_side
+from oddsmith.execution import collect_at_most, core_count, join_side, local_table
 from oddsmith.operators.joins import join_null_safe
 
 ROWS_PER_RANGE = 1_000_000
@@ -74,8 +75,13 @@ def _with_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def _range_sizes(ranged: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group and range: its ``_size``, the group's rows ``_before`` it, and the group's ``_total``."""
-    group = Window.partitionBy(*groups)
     sizes = ranged.groupBy(*groups, "_range").agg(F.count("*").alias("_size"))
+    if not groups:
+        counted = dict(sorted(collect_at_most(sizes, 2 * MAX_RANGES, "ranges")))
+        *before, total = accumulate(counted.values(), initial=0)
+        described = zip(counted, counted.values(), before, repeat(total))
+        return local_table(ranged.sparkSession, described, "_range int, _size bigint, _before bigint, _total bigint")
+    group = Window.partitionBy(*groups)
     return sizes.withColumns(
         {
             "_before": F.sum("_size").over(group.orderBy("_range")) - F.col("_size"),

@@ -38,9 +38,7 @@ class SavedModels:
             .withColumns({"term": F.lit(INTERCEPT), "center": F.lit(0.0), "spread": F.lit(1.0)})
         )
         self.terms = join_side(varying.unionByName(constant))
-
-    def model_ids(self) -> DataFrame:
-        return self.terms.select("model_id").distinct()
+        self.model_ids = constant.select("model_id")
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per model and input row, which the ``keep`` columns must tell apart.

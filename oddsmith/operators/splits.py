@@ -80,7 +80,7 @@ def balanced_weights(rows: DataFrame) -> DataFrame:
     """Add a ``weight`` of n / (2 * rows with this label), which makes both classes count equally."""
     n, positives = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     same_label = F.when(F.col("label") == 1, positives).otherwise(n - positives)
-    return rows.withColumn("weight", n / (2.0 * same_label))
+    return rows.withColumn("weight", F.try_divide(F.lit(n / 2), same_label))
 
 
 def _digest(key: str, seed: int) -> Column:

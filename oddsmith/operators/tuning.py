@@ -12,7 +12,13 @@ from oddsmith.execution import cached, local_table
 from oddsmith.functions import metrics
 from oddsmith.operators.joins import join_null_safe
 from oddsmith.operators.leaderboards import rank
-from oddsmith.operators.logistic import LogisticSpec, confusion_by_model, fit_logistic_models, fit_out_of_fold
+from oddsmith.operators.logistic import (
+    TRAINING_COLUMNS,
+    LogisticSpec,
+    count_outcomes,
+    fit_logistic_models,
+    fit_out_of_fold,
+)
 from oddsmith.operators.splits import TEST, TRAIN
 from oddsmith.sources.stored import StoredTable
 
@@ -20,6 +26,7 @@ log = logging.getLogger(__name__)
 
 SPEC_COLUMNS = [field.name for field in fields(LogisticSpec)]
 _SPEC_SCHEMA = "c double, penalty string, fit_intercept boolean, balanced boolean, components int"
+_CELL_SCHEMA = "tn bigint, fp bigint, fn bigint, tp bigint"
 
 
 def parameter_grid(base: LogisticSpec, **options: Iterable) -> list[LogisticSpec]:
@@ -29,10 +36,11 @@ def parameter_grid(base: LogisticSpec, **options: Iterable) -> list[LogisticSpec
 
 def cross_validate(rows: DataFrame, specs: Sequence[LogisticSpec]) -> DataFrame:
     """Per spec and ``fold``, the confusion counts of the model fitted to the other folds."""
-    numbers = {spec: number for number, spec in enumerate(specs)}
-    models = {(numbers[spec], fold): model for (spec, fold), model in fit_out_of_fold(rows, specs).items()}
-    counts = confusion_by_model(rows, models, "fold")
-    return _spec_table(rows.sparkSession, specs).join(counts, "model_no").drop("model_no")
+    with cached(rows.select(*TRAINING_COLUMNS)) as folded:
+        models = fit_out_of_fold(folded, specs)
+        counts = count_outcomes(folded, [(model, fold) for (_, fold), model in models.items()])
+    results = [(*astuple(spec), fold, *cells) for (spec, fold), cells in zip(models, counts)]
+    return local_table(rows.sparkSession, results, f"{_SPEC_SCHEMA}, fold int, {_CELL_SCHEMA}")
 
 
 def grid_search(
@@ -51,10 +59,10 @@ def grid_search(
         pending = [spec_of(row) for row in sorted(unscored.collect())]
     log.info("%d of %d candidates are still to be cross-validated.", len(pending), len(candidates))
 
-    with cached(rows.select("features", "label", "fold")) as folded:
+    with cached(rows.select(*TRAINING_COLUMNS)) as folded:
         for first in range(0, len(pending), batch_size):
             counts = cross_validate(folded, pending[first : first + batch_size])
-            fold_results.append(counts.withColumn("accuracy", metrics.accuracy()))
+            fold_results.append(counts.withColumn("accuracy", metrics.accuracy()).coalesce(1))
 
     means = fold_results.read().groupBy(*SPEC_COLUMNS).agg(F.avg("accuracy").alias("mean_accuracy"))
     ranked = join_null_safe(means, numbered, SPEC_COLUMNS).withColumn("rank", rank("mean_accuracy", ["model_no"]))
@@ -69,13 +77,12 @@ def best_candidate(ranking: DataFrame) -> tuple[LogisticSpec, float]:
 
 def component_sweep(rows: DataFrame, counts: Sequence[int], spec: LogisticSpec = LogisticSpec()) -> DataFrame:
     """Per number of components: ``test_rows`` and ``test_accuracy``, given a ``split`` column."""
-    specs = parameter_grid(spec, components=counts)
-    models = fit_logistic_models(rows.where(F.col("split") == TRAIN), specs)
-    tested = confusion_by_model(rows, {(number, TEST): model for number, model in enumerate(models)}, "split")
-    return tested.join(_spec_table(rows.sparkSession, specs), "model_no").select(
-        F.col("components").alias("n_components"),
-        metrics.total().alias("test_rows"),
-        metrics.accuracy().alias("test_accuracy"),
+    models = fit_logistic_models(rows.where(F.col("split") == TRAIN), parameter_grid(spec, components=counts))
+    test_rows = rows.where(F.col("split") == TEST).withColumn("fold", F.lit(0))
+    outcomes = count_outcomes(test_rows, [(model, 0) for model in models])
+    results = [(components, *cells) for components, cells in zip(counts, outcomes)]
+    return local_table(rows.sparkSession, results, f"n_components int, {_CELL_SCHEMA}").select(
+        "n_components", metrics.total().alias("test_rows"), metrics.accuracy().alias("test_accuracy")
     )
 
 

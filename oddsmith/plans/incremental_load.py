@@ -57,8 +57,14 @@ class ExportTables:
             self._planned.save({"paths": paths}, batch)
             self.add_files(listing.only(paths), batch)
             loaded += len(paths)
+        self.create_if_absent()
         return loaded
 
+    def create_if_absent(self) -> None:
+        """Store empty tables if no file has arrived yet, so that readers need not treat that case apart."""
+        if not self.file_report.exists():
+            self.add_files(CsvFolder.of(self.spark, self.input_folder, max_files=0), "nothing")
+
     def unfinished(self, paths: DataFrame) -> DataFrame:
         return paths.join(self.file_report.read(), "path", "left_anti") if self.file_report.exists() else paths
 

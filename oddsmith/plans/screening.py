@@ -93,7 +93,7 @@ def rank_all_columns(records: DataFrame) -> DataFrame:
     numeric = [name for name in cleaned.columns if name not in ("row_id", "label", *categorical)]
     encoder = Recipe(numeric, drop_first=categorical).fit(cleaned)
 
-    points = screening.to_points(stratified_folds(cleaned, "row_id", SCREENING_FOLDS), encoder.raw())
+    points = _points(stratified_folds(cleaned, "row_id", SCREENING_FOLDS), CENTERED, encoder.features)
     names = local_table(records.sparkSession, enumerate(encoder.names), "position int, feature string")
     return names.join(screening.centered_balanced_accuracy(points, _BY_FEATURE), "position", "left").select(
         "feature", F.zeroifnull("n").alias("n"), "mean", "spread", rank("mean", ["feature"]).alias("rank")
@@ -113,7 +113,7 @@ def rank_within_categories(study: Study) -> DataFrame:
 
 
 def _points(rows: DataFrame, method: Method, features: Sequence[Feature]) -> DataFrame:
-    """The rows' only pass. All features but the goal have few distinct values, so little is left of them."""
+    """The rows' only pass. Most features have few distinct values, so little is left of them."""
     values = F.array(*(F.expr(feature.sql(method.standardize)) for feature in features))
     return materialize(screening.merge_equal_points(screening.to_points(rows, values), _BY_FEATURE))
 

@@ -23,7 +23,7 @@ def campaign_encoder(spark: SparkSession, data_dir: str) -> Encoder:
 
 def later_campaigns(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """The attributes of each record that came after the study, whatever its state, once per ``row_id``."""
-    return derive_feed(read_table(spark, data_dir, "new_campaigns"), *keep)
+    return derive_feed(spread(read_table(spark, data_dir, "new_campaigns")), *keep)
 
 
 def usable_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

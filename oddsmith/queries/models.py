@@ -120,7 +120,7 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     models = SavedModels(read_table(spark, data_dir, "model_terms"), RECIPE)
     scored = models.score(later_campaigns(spark, data_dir).where("label IS NOT NULL"), ["row_id", "label"])
     counts = scored.groupBy("model_id").agg(F.count_if(F.isnull("prediction")).alias("unscored"), *cell_counts())
-    every_model = models.model_ids().join(counts, "model_id", "left").fillna(0)
+    every_model = models.model_ids.join(counts, "model_id", "left").fillna(0)
     return every_model.select("*", *metric_columns("accuracy", "balanced_accuracy", "f1", "bic"))
 
 

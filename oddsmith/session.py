@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs repeat the same stages; the default of 100 entries recompiles them over and over.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A file stream lists each batch with up to this many tasks, by default one for every file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
 }
 
 

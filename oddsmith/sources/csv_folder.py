@@ -22,7 +22,7 @@ FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content b
 _SUFFIX = ".csv"
 # Spark takes a file whose name begins like this for one that is still being written, and never reads it.
 _HIDING_PREFIXES = ("_", ".")
-_BYTES_PER_TASK, _FILES_PER_TASK = 128 << 20, 1000
+_TINY_FILE_BYTES, _BYTES_PER_TASK = 1 << 20, 64 << 20
 
 
 def is_candidate(path: Column) -> Column:
@@ -82,12 +82,9 @@ class CsvFolder:
 
     def records(self, wanted: Sequence[str]) -> DataFrame:
         """The records of all candidates, in the form that ``csv_records`` describes."""
-        overview, candidate = self._overview, is_candidate(F.col("path"))
-        large = F.col("file_size") > MAX_WHOLE_FILE_BYTES
-        # Spark counts every file as megabytes when it plans tasks, which for tiny files gives tiny outputs.
-        tasks = max(core_count(self.spark), overview.bytes // _BYTES_PER_TASK, overview.files // _FILES_PER_TASK)
-        records = records_of_whole_files(self._files.where(candidate & ~large).coalesce(tasks), wanted)
-        if overview.largest <= MAX_WHOLE_FILE_BYTES:
+        candidate, large = is_candidate(F.col("path")), F.col("file_size") > MAX_WHOLE_FILE_BYTES
+        records = records_of_whole_files(self._evenly_dealt(self._files.where(candidate & ~large)), wanted)
+        if self._overview.largest <= MAX_WHOLE_FILE_BYTES:
             return records
         text = self._described(_scan(self.spark, self.locations, "text", "value string", lineSep="\n"), "value")
         lines = text.where(candidate & large).selectExpr(
@@ -109,6 +106,13 @@ class CsvFolder:
             "zeroifnull(max(file_size)) AS largest",
         ).first()
 
+    def _evenly_dealt(self, files: DataFrame) -> DataFrame:
+        """Spark packs tiny files by number and in order of size, which gives one heavy task and many idle ones."""
+        count, size, cores = self._overview.files, self._overview.bytes, core_count(self.spark)
+        if count <= cores or size >= count * _TINY_FILE_BYTES:
+            return files
+        return files.select("path", "content").repartition(max(cores, size // _BYTES_PER_TASK))
+
     def _described(self, scan: DataFrame, *columns: str) -> DataFrame:
         place = relative_path(self.spark, self.folder), "_metadata.file_size", "_metadata.file_block_start"
         return scan.select(*place, *columns).where(self.chosen)

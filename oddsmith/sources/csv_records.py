@@ -5,7 +5,7 @@ doubled quotes. A backslash is an ordinary character. Lines end in LF or CRLF, a
 
 ``spark.read.csv`` does not fit a folder of such files. It binds the columns of all files by position, cannot
 tell a record's number, and reads a file with quoted line breaks in one task however large it is. Here small
-files are cut without any shuffle, and large ones are read in parallel splits that are stitched together.
+files are cut where they are read, and large ones are read in parallel splits that are stitched together.
 
 Both ways give ``path``, ``record_no`` (0 for the header), the record's ``fields``, and the ``positions`` of
 the wanted columns in the file's header, counted from 1, with 0 for one that it lacks.
@@ -35,7 +35,8 @@ def unquote(field: Column) -> Column:
 
 def records_of_whole_files(files: DataFrame, wanted: Sequence[str]) -> DataFrame:
     """The records of files given as ``path`` and ``content``."""
-    text = F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK))
+    content = F.col("content").cast("string")
+    text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
     return (
         files.select("path", F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
         .select("path", _positions(F.get("records", 0), wanted), "records")
@@ -120,8 +121,8 @@ def _up_to_row(window: WindowSpec) -> WindowSpec:
 
 
 def _fields(record: Column) -> Column:
-    terminated = F.concat(F.rtrim(record, F.lit("\r")), F.lit(","))
-    return F.regexp_extract_all(terminated, F.lit(rf"\G({_FIELD}),"), 1)
+    line = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
 
 
 def _positions(header: Column, wanted: Sequence[str]) -> Column:

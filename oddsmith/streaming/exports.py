@@ -35,5 +35,10 @@ class ExportIngest(StreamingJob):
         arrivals += self.tables.unfinished(listing.unread_paths()).take(self.files_per_batch)
         self.tables.add_files(listing.only([arrival.path for arrival in arrivals]), f"batch{batch_id}")
 
+    def catch_up(self) -> DataFrame:
+        self.start().awaitTermination()
+        self.tables.create_if_absent()
+        return self.result()
+
     def result(self) -> DataFrame:
         return self.tables.records.read()

@@ -1,10 +1,12 @@
 """Reading folders of CSV files against Python's own CSV reader."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from oddsmith.execution import core_count
 from oddsmith.sources import csv_folder
 from oddsmith.sources.csv_folder import CsvFolder
 from oddsmith.sources.csv_records import unquote
@@ -113,7 +115,15 @@ def test_only_csv_files_use_up_the_cap(spark, tmp_path, cap, chosen):
     assert sorted(values(scan.rows().select("path"))) == chosen[1:]
 
 
-def test_small_files_are_read_without_a_shuffle_or_python(spark, tmp_path):
-    rows = CsvScan.of(CsvFolder.of(spark, write_files(tmp_path, ODD_FILES)), CAMPAIGN_COLUMNS).rows()
+def test_files_of_ordinary_size_are_read_without_a_shuffle_or_python(spark, tmp_path):
+    files = {f"{number}.csv": HEADER + f"\n{csv_record()}" * 12_000 for number in range(core_count(spark) + 1)}
+    rows = CsvScan.of(CsvFolder.of(spark, write_files(tmp_path, files)), CAMPAIGN_COLUMNS).rows()
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_the_largest_of_many_tiny_files_do_not_share_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_folder, "core_count", lambda _: 8)
+    files = {f"{number}.csv": "a" + "\n1" * (500 if number < 16 else 1) for number in range(300)}
+    rows = CsvScan.of(CsvFolder.of(spark, write_files(tmp_path, files)), {"a": "bigint"}).rows()
+    assert max(Counter(values(rows.select(F.spark_partition_id()))).values()) < 3000

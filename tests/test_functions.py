@@ -127,5 +127,5 @@ def test_only_finite_arrays_of_the_right_length_are_vectors(check):
 @pytest.mark.parametrize("width", [3, 500])
 def test_dot_product_at_any_width(check, width):
     ones = [1.0] * width
-    cases = [(ones, [2.0] * width, 2.0 * width), (ones, [None, *ones[1:]], None)]
-    check(vectors.dot("a", "b", width), "a array<double>, b array<double>", *cases)
+    cases = [(ones, [2.0] * width, 2.0 * width), (ones, [None, *ones[1:]], None), (ones, ones[1:], None)]
+    check(vectors.dot("a", "b"), "a array<double>, b array<double>", *cases)

@@ -141,6 +141,15 @@ def test_a_load_that_is_cut_short_neither_loses_nor_doubles_rows(spark, files, t
     assert sorted(values(tables.file_report.read().select("path"))) == sorted(files)
 
 
+def test_an_empty_folder_gives_empty_tables_and_a_missing_one_an_error(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    tables = ExportTables(spark, str(tmp_path / "in"), str(tmp_path / "grown"))
+    assert tables.load_new_files() == tables.records.read().count() == 0
+    assert ExportLoad(spark, str(tmp_path / "in"), str(tmp_path / "loaded")).records().count() == 0
+    with pytest.raises(FileNotFoundError):
+        ExportLoad(spark, str(tmp_path / "typo"), str(tmp_path / "loaded"), max_files=5)
+
+
 def test_the_command_line_runs_a_job_and_shows_a_stored_table(spark, folder, tmp_path, capsys):
     cli.main(["load", folder, str(tmp_path), "--max-files", "1"])
     cli.main(["show", str(tmp_path / "file_report")])

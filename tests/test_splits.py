@@ -65,3 +65,4 @@ def test_balanced_weights(spark):
     weighted = splits.balanced_weights(local_table(spark, [(0,), (0,), (0,), (1,)], "label int"))
     assert values(weighted.select("weight")) == pytest.approx([2 / 3, 2 / 3, 2 / 3, 2])
     assert values(splits.balanced_weights(local_table(spark, [(1,)], "label int"))) == [(1, 0.5)]
+    assert values(splits.balanced_weights(spark.range(0).toDF("label"))) == []
