@@ -176,10 +176,7 @@ class Encoder:
     def as_columns(self, rows: DataFrame, standardize: bool = True) -> DataFrame:
         """Replace the recipe's columns by one named column per feature."""
         used = {*self.levels, *(feature.source for feature in self.features)}
-        encoded = [
-            F.expr(feature.sql(standardize)).alias(name)
-            for feature, name in zip(self.features, self.column_names)
-        ]
+        encoded = [F.expr(one.sql(standardize)).alias(name) for one, name in zip(self.features, self.column_names)]
         return rows.select(*(column(name) for name in rows.columns if name not in used), *encoded)
 
     def as_long(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -30,9 +30,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], groups: Sequence[str], na
     return _positioned(ranged, starts, order, groups).withColumnRenamed("_position", name)
 
 
-def keys_at(
-    rows: DataFrame, key: str, groups: Sequence[str], positions: Callable[[Column], Column]
-) -> DataFrame:
+def keys_at(rows: DataFrame, key: str, groups: Sequence[str], positions: Callable[[Column], Column]) -> DataFrame:
     """Per group, the sorted array ``keys`` of the values found at chosen positions in ``key`` order.
 
     ``positions`` turns a group's row count into an array of positions counted from 1. Only the ranges that

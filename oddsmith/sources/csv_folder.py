@@ -52,8 +52,7 @@ class CsvFolder:
     def of(cls, spark: SparkSession, folder: str, max_files: int | None = None) -> "CsvFolder":
         """All files, or the first ``max_files`` candidates by name, for which no subfolder is entered."""
         if max_files is None:
-            pattern = f"{filesystem.escape_glob(folder)}/[{''.join(_HIDING_PREFIXES)}]*{_SUFFIX}"
-            locations, hidden = [folder], [path.rpartition("/")[2] for path in filesystem.glob(spark, pattern)]
+            locations, hidden = [folder], _hidden_names(spark, folder)
         else:
             locations, hidden = list(islice(_candidates_by_name(spark, folder), max_files)), []
         return cls(folder, locations, _scan(spark, locations, "binaryFile", FILE_SCHEMA), hidden)
@@ -118,6 +117,11 @@ class CsvFolder:
         return scan.select(*place, *columns).where(self.chosen)
 
 
+def _hidden_names(spark: SparkSession, folder: str) -> list[str]:
+    hidden = filesystem.glob(spark, f"{filesystem.escape_glob(folder)}/[{''.join(_HIDING_PREFIXES)}]*")
+    return [path.rpartition("/")[2] for path in hidden if filesystem.is_file(spark, path)]
+
+
 def _candidates_by_name(spark: SparkSession, folder: str) -> Iterator[str]:
     if not filesystem.glob(spark, filesystem.escape_glob(folder)):
         raise FileNotFoundError(f"The folder {folder} does not exist.")

@@ -53,39 +53,50 @@ def records_of_split_files(lines: DataFrame, wanted: Sequence[str]) -> DataFrame
     splits' outcomes are then chained per file, which is the only step that sees a file as a whole, at one row
     per split.
     """
-    in_split = _up_to_row(Window.partitionBy("path", "split").orderBy("line"))
-    text = F.col("text")
-    traced = _chain_quotes(
-        lines.withColumns(
-            {
-                "open_if_outside": text.rlike(_ENDS_INSIDE_QUOTES),
-                "open_if_inside": F.concat(F.lit('"'), text).rlike(_ENDS_INSIDE_QUOTES),
-            }
-        ),
-        in_split,
+    traced = materialize(_trace_both_ways(lines))
+    placed = (
+        traced.join(join_side(_split_starts(traced)), ["path", "split"])
+        .withColumns({outcome: _as_it_started(outcome) for outcome in ("open", "ended", "whole")})
+        .where(F.col("open") | ~_is_blank())
+        .withColumn("record_no", F.expr("records_before + ended - int(NOT open)"))
     )
-    ended = {
-        f"ended_if_{start}": F.count_if(~F.col(f"open_if_{start}") & ~text.isin("", "\r")).over(in_split)
-        for start in ("outside", "inside")
+    # The first condition follows from the second, and lets Parquet skip all but the start of each split.
+    header_lines = placed.where("(ended_if_outside <= 1 OR ended_if_inside <= 1) AND record_no = 0")
+    headers = _stitched(header_lines).select("path", _positions(F.col("text"), wanted))
+    described = _stitched(placed).join(join_side(headers), "path")
+    return described.select("path", "positions", "record_no", _fields(F.col("text")).alias("fields"))
+
+
+def _trace_both_ways(lines: DataFrame) -> DataFrame:
+    """Add three outcomes per line, each ``_if_outside`` and ``_if_inside`` quotes at the start of the split.
+
+    They are whether a quote is ``open`` after the line, how many of the split's records have ``ended`` with it,
+    and whether the line is a ``whole`` record.
+    """
+    in_split = Window.partitionBy("path", "split").orderBy("line")
+    on_their_own = {
+        "open_if_outside": F.col("text").rlike(_ENDS_INSIDE_QUOTES),
+        "open_if_inside": F.concat(F.lit('"'), "text").rlike(_ENDS_INSIDE_QUOTES),
     }
-    traced = materialize(traced.withColumns(ended))
-
-    placed = traced.join(_split_starts(traced), ["path", "split"]).withColumn("open", _as_it_started("open"))
-    records = materialize(
-        placed.where(F.col("open") | ~text.isin("", "\r"))
-        .withColumn("record_no", F.col("records_before") + _as_it_started("ended") - (~F.col("open")).cast("int"))
-        .groupBy("path", "record_no")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("split", "line", "text")))["text"], "\n").alias("text"))
-    )
-    headers = records.where("record_no = 0").select("path", _positions(text, wanted))
-    described = records.join(join_side(headers), "path")
-    return described.select("path", "positions", "record_no", _fields(text).alias("fields"))
+    outcomes = {}
+    for start in ("outside", "inside"):
+        closed = ~F.col(f"open_if_{start}")
+        outcomes[f"ended_if_{start}"] = F.count_if(closed & ~_is_blank()).over(_up_to_row(in_split))
+        outcomes[f"whole_if_{start}"] = closed & F.lag(closed, default=start == "outside").over(in_split)
+    return _chain_quotes(lines.withColumns(on_their_own), _up_to_row(in_split)).withColumns(outcomes)
+
+
+def _stitched(lines: DataFrame) -> DataFrame:
+    """The ``text`` of each record. Only the lines of records that span several are shuffled."""
+    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "text")))["text"]
+    spanning = lines.where("NOT whole").groupBy("path", "record_no").agg(F.array_join(in_order, "\n").alias("text"))
+    return lines.where("whole").select(spanning.columns).union(spanning)
 
 
 def _split_starts(traced: DataFrame) -> DataFrame:
     """Per split, whether it ``starts_inside`` a quoted field and how many ``records_before`` it have ended."""
     in_file = Window.partitionBy("path").orderBy("split")
-    outcomes = [name for name in traced.columns if "_if_" in name]
+    outcomes = [name for name in traced.columns if name.startswith(("open_if_", "ended_if_"))]
     splits = traced.groupBy("path", "split").agg(*(F.max_by(name, "line").alias(name) for name in outcomes))
     ended = _as_it_started("ended")
     return (
@@ -116,6 +127,10 @@ def _as_it_started(outcome: str) -> Column:
     return F.when(F.col("starts_inside"), F.col(f"{outcome}_if_inside")).otherwise(F.col(f"{outcome}_if_outside"))
 
 
+def _is_blank() -> Column:
+    return F.col("text").isin("", "\r")
+
+
 def _up_to_row(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

@@ -2,9 +2,8 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.functions.columns import column, sql_name, sql_string
@@ -39,6 +38,7 @@ VALUE_FORMATS = {
     "double": r"[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?",
     "boolean": r"(?i:true|false)",
 }
+_PLACE = ("path", "record_no", "positions")
 
 
 @dataclass(frozen=True)
@@ -58,19 +58,14 @@ class CsvScan:
         unknown = set(schema.values()) - {"string", *VALUE_FORMATS}
         if unknown:
             raise ValueError(f"CSV columns cannot have the types {', '.join(sorted(unknown))}.")
-
-        def raw_field(number: int, name: str) -> str:
-            return f"get(fields, positions[{number}] - 1) AS {sql_name(name)}"
+        if reserved := set(schema) & {*_PLACE, "misfits"}:
+            raise ValueError(f"CSV columns cannot have the names {', '.join(sorted(reserved))}.")
 
         found = files.records(list(schema)).where("record_no = 0 OR NOT array_contains(positions, 0)")
-        place = "path", "record_no", "positions"
-        texts = found.selectExpr(*place, *starmap(raw_field, enumerate(schema))).withColumns(
-            {name: unquote(column(name)) for name in schema}
-        )
-        misfits = ", ".join(_misfit(name, schema[name]) for name in sorted(schema) if schema[name] in VALUE_FORMATS)
-        # Spark would push a filter on a plain column down and parse the record again for every use in it.
-        listed = F.explode(F.array(F.expr(f"cast(flatten(array(array(), {misfits or 'array()'})) AS array<string>)")))
-        return cls(schema, files.paths, texts.withColumn("misfits", listed))
+        fields = [f"get(fields, positions[{number}] - 1) AS {sql_name(name)}" for number, name in enumerate(schema)]
+        texts = found.selectExpr(*_PLACE, *fields).withColumns({name: unquote(column(name)) for name in schema})
+        # Exploding one item stops filters here. Pushed further down, they parse a record anew for each field.
+        return cls(schema, files.paths, texts.withColumn("misfits", F.explode(F.array(_misfits(schema)))))
 
     def rows(self) -> DataFrame:
         """``path``, ``record_no`` and the typed values of every record in which all values fit."""
@@ -96,9 +91,9 @@ class CsvScan:
     def report(self) -> DataFrame:
         """Per file: its ``status``, the ``missing_columns`` if rejected, and the record counts if accepted."""
         numbered = sorted((name, number) for number, name in enumerate(self.schema))
-        lacking = [f"if(positions[{number}] = 0, {sql_string(name)}, NULL)" for name, number in numbered]
+        lacking = [f"if(min(positions[{number}]) = 0, {sql_string(name)}, NULL)" for name, number in numbered]
         read = self.checked.groupBy("path").agg(
-            F.max(F.when(F.col("record_no") == 0, F.expr(f"concat_ws(',', {', '.join(lacking)})"))).alias("missing"),
+            F.expr(f"concat_ws(',', {', '.join(lacking)}) AS missing"),
             F.count_if(F.expr("record_no > 0")).alias("records"),
             F.count_if(F.expr("record_no > 0 AND size(misfits) > 0")).alias("bad_records"),
         )
@@ -116,8 +111,12 @@ def _is_present(name: str) -> str:
     return f"{sql_name(name)} NOT IN ({', '.join(map(sql_string, MISSING_MARKERS))})"
 
 
-def _misfit(name: str, kind: str) -> str:
-    """SQL for an array that holds the column's name if its text is no value of its type, and else nothing."""
-    whole_value = sql_string(rf"\A{VALUE_FORMATS[kind]}\z")
-    fits = f"{sql_name(name)} RLIKE {whole_value} AND try_cast({sql_name(name)} AS {kind}) IS NOT NULL"
-    return f"if(NOT ({fits}) AND {_is_present(name)}, array({sql_string(name)}), array())"
+def _misfits(schema: Mapping[str, str]) -> Column:
+    """The sorted names of the columns whose text is present but is no value of their type."""
+    findings = ["array()"]
+    for name, kind in sorted(schema.items()):
+        if kind in VALUE_FORMATS:
+            whole_value = sql_string(rf"\A{VALUE_FORMATS[kind]}\z")
+            fits = f"{sql_name(name)} RLIKE {whole_value} AND try_cast({sql_name(name)} AS {kind}) IS NOT NULL"
+            findings.append(f"if(NOT ({fits}) AND {_is_present(name)}, array({sql_string(name)}), array())")
+    return F.expr(f"flatten(array({', '.join(findings)}))").cast("array<string>")

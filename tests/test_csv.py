@@ -87,7 +87,7 @@ def test_every_file_and_bad_record_is_accounted_for(spark, tmp_path):
 
 
 def test_a_hidden_file_is_not_read_but_reported(spark, tmp_path):
-    folder = write_files(tmp_path, dict.fromkeys(["_partial.csv", ".a.csv.crc"], "a\n1\n"))
+    folder = write_files(tmp_path, dict.fromkeys(["_partial.csv", "_temporary/a.csv"], "a\n1\n"))
     assert values(CsvScan.of(CsvFolder.of(spark, folder), {"a": "bigint"}).report()) == [
         ("_partial.csv", "skipped", None, None, None)
     ]
