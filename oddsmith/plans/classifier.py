@@ -10,9 +10,10 @@ from oddsmith.operators.encoding import Encoder
 from oddsmith.operators.evaluation import CELLS, class_scores, confusion_counts
 from oddsmith.operators.logistic import LogisticModel, LogisticSpec, fit_logistic
 from oddsmith.operators.splits import TEST, TRAIN
-from oddsmith.operators.tuning import parameter_grid
+from oddsmith.operators.tuning import grid_search, parameter_grid
 from oddsmith.plans.campaigns import Study, encode
-from oddsmith.sources.stored import StoredDocument
+from oddsmith.sources.stages import content_digest
+from oddsmith.sources.stored import StoredDocument, StoredTable
 
 COMPONENTS = 20
 # The values of c that are compared, from the strongest penalty to the weakest.
@@ -24,6 +25,12 @@ TUNING_GRID = parameter_grid(
 )
 
 
+def tune(study: Study, folder: str) -> DataFrame:
+    """Rank the grid's candidates, reusing the fold accuracies that ``folder`` holds for these very campaigns."""
+    fold_results = StoredTable(study.cleaned.sparkSession, f"{folder}/grid_folds/{content_digest(study.cleaned)}")
+    return grid_search(study.tuning_rows, TUNING_GRID, fold_results)
+
+
 @dataclass(frozen=True)
 class SuccessClassifier:
     """Everything between a campaign's attributes and its chance of success: levels, scaling, axes, weights."""

@@ -19,13 +19,13 @@ from oddsmith.operators.layout import LayoutSpec
 from oddsmith.operators.leaderboards import leaderboard
 from oddsmith.operators.pca import Pca, fit_pca, top_loadings, with_scatter_axes
 from oddsmith.operators.splits import TEST
-from oddsmith.operators.tuning import best_candidate, component_sweep, grid_search
+from oddsmith.operators.tuning import best_candidate, component_sweep
 from oddsmith.plans.campaigns import Study
-from oddsmith.plans.classifier import COMPONENTS, TUNING_GRID, SuccessClassifier
+from oddsmith.plans.classifier import COMPONENTS, SuccessClassifier, tune
 from oddsmith.plans.exports import ExportLoad
 from oddsmith.plans.screening import BALANCED, CENTERED, Method, feature_scores, holdout_scores, rescreen
 from oddsmith.sources.stages import Stages, fingerprint
-from oddsmith.sources.stored import KeyedTable, StoredTable
+from oddsmith.sources.stored import KeyedTable
 
 # The component whose strongest features the study reports.
 REPORTED_COMPONENT = 2
@@ -119,8 +119,7 @@ def _final_model(study: Study, stages: Stages) -> list[DataFrame]:
 
 
 def _tuning(study: Study, stages: Stages) -> list[DataFrame]:
-    fold_results = StoredTable(stages.spark, stages.path(f"grid_folds/{stages.inputs}"))
-    ranking = stages.table("grid_results", lambda: grid_search(study.tuning_rows, TUNING_GRID, fold_results))
+    ranking = stages.table("grid_results", lambda: tune(study, stages.folder))
     stages.document("best_parameters", lambda: asdict(best_candidate(ranking)[0]))
     return [_figures("grid", ranking.where("rank = 1"), F.lit("best_accuracy"), "mean_accuracy")]
 

@@ -1,5 +1,7 @@
 """Ready-made analyses. Each takes a session and a folder of the tables in ``sources.tables``.
 
-Whatever they store goes to a scratch folder under ``spark.checkpoint.dir``. A module named ``*_sql`` states
-the results of its neighbour once more in DuckDB's SQL, and the tests compare the two.
+Those that store something also take an ``output`` folder of their own, in which a later call finds what an
+earlier one has finished. Without it they use a scratch folder that lasts until the application ends.
+
+A module named ``*_sql`` states the results of its neighbour once more in DuckDB's SQL; the tests compare the two.
 """

@@ -34,15 +34,15 @@ def pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_scatter_axes(fit_pca(rows).project(rows), ["row_id", "label"])
 
 
-def pca_project_new_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+def pca_project_new_campaigns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Later campaigns placed in the study's saved space of 20 components, without refitting."""
-    space = ComponentSpace.load(spark, _save_space(spark, data_dir))
+    space = ComponentSpace.load(spark, _save_space(spark, data_dir, output))
     return with_scatter_axes(space.project(later_campaigns(spark, data_dir), COMPONENTS), ["row_id", "label"])
 
 
-def incremental_pca(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_pca(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The variance curve after the saved space has taken in the later campaigns that are finished."""
-    path = _save_space(spark, data_dir)
+    path = _save_space(spark, data_dir, output)
     pca = update_saved_space(spark, path, later_campaigns(spark, data_dir), "new_campaigns").pca
     covered = F.lit(pca.n).cast("bigint").alias("n")
     return pca.variance_curve(spark).select("component", covered, "variance", "ratio", "cumulative")
@@ -59,7 +59,7 @@ def pca_vectors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, entries, "component int, dimension int, loading double, variance double")
 
 
-def _save_space(spark: SparkSession, data_dir: str) -> str:
-    path = scratch_folder(spark, "components")
+def _save_space(spark: SparkSession, data_dir: str, output: str | None) -> str:
+    path = output or scratch_folder(spark, "components")
     ComponentSpace.fit(campaign_study(spark, data_dir)).save(spark, path)
     return path

@@ -96,21 +96,21 @@ def unpivot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return long_form.select("row_id", "feature", "label", "raw_value", "value")
 
 
-def fit_feature_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_feature_scaler(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The feature list with each feature's mean and deviation, as saved for encoding later data."""
-    return _saved_encoder(spark, data_dir).describe(spark)
+    return _saved_encoder(spark, data_dir, output).describe(spark)
 
 
-def transform_new_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+def transform_new_campaigns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Later campaigns in the study's saved feature layout, with a flag for categories that it never saw."""
-    encoder = _saved_encoder(spark, data_dir)
+    encoder = _saved_encoder(spark, data_dir, output)
     return later_campaigns(spark, data_dir).select(
         "row_id", "label", encoder.standardized().alias("features"), encoder.unseen("category").alias("unseen_category")
     )
 
 
-def _saved_encoder(spark: SparkSession, data_dir: str) -> Encoder:
+def _saved_encoder(spark: SparkSession, data_dir: str, output: str | None) -> Encoder:
     """Fit the study's encoder, save it, and return it as another session would load it."""
-    stored = StoredDocument(spark, scratch_folder(spark, "encoder"))
+    stored = StoredDocument(spark, output or scratch_folder(spark, "encoder"))
     stored.save(campaign_encoder(spark, data_dir).to_dict())
     return Encoder.from_dict(stored.load())

@@ -11,8 +11,8 @@ from oddsmith.operators.evaluation import cell_counts
 from oddsmith.operators.logistic import LogisticSpec, fit_logistic, fit_logistic_models
 from oddsmith.operators.saved_models import SavedModels
 from oddsmith.operators.splits import TEST, TRAIN
-from oddsmith.plans.campaigns import RECIPE, Study
-from oddsmith.plans.classifier import STRENGTHS, TUNING_GRID, SuccessClassifier
+from oddsmith.plans.campaigns import RECIPE
+from oddsmith.plans.classifier import STRENGTHS, SuccessClassifier, tune
 from oddsmith.queries.inputs import campaign_study, later_campaigns
 from oddsmith.sources.filesystem import scratch_folder
 from oddsmith.sources.stored import StoredTable
@@ -49,11 +49,11 @@ def logreg_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("row_id", "label", "probability", "prediction")
 
 
-def pca_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
+def pca_logreg(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every model row as predicted by the final classifier: logistic regression on 20 components."""
     study = campaign_study(spark, data_dir)
     classifier = SuccessClassifier.train(study)
-    classifier.save(spark, scratch_folder(spark, "model"))
+    classifier.save(spark, output or scratch_folder(spark, "model"))
     return classifier.model.predict(study.split_rows).select("row_id", "label", "split", "probability", "prediction")
 
 
@@ -70,18 +70,18 @@ def component_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep.withColumn("test_accuracy", round_score("test_accuracy", REPORTED_DECIMALS))
 
 
-def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def grid_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The 16 combinations of strength, intercept and penalty, ranked by five-fold accuracy."""
-    ranking = _ranked_candidates(campaign_study(spark, data_dir))
+    ranking = tune(campaign_study(spark, data_dir), output or scratch_folder(spark, "grid"))
     return ranking.select("c", "fit_intercept", "penalty", "mean_accuracy", "rank")
 
 
-def grid_search_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+def grid_search_refit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The grid search's winner, refitted to all training rows, saved, and measured on the test rows."""
-    study = campaign_study(spark, data_dir)
-    spec, cv_accuracy = tuning.best_candidate(_ranked_candidates(study))
+    study, folder = campaign_study(spark, data_dir), output or scratch_folder(spark, "grid")
+    spec, cv_accuracy = tuning.best_candidate(tune(study, folder))
     classifier = SuccessClassifier.train(study, spec)
-    classifier.save(spark, scratch_folder(spark, "model"))
+    classifier.save(spark, f"{folder}/model")
     sides = {side.split: side for side in classifier.counts_by_split(study).withColumn("n", total()).collect()}
     train, test = sides[TRAIN], sides[TEST]
     return local_table(
@@ -99,9 +99,9 @@ def cross_validate_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("fold", total().alias("n"), *metric_columns(*SCREENING_METRICS))
 
 
-def score_live_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_live_campaigns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored chances of success of running campaigns, from the final classifier as saved and reloaded."""
-    folder = scratch_folder(spark, "live")
+    folder = output or scratch_folder(spark, "live")
     SuccessClassifier.train(campaign_study(spark, data_dir)).save(spark, f"{folder}/model")
     live = later_campaigns(spark, data_dir, "campaign_id", "state").where("state = 'live'")
     predicted = SuccessClassifier.load(spark, f"{folder}/model").predict(live)
@@ -122,8 +122,3 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = scored.groupBy("model_id").agg(F.count_if(F.isnull("prediction")).alias("unscored"), *cell_counts())
     every_model = models.model_ids.join(counts, "model_id", "left").fillna(0)
     return every_model.select("*", *metric_columns("accuracy", "balanced_accuracy", "f1", "bic"))
-
-
-def _ranked_candidates(study: Study) -> DataFrame:
-    spark = study.cleaned.sparkSession
-    return tuning.grid_search(study.tuning_rows, TUNING_GRID, StoredTable(spark, scratch_folder(spark, "grid")))

@@ -14,9 +14,9 @@ def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_log.summarize_runs(read_table(spark, data_dir, "fold_scores"))
 
 
-def upsert_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The score table after storing all complete first runs and then merging in the later ones."""
-    scores = score_log.score_table(spark, scratch_folder(spark, "scores"))
+    scores = score_log.score_table(spark, output or scratch_folder(spark, "scores"))
     with cached(score_log.complete_runs(fold_summary(spark, data_dir))) as runs:
         scores.upsert(runs.where("run_no = 1"))
         scores.upsert(runs.where("run_no != 1"))

@@ -9,28 +9,31 @@ from oddsmith.streaming.campaigns import LatestScores, RunningModel, RunningScal
 from oddsmith.streaming.logs import DailyMetrics, RunningScores
 
 
-def stream_feature_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feature_scaler(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The feature list, means and deviations, kept current while campaign records arrive."""
-    return RunningScaler(stream_table(spark, data_dir, "campaigns"), scratch_folder(spark, "scaler")).catch_up()
+    feed = stream_table(spark, data_dir, "campaigns")
+    return RunningScaler(feed, output or scratch_folder(spark, "scaler")).catch_up()
 
 
-def stream_score_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_campaigns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each saved model's prediction for the latest record of every later campaign."""
     feed, terms = stream_table(spark, data_dir, "new_campaigns"), read_table(spark, data_dir, "model_terms")
-    return LatestScores(feed, terms, scratch_folder(spark, "latest")).catch_up()
+    return LatestScores(feed, terms, output or scratch_folder(spark, "latest")).catch_up()
 
 
-def stream_refit_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_refit_logreg(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The coefficients of a model that follows the later campaigns' outcomes, on the study's scaling."""
     feed, encoder = stream_table(spark, data_dir, "new_campaigns"), campaign_encoder(spark, data_dir)
-    return RunningModel(feed, encoder, scratch_folder(spark, "refit")).catch_up()
+    return RunningModel(feed, encoder, output or scratch_folder(spark, "refit")).catch_up()
 
 
-def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each model's confusion counts and metrics per day, kept current while predictions are logged."""
-    return DailyMetrics(stream_table(spark, data_dir, "predictions"), scratch_folder(spark, "daily")).catch_up()
+    feed = stream_table(spark, data_dir, "predictions")
+    return DailyMetrics(feed, output or scratch_folder(spark, "daily")).catch_up()
 
 
-def stream_upsert_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The score table, updated whenever the log completes a run."""
-    return RunningScores(stream_table(spark, data_dir, "fold_scores"), scratch_folder(spark, "scores")).catch_up()
+    feed = stream_table(spark, data_dir, "fold_scores")
+    return RunningScores(feed, output or scratch_folder(spark, "scores")).catch_up()

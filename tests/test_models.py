@@ -12,6 +12,7 @@ from oddsmith.execution import local_table
 from oddsmith.operators import logistic, tuning
 from oddsmith.operators.logistic import LogisticSpec, OneClassError, fit_logistic, fit_logistic_models
 from oddsmith.operators.newton import Derivatives, Search, minimize
+from oddsmith.plans.classifier import SuccessClassifier
 from oddsmith.queries import models
 from oddsmith.sources.stored import StoredTable
 from tests import brute_force
@@ -135,12 +136,16 @@ def test_grid_search(spark, awkward_dir, grid_accuracies):
     assert ranking == [(*spec, pytest.approx(accuracy), rank) for rank, (spec, accuracy) in enumerate(best_first, 1)]
 
 
-def test_the_winner_is_refitted(spark, awkward_dir, local, grid_accuracies):
+def test_the_winner_is_refitted_and_saved(spark, awkward_dir, local, grid_accuracies, tmp_path, monkeypatch):
     c, intercept, penalty = best = max(grid_accuracies, key=lambda spec: round(grid_accuracies[spec], 9))
     right = (scores(local.x, local.y, local.train, 20, c=c, fit_intercept=intercept, penalty=penalty) > 0) == local.y
     on_train, on_test = right[local.train], right[~local.train]
     expected = (*best, grid_accuracies[best], on_train.mean(), on_test.mean(), len(on_test))
-    assert values(models.grid_search_refit(spark, awkward_dir)) == [pytest.approx(expected)]
+    assert values(models.grid_search_refit(spark, awkward_dir, str(tmp_path))) == [pytest.approx(expected)]
+    saved = SuccessClassifier.load(spark, str(tmp_path / "model"))
+    assert saved.model.spec == LogisticSpec(c, penalty, intercept, components=20)
+    monkeypatch.delattr(tuning, "cross_validate")
+    assert models.grid_search(spark, awkward_dir, str(tmp_path)).count() == 16
 
 
 def test_a_restarted_search_fits_only_unfinished_candidates(spark, rows, tmp_path, monkeypatch):
