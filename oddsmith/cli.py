@@ -12,7 +12,7 @@ from oddsmith.plans.exports import ExportLoad
 from oddsmith.plans.incremental_load import ExportTables
 from oddsmith.plans.screening import BALANCED, CENTERED
 from oddsmith.session import build_session
-from oddsmith.sources.stored import StoredTable
+from oddsmith.sources.stored import read_stored
 from oddsmith.streaming.exports import ExportIngest
 
 _METHODS = {method.name: method for method in (CENTERED, BALANCED)}
@@ -27,7 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.command == "show":
-        return StoredTable(spark, options.table).read()
+        return read_stored(spark, options.table)
     folders = spark, options.input_folder, options.output_folder
     match options.command:
         case "validate":

@@ -124,8 +124,9 @@ def apply_scorers(
 ) -> DataFrame:
     """One row per group and ``scorer``, with its ``value``.
 
-    A scorer is the name of a built-in metric, or the caller's own expression over ``tn``, ``fp``, ``fn`` and
-    ``tp``. An unknown name is refused before any work starts.
+    A scorer is the name of a built-in metric or the caller's own expression, which may use ``tn``, ``fp``,
+    ``fn`` and ``tp`` and aggregate any column of ``predictions``. All share one aggregation, and an unknown
+    name is refused before it starts.
     """
     if not scorers:
         raise ValueError("Name at least one scorer.")
@@ -136,7 +137,8 @@ def apply_scorers(
         )
         for name, scorer in scorers.items()
     ]
-    return confusion_counts(predictions, keys).select(*keys, F.inline(F.array(*results)))
+    scored = judged(predictions).groupBy(*keys).agg(*cell_counts(), F.array(*results).alias("results"))
+    return scored.select(*keys, F.inline("results"))
 
 
 def _both_classes() -> Column:

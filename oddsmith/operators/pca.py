@@ -39,7 +39,7 @@ class Pca:
     def from_moments(cls, fitted: Moments) -> "Pca":
         covariance = fitted.scatter / max(fitted.n - 1, 1)
         variances, axes = _eigenpairs(covariance)
-        return cls(fitted.n, fitted.mean, _oriented(axes), variances, float(variances.sum()))
+        return cls(fitted.n, fitted.mean, _oriented(axes), variances, float(variances.cumsum()[-1]))
 
     def leading(self, components: int) -> "Pca":
         """The first components, or all if there are fewer."""
@@ -64,7 +64,7 @@ class Pca:
             "component",
             "variance",
             F.try_divide("variance", F.lit(self.total_variance)).alias("ratio"),
-            F.try_divide("running", F.lit(max(self.total_variance, running[-1]))).alias("cumulative"),
+            F.try_divide("running", F.lit(self.total_variance)).alias("cumulative"),
         )
 
     def loadings(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:

@@ -13,6 +13,10 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A file stream lists each batch with up to this many tasks, by default one for every file.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
+    # No stream drops late rows, so state can grow; this store keeps it on disk instead of on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

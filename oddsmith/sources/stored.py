@@ -17,6 +17,7 @@ from oddsmith.operators.tables import latest_per_key
 from oddsmith.sources import filesystem
 
 _MARKER = "_SUCCESS"
+_DESCRIPTION = "keyed_by"
 _VERSION_NAME = re.compile(r"(\d+)-(full|add)-([\w.-]*)")
 
 
@@ -133,22 +134,35 @@ class KeyedTable(_Versioned):
         self.newest_by = newest_by
         self.max_parts = max_parts
         self._parts = StoredTable(spark, path)
+        self._description = StoredDocument(spark, f"{path}/{_DESCRIPTION}")
 
     def read(self) -> DataFrame:
         return self._winners(self._parts.read()).drop("_write_no")
 
     def upsert(self, rows: DataFrame) -> None:
         """Add new keys and replace the rows of known ones whole. Repeating an upsert changes nothing."""
+        self._describe()
         if self.exists() and len(self._current_folders()) >= self.max_parts:
             self._parts.replace(self._winners(self._numbered(rows).unionByName(self._parts.read())))
         else:
             self._parts.append(self._numbered(rows))
 
-    def replace(self, rows: DataFrame, tag: str = "") -> None:
-        self._parts.replace(self._numbered(rows), tag)
+    def replace(self, rows: DataFrame) -> None:
+        self._describe()
+        self._parts.replace(self._numbered(rows))
+
+    def _describe(self) -> None:
+        if not self._description.exists():
+            self._description.save({"keys": list(self.keys), "newest_by": list(self.newest_by)})
 
     def _numbered(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_write_no", F.lit(self._next_number()))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, [*self.newest_by, "_write_no"])
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the stored table at ``path``, keyed or not."""
+    description = StoredDocument(spark, f"{path}/{_DESCRIPTION}")
+    return (KeyedTable(spark, path, **description.load()) if description.exists() else StoredTable(spark, path)).read()

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oddsmith.execution import local_table
+from oddsmith.functions import metrics
 from oddsmith.operators import evaluation, leaderboards
 from oddsmith.queries import scores, scores_sql
 from tests.awkward_tables import NAN
@@ -36,6 +37,8 @@ def test_no_judged_rows_give_no_report(predictions):
 def test_scorers_are_names_or_expressions(predictions):
     scorers = {"recall": "sensitivity", "cost": 5 * F.col("fn") + F.col("fp"), "odds": F.try_divide("tp", "fp")}
     assert values(evaluation.apply_scorers(predictions, scorers)) == [("recall", 0.5), ("cost", 5.0), ("odds", None)]
+    lift = {"lift": metrics.ppv() / F.avg("label")}
+    assert values(evaluation.apply_scorers(predictions, lift)) == [("lift", 2.5)]
     with pytest.raises(ValueError, match="Unknown metric 'f2'"):
         evaluation.apply_scorers(predictions, {"mine": "f2"})
 

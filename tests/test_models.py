@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from numpy.testing import assert_allclose
+from pyspark.errors import PySparkException
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
@@ -183,6 +184,11 @@ def test_a_warm_start_saves_passes_and_a_cut_off_fit_says_so(rows, caplog):
     assert "0 of 1 logistic models converged" in caplog.text
 
 
+def test_rows_of_another_width_are_refused(rows):
+    with pytest.raises(PySparkException, match="The model needs 2 features"):
+        fit_logistic(rows.selectExpr("slice(features, 1, 2) AS features", "label")).predict(rows).collect()
+
+
 @pytest.mark.parametrize("kept", ["label = 1", "false"])
 def test_one_label_is_refused(rows, kept):
     with pytest.raises(OneClassError, match="needs both labels"):

@@ -9,7 +9,7 @@ from oddsmith import execution
 from oddsmith.execution import local_table
 from oddsmith.sources import filesystem
 from oddsmith.sources.stages import Stages, content_digest
-from oddsmith.sources.stored import KeyedTable, StoredDocument, StoredTable
+from oddsmith.sources.stored import KeyedTable, StoredDocument, StoredTable, read_stored
 from tests.comparing import values
 
 SCHEMA = "key string, version int, score double"
@@ -55,7 +55,7 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path, newest_
     table = KeyedTable(spark, str(tmp_path), ["key"], newest_by, max_parts=2)
     for score, (key, version) in enumerate([("b", 1), ("a", 9), ("a", 1), ("a", 3), ("a", 2)]):
         table.upsert(local_table(spark, [(key, version, float(score))], SCHEMA))
-    assert sorted(values(table.read())) == [winner, ("b", 1, 0.0)]
+    assert sorted(values(read_stored(spark, str(tmp_path)))) == [winner, ("b", 1, 0.0)]
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) <= 2
 
 
