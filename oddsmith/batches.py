@@ -2,13 +2,13 @@
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 Summary = TypeVar("Summary")
 
@@ -44,21 +44,20 @@ def reduce_batches(
     one for every partition.
     """
 
-    def merged(summaries: Iterable[Summary]) -> Iterator[pa.RecordBatch]:
-        remaining = iter(summaries)
-        for first in remaining:
-            yield pa.record_batch({"summary": [pickle.dumps(reduce(merge, remaining, first))]})
+    def merge_present(left: Summary | None, right: Summary | None) -> Summary | None:
+        if left is None or right is None:
+            return right if left is None else left
+        return merge(left, right)
 
     def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return merged(summarize(batch) for batch in batches if batch.num_rows)
+        summary = reduce(merge_present, (summarize(batch) for batch in batches if batch.num_rows), None)
+        yield pa.record_batch({"summary": [pickle.dumps(summary)]})
 
-    def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return merged(pickle.loads(summary.as_py()) for batch in batches for summary in batch["summary"])
+    def unpack(row: Row) -> Summary | None:
+        return pickle.loads(row.summary)
 
     summaries = rows.mapInArrow(summarize_partition, "summary binary")
-    partitions = rows.rdd.getNumPartitions()
-    while partitions > FAN_IN:
-        partitions = math.ceil(partitions / FAN_IN)
-        summaries = summaries.repartition(partitions).mapInArrow(merge_partition, "summary binary")
-    last_level = [pickle.loads(row.summary) for row in summaries.collect()]
-    return reduce(merge, last_level) if last_level else None
+    partitions = summaries.rdd.getNumPartitions()
+    if partitions <= FAN_IN:
+        return reduce(merge_present, map(unpack, summaries.collect()), None)
+    return summaries.rdd.map(unpack).treeReduce(merge_present, depth=math.ceil(math.log(partitions, FAN_IN)))

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from oddsmith import batches
 from oddsmith.execution import local_table
@@ -116,7 +117,7 @@ def test_leading_axes_of_vectors_too_wide_for_a_covariance_matrix(spark, rank):
 def test_moments_survive_a_large_offset_and_a_deep_merge_tree(spark, monkeypatch):
     monkeypatch.setattr(batches, "FAN_IN", 2)
     x = np.random.default_rng(2).normal(size=(200, 3)) + 1e8
-    merged = moments(as_rows(spark, x).repartition(9))
+    merged = moments(as_rows(spark, x).repartition(9, F.expr("int(features[0]) % 4")))
     assert merged.n == 200
     assert_allclose(merged.scatter / 199, np.cov(x.T), atol=1e-6)
 
