@@ -13,6 +13,7 @@ def column(name: str | Column) -> Column:
 
 
 def sql_name(name: str) -> str:
+    """SQL for the column with exactly this name."""
     return "`" + name.replace("`", "``") + "`"
 
 
@@ -22,6 +23,7 @@ def sql_string(text: str) -> str:
 
 
 def sql_double(value: float | None) -> str:
+    """SQL for exactly this number, be it null, NaN or infinite."""
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 

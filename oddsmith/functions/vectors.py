@@ -16,6 +16,7 @@ def is_vector(values: str | Column, width: int) -> Column:
 
 
 def vector_literal(values: Iterable[float]) -> Column:
+    """A constant ``array<double>``."""
     return F.expr(f"array({', '.join(map(sql_double, values))})")
 
 

@@ -67,6 +67,7 @@ class Recipe:
         )
 
     def fit(self, rows: DataFrame) -> "Encoder":
+        """Learn the levels, means and deviations of ``rows``, in one pass."""
         return self.encoder(self.statistics(rows))
 
     def encoder(self, statistics: DataFrame) -> "Encoder":

@@ -11,6 +11,7 @@ from oddsmith.operators.joins import salted_join
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], source: str = "The table") -> None:
+    """Fail with the names of the columns that ``rows`` lacks, if any."""
     missing = [name for name in names if name not in rows.columns]
     if missing:
         raise ValueError(f"{source} lacks the columns {', '.join(missing)}.")

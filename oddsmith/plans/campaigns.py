@@ -11,7 +11,7 @@ from oddsmith.functions.dates import month_of, whole_days_between
 from oddsmith.functions.numbers import finite_or_null, rounded_ratio
 from oddsmith.functions.text import char_length, parent_category, word_count
 from oddsmith.operators.encoding import Encoder, Recipe
-from oddsmith.operators.splits import TRAIN, StratifiedFolds, holdout_side, stratified_folds
+from oddsmith.operators.splits import TRAIN, StratifiedFolds, holdout_side
 from oddsmith.operators.tables import filter_in
 
 # The states of a finished campaign and their labels.
@@ -101,6 +101,39 @@ def encode(derived: DataFrame, encoder: Encoder) -> DataFrame:
     return derived.withColumns({"features": encoder.standardized(), "complete": encoder.complete()})
 
 
+class Splits:
+    """The hold-out splits and folds of the model rows: the finished campaigns without a null feature."""
+
+    def __init__(self, model_rows: DataFrame):
+        self.keys = model_rows.select("row_id", "label")
+
+    @classmethod
+    def of(cls, records: DataFrame) -> "Splits":
+        """The splits of typed records alone, for which neither blurbs nor categories are read."""
+        complete = " AND ".join(f"{name} IS NOT NULL" for name in RECIPE.numeric)
+        return cls(materialize(clean(records, "row_id").where(complete).select("row_id", "label")))
+
+    @cached_property
+    def main(self) -> Column:
+        """Each row's side when 70% train the models that use all features."""
+        return holdout_side(self.keys, "row_id", MAIN_TEST_SHARE, SEED)
+
+    @cached_property
+    def screening(self) -> Column:
+        """Each row's side when 30% train the one-feature models."""
+        return holdout_side(self.keys, "row_id", SCREENING_TEST_SHARE, SEED)
+
+    @cached_property
+    def screening_folds(self) -> StratifiedFolds:
+        """15 folds of all rows."""
+        return StratifiedFolds(self.keys, "row_id", SCREENING_FOLDS)
+
+    @cached_property
+    def tuning_folds(self) -> StratifiedFolds:
+        """5 folds of the main split's training rows."""
+        return StratifiedFolds(self.keys.where(self.main == TRAIN), "row_id", TUNING_FOLDS)
+
+
 class Study:
     """Cleaned campaigns with the encoder fitted to them, and the splits that all analyses share.
 
@@ -111,6 +144,9 @@ class Study:
     def __init__(self, cleaned: DataFrame, encoder: Encoder):
         self.cleaned = cleaned
         self.encoder = encoder
+        self.encoded = encode(cleaned, encoder)
+        self.model_rows = self.encoded.where("complete")
+        self.splits = Splits(self.model_rows)
 
     @classmethod
     def of(cls, records: DataFrame) -> "Study":
@@ -118,29 +154,10 @@ class Study:
         cleaned = materialize(clean(spread(records), "row_id"))
         return cls(cleaned, RECIPE.fit(cleaned))
 
-    @cached_property
-    def encoded(self) -> DataFrame:
-        return encode(self.cleaned, self.encoder)
-
-    @cached_property
-    def model_rows(self) -> DataFrame:
-        """The encoded rows without a null feature."""
-        return self.encoded.where("complete")
-
-    @cached_property
-    def main_split(self) -> Column:
-        """Each model row's side when 70% train the models that use all features."""
-        return holdout_side(self.model_rows, "row_id", MAIN_TEST_SHARE, SEED)
-
-    @cached_property
-    def screening_split(self) -> Column:
-        """Each model row's side when 30% train the one-feature models."""
-        return holdout_side(self.model_rows, "row_id", SCREENING_TEST_SHARE, SEED)
-
     @cached_property
     def split_rows(self) -> DataFrame:
-        """The model rows with the main ``split``."""
-        return self.model_rows.withColumn("split", self.main_split)
+        """The model rows with their side in the main ``split``."""
+        return self.model_rows.withColumn("split", self.splits.main)
 
     @cached_property
     def training_rows(self) -> DataFrame:
@@ -149,13 +166,9 @@ class Study:
     @cached_property
     def screening_rows(self) -> DataFrame:
         """The model rows, each in one of 15 stratified folds."""
-        return stratified_folds(self.model_rows, "row_id", SCREENING_FOLDS)
-
-    @cached_property
-    def tuning_folds(self) -> StratifiedFolds:
-        return StratifiedFolds(self.training_rows, "row_id", TUNING_FOLDS)
+        return self.splits.screening_folds.assign(self.model_rows)
 
     @cached_property
     def tuning_rows(self) -> DataFrame:
         """The training rows, each in one of 5 stratified folds."""
-        return self.tuning_folds.assign(self.training_rows)
+        return self.splits.tuning_folds.assign(self.training_rows)

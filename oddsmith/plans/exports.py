@@ -78,6 +78,7 @@ class ExportLoad:
 
 
 def log_problems(file_report: DataFrame) -> None:
+    """Warn with the numbers of rejected files and bad records, if there are any."""
     rejected, bad = file_report.agg(F.count_if(F.col("status") == "rejected"), F.sum("bad_records")).first()
     if rejected or bad:
         log.warning("%d files were rejected and %d records quarantined.", rejected, bad or 0)

@@ -66,6 +66,7 @@ class ExportTables:
             self.add_files(CsvFolder.of(self.spark, self.input_folder, max_files=0), "nothing")
 
     def unfinished(self, paths: DataFrame) -> DataFrame:
+        """Those of ``paths`` that no batch has finished."""
         return paths.join(self.file_report.read(), "path", "left_anti") if self.file_report.exists() else paths
 
     def add_files(self, files: CsvFolder, batch: str) -> None:

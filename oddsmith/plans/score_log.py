@@ -23,6 +23,7 @@ def complete_runs(runs: DataFrame) -> DataFrame:
 
 
 def latest_scores(runs: DataFrame) -> DataFrame:
+    """Per study and feature, the complete run with the highest number."""
     return latest_per_key(complete_runs(runs), SCORE_KEY, ["run_no"])
 
 

@@ -48,7 +48,7 @@ def feature_scores(study: Study, method: Method, features: Sequence[Feature] | N
 
 def holdout_scores(study: Study, method: Method) -> DataFrame:
     """Per ``feature``, how its model does on 70% of the rows when trained on the other 30%."""
-    points = _points(study.model_rows.withColumn("fold", study.screening_split), method, study.encoder.features)
+    points = _points(study.model_rows.withColumn("fold", study.splits.screening), method, study.encoder.features)
     counts = screening.held_out_counts(points, method.rules(points, _BY_FEATURE, [TEST]), _BY_FEATURE)
     return _named(screening.holdout_report(counts, _BY_FEATURE), study.encoder.names)
 

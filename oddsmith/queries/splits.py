@@ -4,40 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.execution import in_parallel
-from oddsmith.operators import splits
+from oddsmith.operators import splits as operators
+from oddsmith.operators.splits import TRAIN
 from oddsmith.plans import campaigns
-from oddsmith.queries.inputs import campaign_study
+from oddsmith.plans.campaigns import Splits
 from oddsmith.sources.tables import read_table
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model row's side in the two exact splits: 70% training for models and 30% for screening."""
-    study = campaign_study(spark, data_dir)
-    main, screening = in_parallel(spark, lambda: study.main_split, lambda: study.screening_split)
-    return study.model_rows.select("row_id", "label", main.alias("main_split"), screening.alias("screen_split"))
+    splits = Splits.of(read_table(spark, data_dir, "campaigns"))
+    main, screening = in_parallel(spark, lambda: splits.main, lambda: splits.screening)
+    return splits.keys.withColumns({"main_split": main, "screen_split": screening})
 
 
 def holdout_split_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """A split of about 70/30 for growing data: it needs no count, and no row ever changes sides."""
-    side = splits.stable_side("row_id", campaigns.MAIN_TEST_SHARE, campaigns.SEED)
+    side = operators.stable_side("row_id", campaigns.MAIN_TEST_SHARE, campaigns.SEED)
     finished = campaigns.finished(read_table(spark, data_dir, "campaigns"))
     return finished.select("row_id", campaigns.label(), side.alias("split"))
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model row's fold of 15 for screening and, if it is a training row, its fold of 5 for tuning."""
-    study = campaign_study(spark, data_dir)
-    rows, tuning_folds = in_parallel(spark, lambda: study.screening_rows, lambda: study.tuning_folds)
-    return tuning_folds.assign(rows, "tuning_fold").select(
-        "row_id",
-        "label",
-        F.col("fold").alias("fold_15"),
-        F.when(study.main_split == splits.TRAIN, F.col("tuning_fold")).alias("fold_5"),
-    )
+    splits = Splits.of(read_table(spark, data_dir, "campaigns"))
+    screening, tuning = in_parallel(spark, lambda: splits.screening_folds, lambda: splits.tuning_folds)
+    folded = tuning.assign(screening.assign(splits.keys, "fold_15"), "fold_5")
+    return folded.withColumn("fold_5", F.when(splits.main == TRAIN, F.col("fold_5")))
 
 
 def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights for the screening split's training rows under which successes and failures count equally."""
-    study = campaign_study(spark, data_dir)
-    training = study.model_rows.where(study.screening_split == splits.TRAIN)
-    return splits.balanced_weights(training.select("row_id", "label"))
+    splits = Splits.of(read_table(spark, data_dir, "campaigns"))
+    return operators.balanced_weights(splits.keys.where(splits.screening == TRAIN))

@@ -55,6 +55,7 @@ class CsvScan:
 
     @classmethod
     def of(cls, files: CsvFolder, schema: Mapping[str, str]) -> "CsvScan":
+        """Plan the scan of ``files``. The types are ``string`` and those of ``VALUE_FORMATS``."""
         unknown = set(schema.values()) - {"string", *VALUE_FORMATS}
         if unknown:
             raise ValueError(f"CSV columns cannot have the types {', '.join(sorted(unknown))}.")

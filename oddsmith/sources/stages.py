@@ -34,6 +34,7 @@ class Stages:
         return f"{self.folder}/{name}"
 
     def is_done(self, name: str) -> bool:
+        """Whether the latest stored version of a stage was made from the current inputs."""
         return StoredTable(self.spark, self.path(name)).latest_tag() == self.inputs
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:

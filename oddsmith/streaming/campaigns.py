@@ -82,6 +82,7 @@ class RunningModel(StreamingJob):
         self.published.save(SuccessClassifier(self.encoder, model).to_dict())
 
     def classifier(self) -> SuccessClassifier:
+        """The model that was published last, ready to score campaigns."""
         return SuccessClassifier.from_dict(self.published.load())
 
     def result(self) -> DataFrame:

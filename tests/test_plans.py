@@ -9,6 +9,7 @@ from oddsmith.operators import screening as operators
 from oddsmith.operators.balanced_screening import balanced_rules
 from oddsmith.operators.logistic import LogisticSpec, fit_out_of_fold
 from oddsmith.operators.tuning import parameter_grid
+from oddsmith.plans import campaigns
 from oddsmith.queries import evaluation, features, models, scores, screening, splits
 from oddsmith.sources.tables import CAMPAIGN_COLUMNS
 
@@ -62,6 +63,11 @@ def test_rows_are_encoded_split_and_predicted_without_shuffle_or_python(plan_of,
     assert not re.search(r"\bExchange |Window|Sort |Python|Arrow", plan_of(query))
 
 
+def test_the_splits_read_neither_blurbs_nor_categories(plan_of, monkeypatch):
+    monkeypatch.setattr(campaigns, "materialize", lambda rows: rows)
+    assert not re.search("blurb|category", plan_of(splits.holdout_split))
+
+
 def test_all_metrics_share_one_aggregation(plan_of):
     plan = plan_of(evaluation.binary_metrics)
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
