@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from oddsmith.sources.filesystem import escape_glob, scratch_folder
+from oddsmith.sources.filesystem import escape_glob, scratch_folder, scratch_scope
 
 MAX_BROADCAST_ROWS = 200_000
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -22,10 +23,26 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache, the copy outlives lost executors, and later steps read only the columns they use.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+    return _store(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+def distil(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of a job with many steps, and keep nothing else of it.
+
+    The shuffle files of each step go when that step ends, and its intermediate tables when the job does.
+    """
+    folder, setting = scratch_folder(spark, "table"), spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        with scratch_scope(spark):
+            return _store(compute(), folder)
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, setting)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(f"{folder}/rows"))
 
 
 @contextmanager

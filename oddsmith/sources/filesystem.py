@@ -1,11 +1,16 @@
 """File operations through Hadoop, so that paths mean the same here as in ``spark.read``."""
 
+import os
 import re
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark's local properties belong to one thread and pass on to the threads that work for it.
+_SCOPE_PROPERTY = "oddsmith.scratch.scope"
+
 
 def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)
@@ -86,20 +91,37 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    folder = f"{_shared_root(spark).rstrip('/')}/oddsmith-{purpose}-{uuid.uuid4().hex}"
+    """Make a new shared folder that lasts until the enclosing ``scratch_scope`` or the application ends."""
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    folder = f"{scope or _shared_root(spark).rstrip('/')}/oddsmith-{purpose}-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if not scope:
+        file_system.deleteOnExit(location)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a ``with`` block makes as soon as it ends."""
+    context = spark.sparkContext
+    outer, folder = context.getLocalProperty(_SCOPE_PROPERTY), scratch_folder(spark, "scope")
+    context.setLocalProperty(_SCOPE_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def _shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Where it has none, ``ODDSMITH_SCRATCH_DIR`` or else its warehouse."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return root
-    if not context.master.startswith("local"):
+    root = os.environ.get("ODDSMITH_SCRATCH_DIR") or spark.conf.get("spark.sql.warehouse.dir")
+    if uri(spark, root).startswith("file:") and not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="oddsmith-"))
-    return context.getCheckpointDir()
+    return root

@@ -8,8 +8,13 @@ from tests.brute_force import LocalStudy
 
 
 @pytest.fixture(scope="session")
-def spark():
-    return build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+def spark(tmp_path_factory):
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
+    return build_session("local[*]", settings)
 
 
 @pytest.fixture(scope="session")

@@ -87,9 +87,27 @@ def test_only_a_side_that_proved_small_is_broadcast(spark, monkeypatch):
         assert ("broadcast" in side._jdf.queryExecution().analyzed().toString()) == (n == 5)
 
 
-def test_scratch_goes_to_the_shared_folder_and_a_cluster_must_name_one(spark):
-    folder = filesystem.scratch_folder(spark, "test")
-    assert folder.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_scratch_goes_to_the_shared_folder_and_a_cluster_must_name_one(spark, tmp_path, monkeypatch):
+    assert filesystem.scratch_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
+    monkeypatch.delenv("ODDSMITH_SCRATCH_DIR", raising=False)
+
+    def session_without_a_folder(master):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, getLocalProperty=lambda key: None)
+        conf = {"spark.sql.warehouse.dir": str(tmp_path)}
+        return SimpleNamespace(conf=conf, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+
+    assert filesystem.scratch_folder(session_without_a_folder("local[2]"), "test").startswith(str(tmp_path))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        filesystem.scratch_folder(cluster, "test")
+        filesystem.scratch_folder(session_without_a_folder("yarn"), "test")
+
+
+def test_a_distilled_job_keeps_its_result_and_nothing_else(spark):
+    made = []
+
+    def job():
+        (step,) = execution.in_parallel(spark, lambda: execution.materialize(spark.range(10)))
+        made.extend(step.inputFiles())
+        return step.where("id < 4")
+
+    assert execution.distil(spark, job).count() == 4
+    assert made and not any(filesystem.is_file(spark, path) for path in made)
