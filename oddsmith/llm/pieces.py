@@ -10,7 +10,9 @@ see Berglund and van der Merwe, "Formalizing BPE tokenization" (2023).
 """
 
 import math
-from collections.abc import Iterable
+import sys
+from array import array
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,15 +24,24 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from oddsmith.batches import to_lists
 from oddsmith.functions.columns import column
-from oddsmith.llm.arrays import as_bytes, flat, from_bytes, offsets_of, weighted_slices
+from oddsmith.llm.arrays import (
+    as_bytes,
+    as_code_points,
+    flat,
+    from_bytes,
+    offsets_of,
+    ranges,
+    text_slices,
+    weighted_slices,
+)
 from oddsmith.llm.rows import text_function, valid_text, with_fields
 from oddsmith.sources.filesystem import escape_glob
 
 # SentencePiece's sign for a blank. Here the blank itself marks the start of a word.
 _MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # So much text shares one trie.
-_TRIE_BYTES = 1 << 23
-_IDS_AT_ONCE = 1 << 20
+_TRIE_BYTES = 1 << 25
+_ITEMS_AT_ONCE = 1 << 16
 
 
 class PieceModel(NamedTuple):
@@ -78,25 +89,28 @@ def parse_model(serialized: bytes) -> PieceModel:
 
 
 def encode(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
-    """Add ``n_tokens`` and ``token_ids``, without begin or end tokens. Nothing is shuffled.
+    """Add ``n_tokens``, the ``token_ids``, and ``round_trip``: whether decoding them gives back the text.
 
-    A null text gives nulls and an empty one no tokens. Characters that the model lacks become their bytes. Of
-    merges with equal rank the leftmost wins, and of unigram paths with equal score the one whose last piece is
-    longest. As in SentencePiece itself, the sign U+2581 is read as a blank.
+    No begin or end tokens are added, and nothing is shuffled. A null text gives null ids and an empty one none.
+    Characters that the model lacks become their bytes. Of merges with equal rank the leftmost wins, and of unigram
+    paths with equal score the one whose last piece is longest. As in SentencePiece itself, the sign U+2581 is read
+    as a blank, so a text that holds it fails the round trip.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
-    def encode_texts(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    def encode_texts(texts: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
         pieces = PieceModel(*shared.value)
-        words, first_words = _marked_words(texts, pieces.leading_blank)
-        words = words.dictionary_encode()
+        words, counts = zip(*(_marked_words(texts[part], pieces.leading_blank) for part in text_slices(texts)))
+        words = pa.concat_arrays(words).dictionary_encode()
         order = pc.sort_indices(words.dictionary)
-        segmented = _Lattice(pieces).segment_sorted(words.dictionary.take(order).to_numpy(zero_copy_only=False))
-        by_word = segmented.take(pc.sort_indices(order)).take(words.indices)
-        token_ids = pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values, mask=texts.is_null())
-        return token_ids.value_lengths(), token_ids
-
-    function = text_function(encode_texts, "n_tokens int, token_ids array<int>", _TRIE_BYTES)
+        by_word = _Lattice(pieces).segment_sorted(words.dictionary.take(order)).take(pc.sort_indices(order))
+        by_word = by_word.take(words.indices)
+        offsets = by_word.offsets.take(offsets_of(np.concatenate(counts)))
+        token_ids = pa.ListArray.from_arrays(offsets, by_word.values, mask=texts.is_null())
+        round_trip = pc.equal(_decode(token_ids, pieces), texts.cast(pa.binary())).fill_null(True)
+        return token_ids.value_lengths(), token_ids, flat(round_trip)
+
+    function = text_function(encode_texts, "n_tokens int, token_ids array<int>, round_trip boolean", _TRIE_BYTES)
     return with_fields(docs, function(valid_text(text)))
 
 
@@ -106,31 +120,37 @@ def decode(rows: DataFrame, model: PieceModel, token_ids: str = "token_ids", out
     A null list gives null. Control tokens give nothing, and bytes that are not UTF-8 give the replacement
     character, as does an id that is null or outside the vocabulary.
     """
+    shared = rows.sparkSession.sparkContext.broadcast(tuple(model))
+
+    @F.arrow_udf("binary")
+    def decode_lists(lists: pa.Array) -> pa.Array:
+        return flat(_decode(lists, PieceModel(*shared.value)))
+
+    decoded = decode_lists(column(token_ids).try_cast("array<int>"))
+    return with_fields(rows, F.struct(F.make_valid_utf8(decoded.cast("string")).alias(output)))
+
+
+def _decode(token_ids: pa.ListArray, model: PieceModel) -> pa.ChunkedArray:
     surfaces = pa.array([*model.surfaces, "\N{REPLACEMENT CHARACTER}".encode()], pa.binary())
     # Where an ordinary piece opens a text, the blank that encoding has put before the text is left out.
     opens_with_blank = np.zeros(len(surfaces), bool)
     opens_with_blank[[number for piece, number in model.ids.items() if piece.startswith(" ")]] = model.leading_blank
 
-    def decode_lists(lists: pa.Array) -> pa.Array:
+    def join_pieces(lists: pa.ListArray) -> pa.Array:
         ids = np.minimum(lists.flatten().fill_null(-1).to_numpy().view(np.uint32), len(surfaces) - 1)
-        firsts = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
         data, piece_offsets = as_bytes(surfaces.take(ids))
-        offsets = piece_offsets[firsts]
+        offsets = piece_offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
         starts = offsets[:-1][np.diff(offsets) > 0]
         dropped = starts[opens_with_blank[ids[np.searchsorted(piece_offsets, starts, "right") - 1]]]
         texts = from_bytes(np.delete(data, dropped), offsets - np.searchsorted(dropped, offsets), pa.binary())
         return pc.if_else(lists.is_valid(), texts, None)
 
-    def decode_batch(lists: pa.Array) -> pa.Array:
-        parts = weighted_slices(lists.value_lengths().fill_null(0).to_numpy(), _IDS_AT_ONCE)
-        return flat(pa.chunked_array([decode_lists(lists[part]) for part in parts], pa.binary()))
-
-    decoded = F.arrow_udf(decode_batch, "binary")(column(token_ids).try_cast("array<int>"))
-    return with_fields(rows, F.struct(F.make_valid_utf8(decoded.cast("string")).alias(output)))
+    parts = weighted_slices(token_ids.value_lengths().fill_null(0).to_numpy(), _ITEMS_AT_ONCE)
+    return pa.chunked_array([join_pieces(token_ids[part]) for part in parts], pa.binary())
 
 
 def _marked_words(texts: pa.Array, leading_blank: bool) -> tuple[pa.Array, np.ndarray]:
-    """All words, each with the blanks before it, and the offsets between which each text's words lie."""
+    """All words, each with the blanks before it, and how many each text has."""
     data, offsets = as_bytes(pc.replace_substring(texts, _MARK, " "))
     if leading_blank:
         filled = np.diff(offsets) > 0
@@ -139,67 +159,78 @@ def _marked_words(texts: pa.Array, leading_blank: bool) -> tuple[pa.Array, np.nd
     boundary[1:-1] = blank[1:] & ~blank[:-1]
     boundary[offsets] = True
     boundaries = np.flatnonzero(boundary)
-    return from_bytes(data, boundaries, pa.string()), np.searchsorted(boundaries, offsets)
+    return from_bytes(data, boundaries, pa.string()), np.diff(np.searchsorted(boundaries, offsets))
+
+
+def _with_shared_depths(words: pa.Array) -> Iterator[tuple[str, int]]:
+    """Each of the sorted, distinct words with the number of first characters that it shares with the one before."""
+    for first in range(0, len(words), _ITEMS_AT_ONCE):
+        part = words[first : first + _ITEMS_AT_ONCE]
+        points, offsets = as_code_points(part)
+        before = np.append(0, np.diff(offsets[:-1]))
+        unequal = np.flatnonzero(points != points[ranges(offsets[:-1] - before, np.diff(offsets))])
+        agreeing = np.append(unequal, len(points))[np.searchsorted(unequal, offsets[:-1])] - offsets[:-1]
+        yield from zip(part.to_numpy(zero_copy_only=False), np.minimum(agreeing, before).tolist())
 
 
 class _Lattice:
-    """Finds best paths through words, and remembers what it has worked out about the vocabulary on the way."""
+    """Finds best paths through words, and remembers what it has worked out about the vocabulary on the way.
+
+    An ending is the longest suffix of a prefix that can still grow into a piece. An arc is a piece with its length,
+    its score, its ids in reverse, and what is known about the pieces that it may follow.
+    """
 
     def __init__(self, model: PieceModel):
         self._model = model
-        self._prefixes = {piece[:length] for piece in model.ids for length in range(1, len(piece) + 1)}
         self._unknown_score = min(model.scores.values(), default=0) - 10
-        self._arcs: dict[str, tuple[str, list[tuple[str, int, float]]]] = {}
-        self._allowed: dict[tuple[str, str], bool] = {}
+        # For each ending and next character: the new ending, and the arcs that lead to that node.
+        self._steps = {sys.intern(piece[:length]): {} for piece in ("", *model.ids) for length in range(len(piece) + 1)}
+        self._arcs: dict[str, tuple] = {}
 
-    def segment_sorted(self, words: Iterable[str]) -> pa.ListArray:
+    def segment_sorted(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words in sort order, which is the depth-first order of their trie."""
-        arcs, allowed, merges, piece_ids = self._arcs, self._allowed, self._model.merges, self._model.ids
-        # For each node from the root to the current one: the end of its prefix that can still grow into a piece,
-        # the forward score of the prefix, and the last piece on the path with that score.
-        branch = [("", 0.0, "")]
-        ids, counts, previous = [], [], ""
-        for word in words:
-            depth = 0
-            for before, now in zip(previous, word):
-                if before != now:
-                    break
-                depth += 1
+        steps, merges, ids, ends = self._steps, self._model.merges, array("i"), array("i")
+        # For each node from the root to the current one: its ending, its forward score, and the last piece on the
+        # path with that score, with its ids.
+        branch = [("", 0.0, "", None)]
+        for word, depth in _with_shared_depths(words):
             del branch[depth + 1 :]
+            ending = branch[depth][0]
             for character in word[depth:]:
-                ending = branch[-1][0] + character
-                ending, incoming = arcs.get(ending) or self._find_arcs(ending)
-                best_score, best_piece = -math.inf, ""
-                for piece, length, score in incoming:
-                    _, forward, last = branch[-length]
+                ending, arcs = steps[ending].get(character) or self._add_step(ending, character)
+                best = None
+                for piece, length, score, piece_ids, may_follow in arcs:
+                    _, forward, last, _ = branch[-length]
                     if merges:
-                        if (fits := allowed.get((last, piece))) is None:
-                            fits = allowed[last, piece] = self._stay_apart(last, piece)
+                        if (fits := may_follow.get(last)) is None:
+                            fits = may_follow[last] = self._stay_apart(last, piece)
                         if fits:
-                            best_score, best_piece = forward, piece
+                            best = ending, forward, piece, piece_ids
                             break
-                    elif forward + score > best_score:
-                        best_score, best_piece = forward + score, piece
-                branch.append((ending, best_score, best_piece))
-            start, depth, previous = len(ids), len(word), word
+                    elif best is None or forward + score > best[1]:
+                        best = ending, forward + score, piece, piece_ids
+                branch.append(best)
+            depth = len(word)
             while depth:
-                piece = branch[depth][2]
+                _, _, piece, piece_ids = branch[depth]
                 depth -= len(piece)
-                if piece in piece_ids:
-                    ids.append(piece_ids[piece])
-                else:
-                    ids.extend(self._model.byte_ids[byte] for byte in reversed(piece.encode()))
-            counts.append(len(ids) - start)
+                ids += piece_ids
+            ends.append(len(ids))
         # Paths were traced from their ends, so reversing all ids puts them right but reverses the words too.
-        return to_lists(np.array(ids[::-1], np.int32), np.array(counts[::-1], np.int64))[::-1]
-
-    def _find_arcs(self, ending: str) -> tuple[str, list[tuple[str, int, float]]]:
-        """The longest suffix that begins some piece, and the pieces that are suffixes, longest first."""
-        scores, suffixes = self._model.scores, [ending[start:] for start in range(len(ending))]
-        pieces = [suffix for suffix in suffixes if suffix in scores or len(suffix) == 1]
-        incoming = [(piece, len(piece), scores.get(piece, self._unknown_score)) for piece in pieces]
-        self._arcs[ending] = next((suffix for suffix in suffixes if suffix in self._prefixes), ""), incoming
-        return self._arcs[ending]
+        return to_lists(np.asarray(ids)[::-1].copy(), np.diff(ends, prepend=0)[::-1])[::-1]
+
+    def _add_step(self, ending: str, character: str) -> tuple[str, list[tuple]]:
+        suffixes = [sys.intern(ending[start:] + character) for start in range(len(ending) + 1)]
+        arcs = [self._arc(suffix) for suffix in suffixes if suffix in self._model.ids or len(suffix) == 1]
+        self._steps[ending][character] = next((suffix for suffix in suffixes if suffix in self._steps), ""), arcs
+        return self._steps[ending][character]
+
+    def _arc(self, piece: str) -> tuple:
+        if piece not in self._arcs:
+            model = self._model
+            ids = [model.ids[piece]] if piece in model.ids else [model.byte_ids[byte] for byte in piece.encode()[::-1]]
+            self._arcs[piece] = piece, len(piece), model.scores.get(piece, self._unknown_score), array("i", ids), {}
+        return self._arcs[piece]
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of two pieces by rank ends in just these pieces. ``left`` may be empty."""

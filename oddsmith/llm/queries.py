@@ -35,9 +35,8 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every document's token ids, and whether decoding them gives back its text."""
-    model = piece_model(spark, model_path)
-    decoded = pieces.decode(pieces.encode(corpus_table(spark, data_dir, "documents"), model), model)
-    return decoded.selectExpr("doc_id", "n_tokens", "token_ids", "decoded <=> text AS round_trip")
+    encoded = pieces.encode(corpus_table(spark, data_dir, "documents"), piece_model(spark, model_path))
+    return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

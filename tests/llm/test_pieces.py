@@ -31,8 +31,9 @@ def test_ids_equal_those_of_sentencepiece_and_decode_to_the_text(spark, proto, k
         texts = [text for text in texts if not any(part * 2 in f" {text}" for part in parts)]
     model, library = pieces.parse_model(proto.SerializeToString()), SentencePieceProcessor()
     library.load_from_serialized_proto(proto.SerializeToString())
-    found = by_id(pieces.decode(pieces.encode(documents(spark, texts), model), model), "token_ids", "decoded")
-    assert found == [(None if text is None else library.encode(text), text) for text in texts]
+    decoded = pieces.decode(pieces.encode(documents(spark, [*texts, "a\u2581b"]), model), model)
+    expected = [(None if text is None else library.encode(text), text, True) for text in texts]
+    assert by_id(decoded, "token_ids", "decoded", "round_trip") == [*expected, (library.encode("a b"), "a b", False)]
 
 
 def test_odd_ids_decode_to_something_defined(spark, proto):
