@@ -56,10 +56,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each ``doc_id`` with its token ids, and whether decoding them gives back its text. Null texts give nulls."""
-    model = piece_model(spark)
-    decoded = pieces.decode(pieces.encode(docs.select("doc_id", "text"), model), model)
-    return decoded.selectExpr("doc_id", "n_tokens", "token_ids", "decoded <=> text AS round_trip")
+    """Each ``doc_id`` with its token ids, and whether decoding them gives back its text. A null text has null ids."""
+    return pieces.encode(docs, piece_model(spark)).select("doc_id", "n_tokens", "token_ids", "round_trip")
 
 
 STAGES = [
