@@ -41,9 +41,9 @@ class ToxicitySpec:
 
     max_positives: int = 10_000
     max_unlabelled: int = 40_000
-    max_cues: int = 2_000
+    max_cues: int = 5_000
     min_evidence: float = 4.0
-    penalty: float = 1e-5
+    penalty: float = 1e-6
     steps: int = 400
     step_size: float = 0.1
 
