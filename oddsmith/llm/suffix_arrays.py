@@ -146,7 +146,7 @@ def _search_shard(fragments: pa.RecordBatch, length: int) -> pa.RecordBatch:
     counts = np.bincount(owners, minlength=len(windows))
     rows = np.repeat(np.arange(len(kinds)), counts[kinds])
     spans, base = arrays.ranges(arrays.offsets_of(counts)[kinds], counts[kinds]), fragments["start"].to_numpy()[rows]
-    columns = fragments["key"].take(rows), base + starts[spans], base + ends[spans]
+    columns = [fragments["key"].take(rows), base + starts[spans], base + ends[spans]]
     return pa.record_batch(columns, ["key", "start", "end"])
 
 
