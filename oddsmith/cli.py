@@ -48,7 +48,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
             return tables.file_report.read()
         case "watch":
             ingest = ExportIngest(*folders)
-            ingest.start(options.every).awaitTermination()
+            ingest.watch(options.every)
             return ingest.result()
 
 
@@ -70,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     job("load", "store the typed records, and set bad ones aside")
     job("features", "store the standardized feature table")
     embed = job("embed", "map the campaigns in two dimensions")
-    embed.add_argument("--epochs", type=int, help="by default 500 for up to 10,000 campaigns, else 200")
+    embed.add_argument("--epochs", type=int, default=LayoutSpec.epochs)
     embed.add_argument("--seed", type=int, default=LayoutSpec.seed)
     job("pca", "find principal components, then tune, train and report the classifier")
     screen = job("screen", "rank single features by how well they predict success")

@@ -7,14 +7,14 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from oddsmith.sources.filesystem import escape_glob, scratch_folder, scratch_scope
+from oddsmith.sources.filesystem import escape_glob, list_files, scratch_folder, scratch_scope
 
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_ROWS, MAX_BROADCAST_BYTES = 1_000_000, 16 << 20
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -77,11 +77,11 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def join_side(rows: DataFrame) -> DataFrame:
-    """Prepare a narrow lookup table for a join: broadcast if it proves small, else stored for a shuffle."""
-    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS:
-        return materialize(rows)
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    """Store a lookup table for a join, and mark it for broadcast if it proves to have few rows and few bytes."""
+    written, folder = Observation(), scratch_folder(rows.sparkSession, "lookup")
+    stored = _store(rows.observe(written, F.count("*").alias("rows")), folder)
+    size = sum(file.size for file in list_files(rows.sparkSession, folder))
+    return F.broadcast(stored) if written.get["rows"] <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES else stored
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from oddsmith.execution import in_parallel, materialize
 from oddsmith.operators.encoding import Encoder
-from oddsmith.operators.ordering import number_rows
 from oddsmith.plans.campaigns import RECIPE, Study, clean
 from oddsmith.sources.csv_folder import CsvFolder
 from oddsmith.sources.csv_scan import CsvScan
@@ -47,7 +46,7 @@ class ExportLoad:
         """
         records, _, _ = in_parallel(
             self.stages.spark,
-            lambda: self.stages.table("records", lambda: _with_row_ids(self._scan().rows())),
+            lambda: self.stages.table("records", lambda: self._scan().numbered_rows()),
             lambda: log_problems(self.file_report()),
             self.quarantine,
         )
@@ -82,7 +81,3 @@ def log_problems(file_report: DataFrame) -> None:
     rejected, bad = file_report.agg(F.count_if(F.col("status") == "rejected"), F.sum("bad_records")).first()
     if rejected or bad:
         log.warning("%d files were rejected and %d records quarantined.", rejected, bad or 0)
-
-
-def _with_row_ids(rows: DataFrame) -> DataFrame:
-    return number_rows(rows, ["path", "record_no"], [], "row_id").select("row_id", *rows.columns)

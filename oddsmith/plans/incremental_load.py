@@ -1,17 +1,18 @@
 """Growing a table of records as export files arrive, with each file loaded exactly once."""
 
 import uuid
-from collections.abc import Callable, Iterator
-from itertools import islice
+from collections.abc import Callable, Sequence
+from itertools import batched, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmith.execution import cached, in_parallel
+from oddsmith.execution import cached, in_parallel, local_table
 from oddsmith.plans.campaigns import label
 from oddsmith.plans.exports import log_problems
 from oddsmith.sources.csv_folder import CsvFolder
 from oddsmith.sources.csv_scan import CsvScan
+from oddsmith.sources.filesystem import FileEntry, list_files, scratch_scope
 from oddsmith.sources.stored import StoredDocument, StoredTable
 from oddsmith.sources.tables import CAMPAIGN_COLUMNS
 
@@ -40,46 +41,50 @@ class ExportTables:
         self.file_report = StoredTable(spark, f"{output_folder}/file_report")
         self._planned = StoredDocument(spark, f"{output_folder}/batches")
 
-    def load_new_files(self, files_per_batch: int = FILES_PER_BATCH, max_batches: int | None = None) -> int:
-        """Load the files that are not finished yet, stopping early after ``max_batches``; returns how many.
-
-        A batch's file names are saved before it starts. If it is cut short, the next run completes that very
-        batch first, whatever has arrived meanwhile, so no row is lost or stored twice.
+    def load_new_files(
+        self,
+        files_per_batch: int = FILES_PER_BATCH,
+        max_batches: int | None = None,
+        wanted: Callable[[FileEntry], bool] = lambda file: True,
+    ) -> int:
+        """Load the ``wanted`` files that are not finished yet, stopping early after ``max_batches``; returns how many.
+
+        The folder is listed once. A batch's files are saved before it starts. If it is cut short, the next run
+        completes that very batch first, whatever has arrived meanwhile, so no row is lost or stored twice.
         """
-        listing = CsvFolder.of(self.spark, self.input_folder)
         last_batch = self._planned.latest_tag()
         if last_batch and not self.file_report.has_tag(last_batch):
-            self.add_files(listing.only(self._planned.load()["paths"]), last_batch)
+            self.add_files([FileEntry(*file) for file in self._planned.load()["files"]], last_batch)
 
-        loaded = 0
-        for paths in islice(_in_batches(self.unfinished(listing.paths), files_per_batch), max_batches):
+        listed, loaded = list(filter(wanted, list_files(self.spark, self.input_folder))), 0
+        for files in islice(batched(self._unfinished(listed), files_per_batch), max_batches):
             batch = uuid.uuid4().hex
-            self._planned.save({"paths": paths}, batch)
-            self.add_files(listing.only(paths), batch)
-            loaded += len(paths)
-        self.create_if_absent()
-        return loaded
-
-    def create_if_absent(self) -> None:
-        """Store empty tables if no file has arrived yet, so that readers need not treat that case apart."""
+            self._planned.save({"files": files}, batch)
+            self.add_files(files, batch)
+            loaded += len(files)
         if not self.file_report.exists():
-            self.add_files(CsvFolder.of(self.spark, self.input_folder, max_files=0), "nothing")
-
-    def unfinished(self, paths: DataFrame) -> DataFrame:
-        """Those of ``paths`` that no batch has finished."""
-        return paths.join(self.file_report.read(), "path", "left_anti") if self.file_report.exists() else paths
+            # With empty tables, readers need not treat the time before the first file apart.
+            self.add_files([], "nothing")
+        return loaded
 
-    def add_files(self, files: CsvFolder, batch: str) -> None:
-        """Store the files' content. Repeating a ``batch`` writes only the tables that lack it."""
-        scan = CsvScan.of(files, CAMPAIGN_COLUMNS)
-        with cached(scan.checked), cached(scan.report()) as report:
-            in_parallel(
-                self.spark,
-                lambda: self.records.append(self.transform(scan.rows()), batch),
-                lambda: self.quarantine.append(scan.quarantine(), batch),
-                lambda: log_problems(report),
-            )
-            self.file_report.append(report, batch)
+    def add_files(self, files: Sequence[FileEntry], batch: str) -> None:
+        """Store the files' content, touching no other file. Repeating a ``batch`` writes only the tables lacking it."""
+        with scratch_scope(self.spark):
+            scan = CsvScan.of(CsvFolder(self.spark, self.input_folder, files), CAMPAIGN_COLUMNS)
+            with cached(scan.checked), cached(scan.report()) as report:
+                in_parallel(
+                    self.spark,
+                    lambda: self.records.append(self.transform(scan.rows()), batch),
+                    lambda: self.quarantine.append(scan.quarantine(), batch),
+                    lambda: log_problems(report),
+                )
+                self.file_report.append(report, batch)
+
+    def _unfinished(self, files: list[FileEntry]) -> list[FileEntry]:
+        if not files or not self.file_report.exists():
+            return files
+        listed = local_table(self.spark, files, "path string, size bigint, modified bigint")
+        return sorted(FileEntry(*file) for file in listed.join(self.file_report.read(), "path", "left_anti").collect())
 
 
 def loaded_per_file(records: DataFrame, *keys: str) -> DataFrame:
@@ -89,12 +94,3 @@ def loaded_per_file(records: DataFrame, *keys: str) -> DataFrame:
         F.count_if(label() == 1).alias("successful"),
         F.max("record_no").alias("last_record_no"),
     )
-
-
-def _in_batches(files: DataFrame, size: int) -> Iterator[list[str]]:
-    after = ""
-    while paths := [file.path for file in files.where(F.col("path") > after).orderBy("path").take(size)]:
-        yield paths
-        if len(paths) < size:
-            return
-        after = paths[-1]

@@ -1,137 +1,134 @@
 """A folder of CSV files as a source of records."""
 
+import codecs
+import io
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
-from itertools import islice
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmith.execution import core_count, local_table
-from oddsmith.functions.columns import sql_string
 from oddsmith.sources import filesystem
 from oddsmith.sources.csv_records import records_of_split_files, records_of_whole_files
+from oddsmith.sources.filesystem import FileEntry
 from oddsmith.sources.stages import fingerprint
 
 # Larger files are read in parallel splits instead of by one task.
 MAX_WHOLE_FILE_BYTES = 32 << 20
+# The size of those splits for a file that Spark's readers refuse.
+DIRECT_SPLIT_BYTES = 32 << 20
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 _SUFFIX = ".csv"
-# Spark takes a file whose name begins like this for one that is still being written, and never reads it.
-_HIDING_PREFIXES = ("_", ".")
 _TINY_FILE_BYTES, _BYTES_PER_TASK = 1 << 20, 64 << 20
 
 
 def is_candidate(path: Column) -> Column:
-    """True for a visible file directly in the folder whose name ends in ``.csv``, in exactly that case."""
-    return path.endswith(_SUFFIX) & ~path.contains("/") & ~path.substr(1, 1).isin(*_HIDING_PREFIXES)
+    """True for a file directly in the folder whose name ends in ``.csv``, in exactly that case."""
+    return path.endswith(_SUFFIX) & ~path.contains("/")
 
 
-def relative_path(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> Column:
-    """The path within ``folder`` of the file that the column ``uri`` names."""
+def spark_can_read(file: FileEntry) -> bool:
+    """Spark's readers and streams pass over empty files and names that look unfinished, and fail on a colon."""
+    unfinished = any(name.startswith(("_", ".")) or name.endswith("._COPYING_") for name in file.path.split("/"))
+    return file.size > 0 and not unfinished and ":" not in file.path
+
+
+def relative_path(spark: SparkSession, folder: str) -> Column:
+    """The path within ``folder`` of the file that a scanned row comes from."""
     prefix = unquote(urlsplit(filesystem.uri(spark, folder)).path).rstrip("/") + "/"
-    encoded = F.regexp_replace(uri, r"^[\w+.-]+:(//[^/]*)?", "")
+    encoded = F.regexp_replace("_metadata.file_path", r"^[\w+.-]+:(//[^/]*)?", "")
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     return F.substr(decoded, F.lit(len(prefix) + 1)).alias("path")
 
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """The files at some ``locations`` under ``folder``, as listed once, of which the ``chosen`` ones count."""
+    """Some ``files`` under ``folder``, in order of their paths. No other file is listed or opened to read them."""
 
+    spark: SparkSession
     folder: str
-    locations: Sequence[str]
-    listing: DataFrame
-    hidden: Sequence[str] = ()
-    chosen: str = "true"
+    files: Sequence[FileEntry]
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str, max_files: int | None = None) -> "CsvFolder":
         """All files, or the first ``max_files`` candidates by name, for which no subfolder is entered."""
-        if max_files is None:
-            locations, hidden = [folder], _hidden_names(spark, folder)
-        else:
-            locations, hidden = list(islice(_candidates_by_name(spark, folder), max_files)), []
-        return cls(folder, locations, _scan(spark, locations, "binaryFile", FILE_SCHEMA), hidden)
-
-    def only(self, paths: Sequence[str]) -> "CsvFolder":
-        """Some of the listed files. The others are not opened."""
-        return replace(self, chosen=f"path IN ({', '.join(map(sql_string, paths))})" if paths else "false")
+        listed = cls(spark, folder, filesystem.list_files(spark, folder, recursive=max_files is None))
+        return listed if max_files is None else replace(listed, files=listed._candidates()[:max_files])
 
     @property
-    def spark(self) -> SparkSession:
-        return self.listing.sparkSession
-
-    @cached_property
     def paths(self) -> DataFrame:
-        """The ``path`` of every file, including empty and hidden ones and those that are no candidates."""
-        visible = filesystem.input_files(self.listing).select(relative_path(self.spark, self.folder, "uri"))
-        return visible.union(local_table(self.spark, zip(self.hidden), "path string")).where(self.chosen)
-
-    def unread_paths(self) -> DataFrame:
-        """The files that no scan and no stream delivers: empty and hidden ones."""
-        return self.paths.join(self._files.select("path"), "path", "left_anti")
+        """The ``path`` of every file, including empty ones and those that are no candidates."""
+        return local_table(self.spark, ([file.path] for file in self.files), "path string")
 
     def fingerprint(self) -> str:
         """Changes whenever a file is added, removed or modified."""
-        return fingerprint(self._overview.digest)
+        return fingerprint(*self.files)
 
     def records(self, wanted: Sequence[str]) -> DataFrame:
         """The records of all candidates, in the form that ``csv_records`` describes."""
-        candidate, large = is_candidate(F.col("path")), F.col("file_size") > MAX_WHOLE_FILE_BYTES
-        records = records_of_whole_files(self._evenly_dealt(self._files.where(candidate & ~large)), wanted)
-        if self._overview.largest <= MAX_WHOLE_FILE_BYTES:
-            return records
-        text = self._described(_scan(self.spark, self.locations, "text", "value string", lineSep="\n"), "value")
-        lines = text.where(candidate & large).selectExpr(
-            "path", "file_block_start AS split", "monotonically_increasing_id() AS line", "value AS text"
-        )
-        return records.unionByName(records_of_split_files(lines, wanted))
-
-    @cached_property
-    def _files(self) -> DataFrame:
-        return self._described(self.listing, "modificationTime", "content")
-
-    @cached_property
-    def _overview(self) -> Row:
-        sizes = self._files.select("path", "file_size", "modificationTime")
-        return sizes.unionByName(self.paths, allowMissingColumns=True).selectExpr(
-            "bit_xor(xxhash64(*)) AS digest",
-            "count(file_size) AS files",
-            "zeroifnull(sum(file_size)) AS bytes",
-            "zeroifnull(max(file_size)) AS largest",
-        ).first()
-
-    def _evenly_dealt(self, files: DataFrame) -> DataFrame:
-        """Spark packs tiny files by number and in order of size, which gives one heavy task and many idle ones."""
-        count, size, cores = self._overview.files, self._overview.bytes, core_count(self.spark)
-        if count <= cores or size >= count * _TINY_FILE_BYTES:
-            return files
-        return files.select("path", "content").repartition(max(cores, size // _BYTES_PER_TASK))
-
-    def _described(self, scan: DataFrame, *columns: str) -> DataFrame:
-        place = relative_path(self.spark, self.folder), "_metadata.file_size", "_metadata.file_block_start"
-        return scan.select(*place, *columns).where(self.chosen)
-
-
-def _hidden_names(spark: SparkSession, folder: str) -> list[str]:
-    hidden = filesystem.glob(spark, f"{filesystem.escape_glob(folder)}/[{''.join(_HIDING_PREFIXES)}]*")
-    return [path.rpartition("/")[2] for path in hidden if filesystem.is_file(spark, path)]
-
-
-def _candidates_by_name(spark: SparkSession, folder: str) -> Iterator[str]:
-    if not filesystem.glob(spark, filesystem.escape_glob(folder)):
-        raise FileNotFoundError(f"The folder {folder} does not exist.")
-    for name in filesystem.child_names(spark, folder):
-        path = f"{folder}/{name}"
-        if name.endswith(_SUFFIX) and not name.startswith(_HIDING_PREFIXES) and filesystem.is_file(spark, path):
-            yield path
-
-
-def _scan(spark: SparkSession, locations: Sequence[str], file_format: str, schema: str, **options: str) -> DataFrame:
-    # Recursive lookup keeps Spark from taking a subfolder named like "year=2020" for a partition.
-    literal = [filesystem.escape_glob(location) for location in locations]
-    return spark.read.load(literal, file_format, schema, recursiveFileLookup=True, **options)
+        small, large, refused = [], [], []
+        for file in self._candidates():
+            if spark_can_read(file):
+                (large if file.size > MAX_WHOLE_FILE_BYTES else small).append(file)
+            elif file.size:
+                refused.append(file)
+        records = records_of_whole_files(self._whole_files(small), wanted)
+        for files, read_lines in ((large, self._scanned_lines), (refused, self._directly_read_lines)):
+            if files:
+                records = records.unionByName(records_of_split_files(read_lines(files), wanted))
+        return records
+
+    def _candidates(self) -> list[FileEntry]:
+        return [file for file in self.files if file.path.endswith(_SUFFIX) and "/" not in file.path]
+
+    def _whole_files(self, files: Sequence[FileEntry]) -> DataFrame:
+        scan = self._scan(files, "binaryFile", FILE_SCHEMA).select(relative_path(self.spark, self.folder), "content")
+        size, cores = sum(file.size for file in files), core_count(self.spark)
+        if len(files) <= cores or size >= len(files) * _TINY_FILE_BYTES:
+            return scan
+        # Spark packs tiny files by number and in order of size, which gives one heavy task and many idle ones.
+        return scan.repartition(max(cores, size // _BYTES_PER_TASK))
+
+    def _scanned_lines(self, files: Sequence[FileEntry]) -> DataFrame:
+        place = relative_path(self.spark, self.folder), "_metadata.file_block_start", F.monotonically_increasing_id()
+        scan = self._scan(files, "text", "value string", lineSep="\n")
+        return scan.select(*place, "value").toDF("path", "split", "line", "text")
+
+    def _directly_read_lines(self, files: Sequence[FileEntry]) -> DataFrame:
+        """The same from tasks that open the files through PyArrow. A split has the lines that begin in it."""
+        folder, split_bytes = filesystem.uri(self.spark, self.folder).replace("s3a:", "s3:", 1), DIRECT_SPLIT_BYTES
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, root = fs.FileSystem.from_uri(folder)
+            for split in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+                with io.BufferedReader(file_system.open_input_file(f"{root}/{split['path'][0]}")) as stream:
+                    lines = _lines_beginning_in(stream, split["split"][0].as_py(), split_bytes)
+                yield split.append_column("lines", pa.array([lines], pa.list_(pa.binary())))
+
+        starts = [(file.path, start) for file in files for start in range(0, file.size, split_bytes)]
+        tasks = max(min(len(starts), core_count(self.spark)), sum(file.size for file in files) // _BYTES_PER_TASK)
+        splits = local_table(self.spark, starts, "path string, split bigint").repartition(tasks)
+        lines = splits.mapInArrow(read, "path string, split bigint, lines array<binary>")
+        return lines.select("path", "split", F.posexplode(F.col("lines").cast("array<string>")).alias("line", "text"))
+
+    def _scan(self, files: Sequence[FileEntry], file_format: str, schema: str, **options: str) -> DataFrame:
+        # Recursive lookup keeps Spark from taking a folder named like "year=2020" for a partition.
+        paths = [filesystem.escape_glob(f"{self.folder}/{file.path}") for file in files]
+        return self.spark.read.load(paths, file_format, schema, recursiveFileLookup=True, **options)
+
+
+def _lines_beginning_in(stream: io.BufferedReader, start: int, size: int) -> list[bytes]:
+    if start:
+        stream.seek(start - 1)
+        stream.readline(size + 1)
+    data = stream.read(start + size - stream.tell())
+    if not data:
+        return []
+    if not data.endswith(b"\n"):
+        data += stream.readline()
+    return (data if start else data.removeprefix(codecs.BOM_UTF8)).removesuffix(b"\n").split(b"\n")

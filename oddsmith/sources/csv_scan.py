@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oddsmith.execution import join_side, local_table, materialize
 from oddsmith.functions.columns import column, sql_name, sql_string
 from oddsmith.sources.csv_folder import CsvFolder, is_candidate
 from oddsmith.sources.csv_records import unquote
@@ -39,6 +41,8 @@ VALUE_FORMATS = {
     "boolean": r"(?i:true|false)",
 }
 _PLACE = ("path", "record_no", "positions")
+# For numbering, the records of a file are counted in stretches of this many.
+_STRETCH = 4096
 
 
 @dataclass(frozen=True)
@@ -46,7 +50,7 @@ class CsvScan:
     """Records checked against a declared schema, which maps column names to types.
 
     Columns bind by each file's own header. Other columns and surplus fields are ignored, and absent trailing
-    fields are null. All three results derive from ``checked``; store that first if more than one is needed.
+    fields are null. All results derive from ``checked``; store that first if more than one is needed.
     """
 
     schema: Mapping[str, str]
@@ -76,6 +80,25 @@ class CsvScan:
         ]
         return self.checked.where("record_no > 0 AND size(misfits) = 0").selectExpr("path", "record_no", *values)
 
+    def numbered_rows(self) -> DataFrame:
+        """``rows`` after a ``row_id`` that counts them from 1 by path and record. The rows are not sorted for it.
+
+        The id is the record's number, plus the rows of earlier files, less the bad records before it in its file.
+        """
+        stretch, bad = F.expr(f"record_no DIV {_STRETCH}").alias("_stretch"), F.size("misfits") > 0
+        counts = F.count_if(~bad).alias("good"), F.collect_list(F.when(bad, F.col("record_no"))).alias("_bad")
+        records = self.checked.where("record_no > 0")
+        stretches = materialize(records.groupBy("path", stretch).agg(F.min("record_no").alias("first"), *counts))
+        # Like the listing itself, this has one entry per file.
+        sizes = dict(sorted(stretches.groupBy("path").sum("good").collect()))
+        files = zip(sizes, accumulate(sizes.values(), initial=0))
+        stretches = stretches.join(local_table(records.sparkSession, files, "path string, earlier bigint"), "path")
+        in_file = "sum(good) OVER (PARTITION BY path ORDER BY _stretch) - good"
+        shifts = stretches.selectExpr("path", "_stretch", "_bad", f"earlier + {in_file} + 1 - first AS _shift")
+        rows, row_id = self.rows(), F.expr("record_no + _shift - size(filter(_bad, n -> n < record_no)) AS row_id")
+        placed = rows.select("*", stretch).join(join_side(shifts), ["path", "_stretch"])
+        return placed.select(row_id, *map(column, rows.columns))
+
     def quarantine(self) -> DataFrame:
         """The other records, with their raw fields, their number of misfits, and the first by column name."""
         raw_fields = F.create_map(*(part for name in self.schema for part in (F.lit(name), column(name))))

@@ -5,11 +5,22 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Spark's local properties belong to one thread and pass on to the threads that work for it.
 _SCOPE_PROPERTY = "oddsmith.scratch.scope"
+# How Hadoop prints the status of a file or folder. Only files have a length.
+_STATUS = re.compile(r"/([^/]*); isDirectory=\w+(?:; length=(\d+))?[^/]*; modification_time=(-?\d+)")
+
+
+class FileEntry(NamedTuple):
+    """A file's ``path`` within a folder, its bytes, and the time of its last change in milliseconds."""
+
+    path: str
+    size: int
+    modified: int
 
 
 def _java(spark: SparkSession, class_name: str):
@@ -63,12 +74,25 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return _paths(spark, file_system.globStatus(location))
 
 
-def input_files(scan: DataFrame) -> DataFrame:
-    """The files behind a scan, empty ones included, as a one-column table ``uri``."""
-    spark = scan.sparkSession
-    uris = _as_sequence(spark, scan._jdf.inputFiles())
-    strings = _java(spark, "org.apache.spark.sql.Encoders").STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> list[FileEntry]:
+    """Every file under ``folder`` by path, also those that Spark's readers hide. Takes one call per folder."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"The folder {folder} does not exist.")
+    if file_system.getUri().getScheme() == "file":
+        # The usual view of the local disk leaves out whatever is named like a checksum file.
+        file_system = file_system.getLocal(file_system.getConf()).getRaw()
+    files, pending = [], [""]
+    while pending:
+        prefix = pending.pop()
+        statuses = file_system.listStatus(_locate(spark, f"{folder}/{prefix}")[1])
+        for status in filter(None, _as_sequence(spark, statuses).mkString("\0").split("\0")):
+            name, size, modified = _STATUS.search(status).groups()
+            if size:
+                files.append(FileEntry(prefix + name, int(size), int(modified)))
+            elif recursive:
+                pending.append(f"{prefix}{name}/")
+    return sorted(files)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -1,12 +1,15 @@
 """Watching the export folder."""
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oddsmith.execution import collect_at_most
 from oddsmith.plans.campaigns import clean
 from oddsmith.plans.incremental_load import FILES_PER_BATCH, ExportTables
-from oddsmith.sources.csv_folder import FILE_SCHEMA, CsvFolder, relative_path
-from oddsmith.sources.filesystem import escape_glob
+from oddsmith.sources.csv_folder import FILE_SCHEMA, relative_path, spark_can_read
+from oddsmith.sources.filesystem import FileEntry, escape_glob
 from oddsmith.sources.tables import file_stream
 from oddsmith.streaming.job import StreamingJob
 
@@ -17,6 +20,9 @@ class ExportIngest(StreamingJob):
     The stream delivers the arrivals, and each batch of them is read like any other export, with the declared
     schema and with large files in parallel splits. Rejected files and bad records go to the ``tables``
     ``file_report`` and ``quarantine`` and do not stop the stream.
+
+    Spark's stream is blind to some files, such as empty ones and ``_a.csv``. ``catch_up`` and ``watch`` therefore
+    also sweep the folder for those. A file counts once it has its name, so it must appear whole.
     """
 
     def __init__(
@@ -24,20 +30,31 @@ class ExportIngest(StreamingJob):
     ):
         reader = file_stream(spark, FILE_SCHEMA, files_per_batch).option("recursiveFileLookup", True)
         files = reader.format("binaryFile").load(escape_glob(input_folder))
-        super().__init__(files.select(relative_path(spark, input_folder)), output_folder)
+        entries = files.select(relative_path(spark, input_folder), "length", F.unix_millis("modificationTime"))
+        super().__init__(entries, output_folder)
         self.files_per_batch = files_per_batch
         self.tables = ExportTables(spark, input_folder, output_folder, lambda typed: clean(typed, "path", "record_no"))
+        self._writing = Lock()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = collect_at_most(batch, self.files_per_batch, "files in one batch")
-        listing = CsvFolder.of(self.spark, self.tables.input_folder)
-        # The stream never delivers an empty file, yet the report has to reject it.
-        arrivals += self.tables.unfinished(listing.unread_paths()).take(self.files_per_batch)
-        self.tables.add_files(listing.only([arrival.path for arrival in arrivals]), f"batch{batch_id}")
+        arrivals = (FileEntry(*file) for file in collect_at_most(batch, self.files_per_batch, "files in one batch"))
+        with self._writing:
+            self.tables.add_files(sorted(filter(spark_can_read, arrivals)), f"batch{batch_id}")
+
+    def sweep(self) -> None:
+        """Load and report all new files of the kinds that the stream does not deliver."""
+        with self._writing:
+            self.tables.load_new_files(self.files_per_batch, wanted=lambda file: not spark_can_read(file))
+
+    def watch(self, every: str | None, sweep_seconds: float = 60) -> None:
+        """Run the stream as ``start`` does until it ends, with a sweep at intervals and one at the end."""
+        query = self.start(every)
+        while not query.awaitTermination(sweep_seconds):
+            self.sweep()
+        self.sweep()
 
     def catch_up(self) -> DataFrame:
-        self.start().awaitTermination()
-        self.tables.create_if_absent()
+        self.watch(every=None)
         return self.result()
 
     def result(self) -> DataFrame:

@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from oddsmith.sources.filesystem import scratch_scope
+
 
 class StreamingJob(ABC):
     """Hands each batch of ``stream`` to ``store``, and keeps its progress under ``output_folder``."""
@@ -27,8 +29,13 @@ class StreamingJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new input at an interval such as ``'1 minute'``, or by default end once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
+
+        def store_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                self.store(batch, batch_id)
+
         return (
-            self.stream.writeStream.foreachBatch(self.store)
+            self.stream.writeStream.foreachBatch(store_and_tidy_up)
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output_folder}/checkpoint")
             .trigger(**trigger)

@@ -14,7 +14,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    return build_session("local[*]", settings)
+    return build_session(os.environ.get("TEST_MASTER", "local[*]"), settings)
 
 
 @pytest.fixture(scope="session")

@@ -1,13 +1,15 @@
 """Reading folders of CSV files against Python's own CSV reader."""
 
 import random
+import re
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from oddsmith.execution import core_count
-from oddsmith.sources import csv_folder
+from oddsmith.execution import core_count, materialize
+from oddsmith.sources import csv_folder, csv_scan
 from oddsmith.sources.csv_folder import CsvFolder
 from oddsmith.sources.csv_records import unquote
 from oddsmith.sources.csv_scan import CsvScan
@@ -22,6 +24,7 @@ def either_reader(request, monkeypatch, set_conf):
     """Runs a test as it is, and again with nearly every file counting as large and cut into small splits."""
     if request.param == "split files":
         monkeypatch.setattr(csv_folder, "MAX_WHOLE_FILE_BYTES", 2)
+        monkeypatch.setattr(csv_folder, "DIRECT_SPLIT_BYTES", 37)
         set_conf("spark.sql.files.maxPartitionBytes", "1500")
         set_conf("spark.sql.files.openCostInBytes", "0")
 
@@ -43,7 +46,7 @@ def tangled_file(seed: int) -> str:
 
 @pytest.mark.usefixtures("either_reader")
 def test_records_are_cut_as_python_cuts_them(spark, tmp_path):
-    files = {f"{seed}.csv": tangled_file(seed) for seed in range(3)}
+    files = {f"{name}.csv": tangled_file(seed) for seed, name in enumerate(["0", "1", "2", "_3"])}
     records = CsvFolder.of(spark, write_files(tmp_path, files)).records(["b\n", "c", "a"])
     found = records.select("path", "record_no", "positions", F.transform("fields", unquote))
     assert sorted(values(found)) == [
@@ -86,17 +89,31 @@ def test_every_file_and_bad_record_is_accounted_for(spark, tmp_path):
     ]
 
 
-def test_a_hidden_file_is_not_read_but_reported(spark, tmp_path):
-    folder = write_files(tmp_path, dict.fromkeys(["_partial.csv", "_temporary/a.csv"], "a\n1\n"))
-    assert values(CsvScan.of(CsvFolder.of(spark, folder), {"a": "bigint"}).report()) == [
-        ("_partial.csv", "skipped", None, None, None)
-    ]
+@pytest.mark.parametrize("cap", [None, 2])
+def test_names_that_spark_refuses_are_read_and_reported_like_any_other(spark, tmp_path, cap):
+    loaded = [".c.csv", "_b.csv", "a.csv", "at 03:20:00.csv"]
+    skipped = [".e.csv.crc", "_old/e.csv", "f.csv._COPYING_", "sub/_d.csv"]
+    folder = write_files(tmp_path, dict.fromkeys(loaded + skipped, "a\n1\n"))
+    scan = CsvScan.of(CsvFolder.of(spark, folder, cap), {"a": "bigint"})
+    assert sorted(values(scan.rows())) == [(path, 1, 1) for path in loaded[:cap]]
+    expected = dict.fromkeys(loaded[:cap], "accepted") | dict.fromkeys([] if cap else skipped, "skipped")
+    assert sorted(values(scan.report().select("path", "status"))) == sorted(expected.items())
 
 
 def test_files_that_were_not_chosen_are_not_opened(spark, tmp_path):
-    listing = CsvFolder.of(spark, write_files(tmp_path, {"it's.csv": "a\n1", "other.csv": "a\n2"}))
+    listing = CsvFolder.of(spark, write_files(tmp_path, {"it's.csv": "a\n1", "other.csv": "a\n2"}), max_files=1)
     (tmp_path / "other.csv").unlink()
-    assert values(CsvScan.of(listing.only(["it's.csv"]), {"a": "bigint"}).rows()) == [("it's.csv", 1, 1)]
+    assert values(CsvScan.of(listing, {"a": "bigint"}).rows()) == [("it's.csv", 1, 1)]
+
+
+def test_rows_are_numbered_past_bad_records_without_being_shuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_scan, "_STRETCH", 4)
+    numbers = iter(range(1, 1000))
+    files = {f"{n}.csv": "a" + "".join(f"\n{next(numbers) if r % n else 'x'}" for r in range(20)) for n in (1, 2, 7)}
+    scan = CsvScan.of(CsvFolder.of(spark, write_files(tmp_path, files)), {"a": "bigint"})
+    numbered = replace(scan, checked=materialize(scan.checked)).numbered_rows()
+    assert not re.search(r"\bExchange |Sort |Window", numbered._jdf.queryExecution().executedPlan().toString())
+    assert sorted(values(numbered.select("row_id", "a"))) == [(n, n) for n in range(1, next(numbers))]
 
 
 def test_very_long_fields_and_very_wide_records(spark, tmp_path):

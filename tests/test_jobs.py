@@ -1,6 +1,7 @@
 """The end-to-end jobs, from a folder of CSV files to stored results."""
 
 import shutil
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -8,12 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from oddsmith import cli
-from oddsmith.plans import jobs
+from oddsmith.plans import incremental_load, jobs
 from oddsmith.plans.classifier import SuccessClassifier
 from oddsmith.plans.exports import ExportLoad
 from oddsmith.plans.incremental_load import ExportTables
 from oddsmith.plans.screening import BALANCED, CENTERED
 from oddsmith.queries import components, features_sql, models, screening, screening_sql
+from oddsmith.sources import csv_folder
 from oddsmith.sources.stored import StoredTable
 from oddsmith.sources.tables import CAMPAIGN_COLUMNS
 from tests import brute_force
@@ -121,6 +123,8 @@ def test_changed_files_or_another_cap_are_loaded_again(spark, tmp_path):
 
 
 def test_a_load_that_is_cut_short_neither_loses_nor_doubles_rows(spark, files, tmp_path, monkeypatch):
+    files = files | dict.fromkeys([".c.csv", "_b.csv"], f"{HEADER}\n{csv_record()}")
+
     def arrive(paths):
         folder = write_files(tmp_path / "in", {path: files[path] for path in paths})
         return ExportTables(spark, folder, str(tmp_path / "out"))
@@ -141,6 +145,17 @@ def test_a_load_that_is_cut_short_neither_loses_nor_doubles_rows(spark, files, t
     assert sorted(values(tables.file_report.read().select("path"))) == sorted(files)
 
 
+def test_a_batch_neither_lists_the_folder_nor_leaves_scratch_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_folder, "MAX_WHOLE_FILE_BYTES", 2)
+    listings, list_files = [], incremental_load.list_files
+    monkeypatch.setattr(incremental_load, "list_files", lambda *where: listings.append(where) or list_files(*where))
+    folder = write_files(tmp_path / "in", dict.fromkeys(["a.csv", "b.csv"], f"{HEADER}\n{csv_record()}"))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    assert ExportTables(spark, folder, str(tmp_path / "out")).load_new_files(files_per_batch=1) == 2
+    assert len(listings) == 1 and set(shared.iterdir()) == before
+
+
 def test_an_empty_folder_gives_empty_tables_and_a_missing_one_an_error(spark, tmp_path):
     (tmp_path / "in").mkdir()
     tables = ExportTables(spark, str(tmp_path / "in"), str(tmp_path / "grown"))
