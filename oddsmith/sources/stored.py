@@ -136,30 +136,30 @@ class KeyedTable(_Versioned):
         self._parts = StoredTable(spark, path)
         self._description = StoredDocument(spark, f"{path}/{_DESCRIPTION}")
 
-    def read(self) -> DataFrame:
-        return self._winners(self._parts.read()).drop("_write_no")
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Add new keys and replace the rows of known ones whole. Repeating an upsert changes nothing."""
-        self._describe()
-        if self.exists() and len(self._current_folders()) >= self.max_parts:
-            self._parts.replace(self._winners(self._numbered(rows).unionByName(self._parts.read())))
-        else:
-            self._parts.append(self._numbered(rows))
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """All rows, or those that agree with a row of ``matching``, which has some of the key columns."""
+        parts = self._parts.read()
+        chosen = parts if matching is None else parts.join(matching, matching.columns, "semi")
+        return self._winners(chosen).drop("_write_no", "_present")
 
-    def replace(self, rows: DataFrame) -> None:
-        self._describe()
-        self._parts.replace(self._numbered(rows))
+    def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
+        """Add new keys and replace the rows of known ones whole. Repeating an upsert changes nothing.
 
-    def _describe(self) -> None:
+        In a table without ``newest_by``, those keys of ``replacing`` that ``rows`` lacks are removed in the same step.
+        """
         if not self._description.exists():
             self._description.save({"keys": list(self.keys), "newest_by": list(self.newest_by)})
-
-    def _numbered(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_write_no", F.lit(self._next_number()))
+        rows = rows.withColumn("_present", F.lit(True))
+        if replacing is not None:
+            rows = rows.unionByName(replacing.withColumn("_present", F.lit(False)), allowMissingColumns=True)
+        rows = rows.withColumn("_write_no", F.lit(self._next_number()))
+        if self.exists() and len(self._current_folders()) >= self.max_parts:
+            self._parts.replace(self._winners(rows.unionByName(self._parts.read())))
+        else:
+            self._parts.append(rows)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.keys, [*self.newest_by, "_write_no"])
+        return latest_per_key(rows, self.keys, [*self.newest_by, "_write_no", "_present"]).where("_present")
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:

@@ -5,13 +5,14 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddsmith.execution import cached, join_side
 from oddsmith.operators.encoding import Encoder
 from oddsmith.operators.logistic import OneClassError, fit_logistic
 from oddsmith.operators.saved_models import SavedModels
 from oddsmith.operators.tables import latest_per_key
 from oddsmith.plans.campaigns import RECIPE, clean, derive, encode
 from oddsmith.plans.classifier import SuccessClassifier
-from oddsmith.sources.stored import KeyedTable, StoredDocument
+from oddsmith.sources.stored import KeyedTable, StoredDocument, StoredTable
 from oddsmith.streaming.job import StreamingJob
 
 log = logging.getLogger(__name__)
@@ -68,11 +69,12 @@ class RunningModel(StreamingJob):
         usable = encode(clean(records, "row_id"), encoder).where("complete")
         super().__init__(usable.select("row_id", "label", "features"), output_folder)
         self.encoder = encoder
-        self.training_rows = KeyedTable(self.spark, f"{output_folder}/training_rows", ["row_id"])
+        self.training_rows = StoredTable(self.spark, f"{output_folder}/training_rows")
         self.published = StoredDocument(self.spark, f"{output_folder}/model")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.training_rows.upsert(batch)
+        with cached(batch):
+            self.training_rows.append(self._unseen(batch).dropDuplicates(["row_id"]))
         earlier = self.classifier().model if self.published.exists() else None
         try:
             model = fit_logistic(self.training_rows.read(), start=earlier)
@@ -89,3 +91,10 @@ class RunningModel(StreamingJob):
         model = self.classifier().model
         coefficients = model.coefficients(self.spark, self.encoder.names)
         return coefficients.withColumn("train_rows", F.lit(model.train_rows).cast("bigint"))
+
+    def _unseen(self, batch: DataFrame) -> DataFrame:
+        """The rows whose ids are new. Of the stored rows only the ids are read, and none is shuffled."""
+        if not self.training_rows.exists():
+            return batch
+        known = self.training_rows.read().select("row_id").join(join_side(batch.select("row_id")), "row_id", "semi")
+        return batch.join(join_side(known), "row_id", "anti")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.execution import cached
+from oddsmith.execution import cached, join_side
 from oddsmith.functions.metrics import metric_columns
 from oddsmith.operators.evaluation import confusion_counts
 from oddsmith.plans.campaigns import SCREENING_FOLDS
-from oddsmith.plans.score_log import RUN_KEY, complete_runs, latest_scores, score_table, summarize_runs
+from oddsmith.plans.score_log import RUN_KEY, SCORE_KEY, latest_scores, summarize_runs
 from oddsmith.sources.stored import KeyedTable
 from oddsmith.streaming.job import StreamingJob
 
@@ -39,17 +39,14 @@ class RunningScores(StreamingJob):
     def __init__(self, fold_log: DataFrame, output_folder: str):
         super().__init__(summarize_runs(fold_log).where(F.col("folds") >= SCREENING_FOLDS), output_folder)
         self.runs = KeyedTable(self.spark, f"{output_folder}/runs", RUN_KEY)
-        self.scores = score_table(self.spark, f"{output_folder}/scores")
+        self.scores = KeyedTable(self.spark, f"{output_folder}/scores", SCORE_KEY)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            overfull = batch.where(F.col("folds") > SCREENING_FOLDS).count()
             self.runs.upsert(batch)
-            if overfull:
-                # A sixteenth fold voids a run that may be showing, so an earlier run has to come back.
-                self.scores.replace(latest_scores(self.runs.read()))
-            else:
-                self.scores.upsert(complete_runs(batch))
+            affected = join_side(batch.select(*SCORE_KEY).distinct())
+        # A sixteenth fold voids a run that may be showing, so an earlier run has to come back, or the row to go.
+        self.scores.upsert(latest_scores(self.runs.read(affected)), replacing=affected)
 
     def result(self) -> DataFrame:
         return self.scores.read()

@@ -18,7 +18,7 @@ from oddsmith.streaming.campaigns import LatestScores, RunningModel, RunningScal
 from oddsmith.streaming.exports import ExportIngest
 from oddsmith.streaming.logs import DailyMetrics, RunningScores
 from tests import brute_force
-from tests.awkward_tables import export_files, write_files
+from tests.awkward_tables import HEADER, csv_record, export_files, write_files
 from tests.comparing import assert_matches_sql, assert_same_rows, values
 
 MONTH = 30 * 86_400
@@ -87,15 +87,29 @@ def test_running_scores_even_if_a_sixteenth_fold_comes_last(deliver, awkward_dir
     assert_matches_sql(scores, scores_sql.LATEST_SCORES, awkward_dir)
 
 
+def test_a_voided_run_rewrites_only_its_own_score_row(spark, awkward_dir, tmp_path):
+    log, feed = read_table(spark, awkward_dir, "fold_scores"), str(tmp_path / "fold_scores.parquet")
+    sixteenth = log.where("study_id = -1 AND feature = 'late starter' AND fold = 0").replace(0, 15, "fold")
+    counts = []
+    for rows in (log, sixteenth):
+        rows.write.mode("append").parquet(feed)
+        job = RunningScores(stream_table(spark, str(tmp_path), "fold_scores"), str(tmp_path / "out"))
+        counts.append(job.catch_up().count())
+    assert counts[1] == counts[0] - 1
+    assert spark.read.parquet(str(max(tmp_path.glob("out/scores/0*")))).count() == 1
+
+
 def test_latest_scores(spark, deliver, awkward_dir):
     terms = read_table(spark, awkward_dir, "model_terms")
     scores = deliver("new_campaigns", lambda feed, folder: LatestScores(feed, terms, folder))
     assert_matches_sql(scores, streams_sql.LATEST_CAMPAIGN_SCORES, awkward_dir)
 
 
-def test_running_model(spark, deliver, awkward_dir, local):
+def test_running_model(spark, deliver, awkward_dir, local, tmp_path):
     encoder = campaign_study(spark, awkward_dir).encoder
     assert_is_the_optimum(deliver("new_campaigns", lambda feed, folder: RunningModel(feed, encoder, folder)), local)
+    written = spark.read.parquet(str(tmp_path / "out" / "training_rows" / "*")).select("row_id")
+    assert written.count() == written.distinct().count()
     assert_is_the_optimum(streams.stream_refit_logreg(spark, awkward_dir), local)
 
 
@@ -111,7 +125,9 @@ def test_no_model_is_published_until_both_outcomes_have_occurred(spark, awkward_
 
 
 def test_export_ingest(spark, awkward_dir, tmp_path):
-    files = export_files(awkward_dir)
+    unseen_by_spark = [".c.csv", "_b.csv", "_k=v.csv", "_old/e.csv", "at 03:20.csv"]
+    files = export_files(awkward_dir) | dict.fromkeys(unseen_by_spark, f"{HEADER}\n{csv_record()}")
+    files |= {f"empty {number}.csv": "" for number in range(9)}
     paths = sorted(files, reverse=True)
 
     def arrive(*chosen):
