@@ -1,16 +1,23 @@
 """Applying linear models that are stored as a table of terms."""
 
+import json
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from oddsmith.execution import join_side
+from oddsmith.execution import collect_at_most, local_table
 from oddsmith.functions.columns import as_category, column
 from oddsmith.functions.metrics import EPSILON
 from oddsmith.operators.encoding import Recipe
 
 INTERCEPT = "intercept"
+MAX_TERMS = 200_000
+
+_TERM = "struct<center: double, spread: double, weight: double>"
+_MODELS = f"array<struct<model_id: string, numeric: array<{_TERM}>, indicators: map<string, double>, constant: double>>"
 
 
 class SavedModels:
@@ -20,53 +27,47 @@ class SavedModels:
     counts as 1. A term names a numeric column of the recipe, an indicator ``<column>_<level>``, or the
     intercept, whose value is 1. Any other term has the value 0.
 
-    Rows and models meet in a join on the term. A row lists only its numeric terms and the indicators that
-    are 1; what the other terms add at 0 is the same for every row, and is added once, with the intercept.
+    The terms, of which there may be ``MAX_TERMS``, become a constant of the plan. Scoring is thus a projection.
     """
 
     def __init__(self, terms: DataFrame, recipe: Recipe):
         self.recipe = recipe
-        distinct = terms.dropDuplicates(["model_id", "term"]).selectExpr(
-            "model_id", "term", "center", "if(spread = 0, 1D, spread) AS spread", "weight"
-        )
-        numeric = F.col("term").isin(*recipe.numeric)
-        varying = distinct.withColumn("center", F.when(numeric, F.col("center")).otherwise(0.0))
-        at_zero = F.when(numeric, 0.0).otherwise(_contribution(F.lit(0.0)))
-        constant = (
-            distinct.groupBy("model_id")
-            .agg(F.sum(at_zero).alias("weight"))
-            .withColumns({"term": F.lit(INTERCEPT), "center": F.lit(0.0), "spread": F.lit(1.0)})
-        )
-        self.terms = join_side(varying.unionByName(constant))
-        self.model_ids = constant.select("model_id")
+        by_model = defaultdict(dict)
+        for term in collect_at_most(terms, MAX_TERMS, "model terms"):
+            by_model[term.model_id][term.term] = term
+        self._id_type = terms.schema["model_id"].dataType
+        self._models = json.dumps([self._describe(*model) for model in by_model.items()])
+        self.model_ids = local_table(terms.sparkSession, zip(by_model), f"model_id {self._id_type.simpleString()}")
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """One row per model and input row, which the ``keep`` columns must tell apart.
+        """One row per model and input row, with the ``keep`` columns.
 
         ``prediction`` is 1 for a strictly positive ``score``. Both are null if a term's value is null.
         """
+        model = F.col("_model")
 
-        def entry(term: Column, value: Column) -> Column:
-            return F.struct(term.alias("term"), value.cast("double").alias("value"))
+        def numeric_part(position: int, name: str) -> Column:
+            term, value = model["numeric"][position], column(name).cast("double")
+            return F.when(term.isNull(), 0.0).otherwise(term["weight"] * (value - term["center"]) / term["spread"])
 
-        one = F.lit(1.0)
-        entries = [entry(F.lit(name), column(name)) for name in self.recipe.numeric]
-        entries += [entry(F.concat(F.lit(f"{name}_"), as_category(name)), one) for name in self.recipe.categorical]
-        entries += [entry(F.lit(INTERCEPT), one)]
+        def indicator_part(name: str) -> Column:
+            return F.coalesce(model["indicators"][F.concat(F.lit(f"{name}_"), as_category(name))], F.lit(0.0))
 
-        part = _contribution(F.col("value"))
-        total = F.sum(part)
+        parts = [numeric_part(position, name) for position, name in enumerate(self.recipe.numeric)]
+        parts += [*map(indicator_part, self.recipe.categorical), model["constant"]]
         # Parts that cancel must give exactly 0 in any order of summation, since the sign decides.
-        cancels = F.abs(total) < 4 * EPSILON * F.max(F.abs(part))
-        score = F.when(F.count(part) == F.count("*"), F.when(cancels, 0.0).otherwise(total))
+        cancels = F.abs(sum(parts)) < 4 * EPSILON * F.greatest(*map(F.abs, parts))
+        score = F.when(cancels, 0.0).otherwise(sum(parts))
         return (
-            rows.select(*keep, F.inline(F.array(*entries)))
-            .join(self.terms, "term")
-            .groupBy("model_id", *keep)
-            .agg(score.alias("score"))
+            rows.withColumn("_model", F.explode(F.from_json(F.lit(self._models), _MODELS)))
+            .select(model["model_id"].cast(self._id_type).alias("model_id"), *keep, score.alias("score"))
             .withColumn("prediction", (F.col("score") > 0).cast("int"))
         )
 
-
-def _contribution(value: Column) -> Column:
-    return F.col("weight") * (value - F.col("center")) / F.col("spread")
+    def _describe(self, model_id: object, terms: dict[str, Row]) -> dict:
+        """A model's numeric terms, what each indicator adds if it is 1, and what the rest adds for every row."""
+        scaled = {name: term.asDict() | {"spread": term.spread or 1.0} for name, term in terms.items()}
+        numeric = [scaled.pop(name, None) for name in self.recipe.numeric]
+        indicators = {name: term["weight"] / term["spread"] for name, term in scaled.items()}
+        constant = math.fsum(indicators[name] * ((name == INTERCEPT) - term["center"]) for name, term in scaled.items())
+        return {"model_id": str(model_id), "numeric": numeric, "indicators": indicators, "constant": constant}

@@ -43,13 +43,17 @@ def features_and_label(rows: DataFrame, label: str, keys: Sequence[str]) -> tupl
     return rows.select(*keys, column(label).cast("int").alias("label"), features.alias("features")), names
 
 
-def attach_label(rows: DataFrame, labels: DataFrame, key: str, row_key: str | None = None) -> DataFrame:
+def attach_label(
+    rows: DataFrame, labels: DataFrame, key: str, row_key: str | None = None, flag: str | None = None
+) -> DataFrame:
     """Give every row the ``label`` that ``labels``, with one row per key, has for it, or null.
 
-    If ``rows`` may repeat a key, ``row_key`` names a column that tells those rows apart.
+    If ``rows`` may repeat a key, ``row_key`` names a column that tells those rows apart. ``flag`` names a further
+    column to add, which tells a key that ``labels`` lacks from one whose label is null.
     """
-    lookup = labels.select(key, "label")
-    return salted_join(rows, lookup, key, row_key, "left") if row_key else rows.join(lookup, key, "left")
+    lookup = labels.select(key, "label", F.lit(True).alias("_found"))
+    joined = salted_join(rows, lookup, key, row_key, "left") if row_key else rows.join(lookup, key, "left")
+    return (joined.withColumn(flag, F.isnotnull("_found")) if flag else joined).drop("_found")
 
 
 def union_by_name(tables: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Judging earlier models by their logged predictions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oddsmith.functions import metrics
 from oddsmith.functions.numbers import round_score
@@ -64,10 +65,15 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged prediction with the outcome in its campaign's record, for checking the logged labels."""
-    logged = read_table(spark, data_dir, "predictions").select("prediction_id", "model_name", "row_id", "prediction")
+    """Checks the logged labels: every prediction's ``logged_label`` beside the ``label`` in its campaign's record.
+
+    ``matched`` tells whether there is such a record. ``agrees`` is null unless both labels are known.
+    """
+    log = read_table(spark, data_dir, "predictions")
+    logged = log.selectExpr("prediction_id", "model_name", "row_id", "prediction", "label AS logged_label")
     outcomes = read_table(spark, data_dir, "campaigns").select("row_id", campaigns.label())
-    return tables.attach_label(logged, outcomes, "row_id", row_key="prediction_id")
+    attached = tables.attach_label(logged, outcomes, "row_id", row_key="prediction_id", flag="matched")
+    return attached.withColumn("agrees", F.col("logged_label") == F.col("label"))
 
 
 def _counts(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:

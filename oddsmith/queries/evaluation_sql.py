@@ -113,5 +113,6 @@ summary AS (
 SELECT metric, model_name, folds, mean, error, rank FROM ({ranked("summary", "model_name")})"""
 
 PREDICTIONS_WITH_OUTCOMES = f"""
-SELECT row_id, prediction_id, model_name, prediction, {LABEL} AS label
-FROM predictions LEFT JOIN campaigns USING (row_id)"""
+SELECT p.row_id, prediction_id, model_name, prediction, p.label AS logged_label, c.label,
+    c.row_id IS NOT NULL AS "matched", p.label = c.label AS agrees
+FROM predictions p LEFT JOIN (SELECT row_id, {LABEL} AS label FROM campaigns) c ON p.row_id = c.row_id"""
