@@ -13,6 +13,7 @@ from oddsmith.functions.text import char_length, parent_category, word_count
 from oddsmith.operators.encoding import Encoder, Recipe
 from oddsmith.operators.splits import TRAIN, StratifiedFolds, holdout_side
 from oddsmith.operators.tables import filter_in
+from oddsmith.sources.stages import content_digest
 
 # The states of a finished campaign and their labels.
 OUTCOMES = {"failed": 0, "successful": 1}
@@ -154,6 +155,11 @@ class Study:
         cleaned = materialize(clean(spread(records), "row_id"))
         return cls(cleaned, RECIPE.fit(cleaned))
 
+    @cached_property
+    def digest(self) -> str:
+        """Changes with the campaigns, so that stored results can tell whether they still hold."""
+        return content_digest(self.cleaned)
+
     @cached_property
     def split_rows(self) -> DataFrame:
         """The model rows with their side in the main ``split``."""

@@ -12,7 +12,6 @@ from oddsmith.operators.logistic import LogisticModel, LogisticSpec, fit_logisti
 from oddsmith.operators.splits import TEST, TRAIN
 from oddsmith.operators.tuning import grid_search, parameter_grid
 from oddsmith.plans.campaigns import Study, encode
-from oddsmith.sources.stages import content_digest
 from oddsmith.sources.stored import StoredDocument, StoredTable
 
 COMPONENTS = 20
@@ -27,7 +26,7 @@ TUNING_GRID = parameter_grid(
 
 def tune(study: Study, folder: str) -> DataFrame:
     """Rank the grid's candidates, reusing the fold accuracies that ``folder`` holds for these very campaigns."""
-    fold_results = StoredTable(study.cleaned.sparkSession, f"{folder}/grid_folds/{content_digest(study.cleaned)}")
+    fold_results = StoredTable(study.cleaned.sparkSession, f"{folder}/grid_folds/{study.digest}")
     return grid_search(study.tuning_rows, TUNING_GRID, fold_results)
 
 

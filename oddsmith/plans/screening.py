@@ -65,21 +65,28 @@ def screen_missing_features(
     """Add the features that ``scores`` lacks, marked as ``written_by`` this run, and return their names.
 
     Rows are stored ``batch_size`` features at a time, all or none, so a run that is cut short, or that
-    ``stop_after`` so many features, loses at most the batch at hand.
+    ``stop_after`` so many features, loses at most the batch at hand. A row counts only if it was
+    ``scored_on`` these very campaigns.
     """
-    done = {row.feature for row in _current(scores, study).select("feature").collect()} if scores.exists() else set()
+    stored = current_scores(scores, study).select("feature").collect() if scores.exists() else []
+    done = {row.feature for row in stored}
     missing = [feature for feature in study.encoder.features if feature.name not in done][:stop_after]
     log.info("%d features are stored, and %d will be screened.", len(done), len(missing))
     for first in range(0, len(missing), batch_size):
         batch = feature_scores(study, method, missing[first : first + batch_size])
-        scores.upsert(batch.withColumn("written_by", F.lit(run_no)))
+        scores.upsert(batch.withColumns({"written_by": F.lit(run_no), "scored_on": F.lit(study.digest)}))
     return [feature.name for feature in missing]
 
 
 def rescreen(study: Study, method: Method, scores: KeyedTable) -> DataFrame:
     """Screen all features into ``scores``, replacing their earlier rows, and return their stored rows."""
-    scores.upsert(feature_scores(study, method))
-    return _current(scores, study)
+    scores.upsert(feature_scores(study, method).withColumn("scored_on", F.lit(study.digest)))
+    return current_scores(scores, study)
+
+
+def current_scores(scores: KeyedTable, study: Study) -> DataFrame:
+    """The stored rows that were scored on the campaigns of ``study``."""
+    return scores.read().where(F.col("scored_on") == study.digest).drop("scored_on")
 
 
 def rank_all_columns(records: DataFrame) -> DataFrame:
@@ -118,9 +125,5 @@ def _points(rows: DataFrame, method: Method, features: Sequence[Feature]) -> Dat
     return materialize(screening.merge_equal_points(screening.to_points(rows, values), _BY_FEATURE))
 
 
-def _current(scores: KeyedTable, study: Study) -> DataFrame:
-    return scores.read().where(F.col("feature").isin(study.encoder.names))
-
-
 def _named(table: DataFrame, names: Sequence[str]) -> DataFrame:
     return table.withColumn("position", name_at("position", names)).withColumnRenamed("position", "feature")

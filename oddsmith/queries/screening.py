@@ -66,10 +66,10 @@ def screen_vector_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def resume_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_screening(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A screening in three runs: one stops after the numeric features, one adds the rest, one finds no work."""
     study = campaign_study(spark, data_dir)
-    scores = KeyedTable(spark, scratch_folder(spark, "scores"), ["feature"])
+    scores = KeyedTable(spark, output or scratch_folder(spark, "scores"), ["feature"])
     for run_no, stop_after in enumerate((len(RECIPE.numeric), None, None), 1):
         screening.screen_missing_features(study, CENTERED, scores, run_no, stop_after=stop_after)
-    return scores.read().select("feature", "written_by", *SUMMARY_COLUMNS)
+    return screening.current_scores(scores, study).select("feature", "written_by", *SUMMARY_COLUMNS)

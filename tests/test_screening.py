@@ -9,6 +9,7 @@ from numpy.testing import assert_allclose
 from oddsmith.execution import local_table
 from oddsmith.operators import screening as operators
 from oddsmith.operators.balanced_screening import balanced_fits, balanced_rules
+from oddsmith.plans.campaigns import Study
 from oddsmith.plans.screening import CENTERED, screen_missing_features
 from oddsmith.queries import screening
 from oddsmith.queries.inputs import campaign_study
@@ -114,3 +115,5 @@ def test_a_restart_screens_only_the_missing_features(spark, awkward_dir, local,
     assert screen_missing_features(study, CENTERED, scores, 2) == local.names[3:]
     assert screen_missing_features(study, CENTERED, scores, 3) == []
     assert sorted(values(scores.read().select("feature"))) == sorted(local.names)
+    changed = Study(study.cleaned.where("row_id != -1"), study.encoder)
+    assert screen_missing_features(changed, CENTERED, scores, 4) == local.names
