@@ -1,7 +1,7 @@
 """Principal components: centred, not whitened, and with repeatable signs.
 
-Spark reduces the rows to a covariance matrix, or for very wide rows to its product with a few vectors. Only
-that model-sized result is decomposed locally.
+Spark reduces the rows to a covariance matrix in ``fit_pca``, and to its product with a few vectors in
+``fit_leading_axes``. Only that model-sized result is decomposed locally.
 """
 
 from collections.abc import Sequence
@@ -17,8 +17,6 @@ from oddsmith.execution import cached, local_table
 from oddsmith.operators.leaderboards import RANKING_DECIMALS
 from oddsmith.operators.moments import Moments, moments
 
-# Beyond this width a covariance matrix per task costs more than a few passes with thin matrices.
-MAX_EXACT_WIDTH = 1024
 _OVERSAMPLING = 10
 # Variances count as equal within this share of the largest.
 _EQUAL_VARIANCE = 1e-13
@@ -104,14 +102,12 @@ def fit_pca(rows: DataFrame) -> Pca:
 
 
 def fit_leading_axes(rows: DataFrame, components: int, width: int, tolerance: float = 1e-4, seed: int = 0) -> Pca:
-    """The leading components of vectors of any ``width``.
+    """The leading components, approximately, without forming the covariance matrix of the ``width`` columns.
 
-    Narrow vectors are decomposed exactly. Wide ones go through block Krylov iteration (Musco and Musco,
-    2015), which stops when a pass adds less than ``tolerance`` to the explained variance. Either way the
-    variances are the true ones along the returned axes.
+    Block Krylov iteration (Musco and Musco, 2015) stops when a pass adds less than ``tolerance`` to the explained
+    variance. The variances are the true ones along the returned axes. Prefer it to ``fit_pca`` from about a
+    thousand columns on.
     """
-    if width <= MAX_EXACT_WIDTH:
-        return fit_pca(rows).leading(components)
     with cached(rows.select("features")) as vectors:
         n, mean = _count_and_mean(vectors)
         basis = images = np.empty((width, 0))

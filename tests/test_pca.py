@@ -91,9 +91,7 @@ def test_a_repeated_or_empty_update_changes_nothing(spark, awkward_dir, tmp_path
     assert ComponentSpace.load(spark, path).pca.to_dict() == once.pca.to_dict()
 
 
-@pytest.mark.parametrize("exact_width", [pca.MAX_EXACT_WIDTH, 8])
-def test_leading_axes_of_the_embeddings(spark, awkward_dir, monkeypatch, exact_width):
-    monkeypatch.setattr(pca, "MAX_EXACT_WIDTH", exact_width)
+def test_leading_axes_of_the_embeddings(spark, awkward_dir):
     x = np.array(values(usable_vectors(spark, awkward_dir).select("features")))
     found = components.pca_vectors_approx(spark, awkward_dir).toPandas()
     leading = found.pivot(index="component", columns="dimension", values="loading").to_numpy()
@@ -105,7 +103,7 @@ def test_leading_axes_of_the_embeddings(spark, awkward_dir, monkeypatch, exact_w
 
 @pytest.mark.parametrize("rank", [3, 300])
 def test_leading_axes_of_vectors_too_wide_for_a_covariance_matrix(spark, rank):
-    random, width = np.random.default_rng(1), pca.MAX_EXACT_WIDTH + 76
+    random, width = np.random.default_rng(1), 1100
     x = random.normal(size=(300, rank)) @ random.normal(size=(rank, width)) + 50
     found = pca.fit_leading_axes(as_rows(spark, x), 5, width)
     assert_allclose(found.axes @ found.axes.T, np.eye(5), atol=1e-9)
