@@ -34,9 +34,10 @@ _WORDS_PER_UNIT = 100
 class ToxicitySpec:
     """How to train.
 
-    The classifier is fitted in one process, on a sample of about ``max_positives`` toxic and ``max_unlabelled``
-    unlabelled texts at most, chosen by their hash. Its features are the ``max_cues`` terms that most clearly favour
-    the toxic texts, by counts over all texts; a term needs a log-likelihood ratio of ``min_evidence``.
+    The classifier is fitted in one process, on a sample of distinct texts that are chosen by their hash: about
+    ``max_positives`` toxic and ``max_unlabelled`` unlabelled ones at most. Its features are the ``max_cues`` terms that
+    most clearly favour the toxic texts, by counts over all texts. A term needs the log-likelihood ratio
+    ``min_evidence``.
     """
 
     max_positives: int = 10_000
@@ -72,8 +73,8 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from toxic texts and from a fair draw of all texts, of which the share ``prior`` is toxic.
 
-    Null texts are left out and repeated ones count each time. If either table is empty, or no term tells them
-    apart, every text scores ``prior``.
+    Null texts are left out. Repeated ones count each time in choosing the cues, and once in the sample. If either
+    table is empty, or no term tells them apart, every text scores ``prior``.
     """
     if not 0 < prior < 1:
         raise ValueError("The prior must lie strictly between 0 and 1.")
@@ -86,9 +87,14 @@ def fit_toxicity_model(
         if not len(cues):
             return ToxicityModel(cues, np.zeros(0), math.log(prior / (1 - prior)))
         share = F.when(F.col("toxic"), spec.max_positives / sizes[0]).otherwise(spec.max_unlabelled / sizes[1])
-        sample = _features(texts.where(F.pmod(F.xxhash64("text"), F.lit(2**32)) < share * 2**32), cues).toArrow()
+        drawn = texts.withColumn("lot", F.xxhash64("text")).where(F.col("lot") / 2.0**64 + 0.5 <= share)
+        sample = _features(drawn, cues).dropDuplicates(["toxic", "lot"]).toArrow().sort_by("lot").sort_by("toxic")
     matrix = pc.list_parent_indices(sample["columns"]), *map(pc.list_flatten, (sample["columns"], sample["values"]))
-    fitted = minimize_risk(*map(np.asarray, matrix), np.asarray(sample["toxic"]), len(cues), prior, spec)
+    toxic = np.asarray(sample["toxic"], bool)
+    # By chance the sample may hold more toxic texts than the prior says, and the surplus would be learned as clean.
+    # The non-negative risk absorbs the opposite error, so two standard errors are allowed for.
+    allowance = 2 * math.sqrt(prior * (1 - prior) / max(np.count_nonzero(~toxic), 1))
+    fitted = minimize_risk(*map(np.asarray, matrix), toxic, len(cues), min(prior + allowance, (1 + prior) / 2), spec)
     return ToxicityModel(cues, fitted[:-1], float(fitted[-1]))
 
 
@@ -152,7 +158,7 @@ def _features(texts: DataFrame, cues: np.ndarray) -> DataFrame:
         return [to_lists(part, np.bincount(rows, minlength=len(values))) for part in entries]
 
     features = text_function(sparse_rows, "columns array<bigint>, values array<double>")("text")
-    return texts.select("toxic", features.alias("features")).select("toxic", "features.*")
+    return texts.withColumn("features", features).select("toxic", "lot", "features.*")
 
 
 def _find_cues(texts: DataFrame, positives: int, unlabelled: int, spec: ToxicitySpec) -> np.ndarray:
