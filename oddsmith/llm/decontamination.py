@@ -8,7 +8,8 @@ finds every region that can hold a match, and a banded alignment decides. See Ra
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.batches import to_lists
+from oddsmith.execution import join_side, materialize
 from oddsmith.functions.columns import column
 from oddsmith.llm.arrays import as_code_points, distinct, offsets_of, owners_of, ranges, weighted_slices
 from oddsmith.llm.rows import Carried, text_function, valid_text
@@ -54,7 +56,7 @@ def find_contamination(
     Equal passages count once and name all their items; null item ids are not listed. Null and empty texts are
     clean, and ``min_edits`` is null for a clean text.
 
-    The documents are not shuffled. The benchmark is indexed and broadcast in blocks of about ``block_chars``.
+    The benchmark is indexed and broadcast in blocks of about ``block_chars``, with one pass over the texts for each.
     """
     if not 0 <= edit_rate < 0.5 or min(passage_length, min_length) < 1:
         raise ValueError("The edit rate must be at least 0 and below 0.5, and the lengths must be positive.")
@@ -69,7 +71,9 @@ def find_contamination(
         return text_function(lambda texts: [_Index(*shared.value).search(texts)], schema, 1 << 20)("text")["matches"]
 
     carried = Carried(docs, text=valid_text(text))
-    searched = carried.rows.withColumn("matches", F.concat(*map(matches_in, range(blocks))))
+    searched = carried.rows.withColumn("matches", matches_in(0))
+    if blocks > 1:
+        searched = _with_further_matches(searched, carried.rows, map(matches_in, range(1, blocks)))
     results = {
         "contaminated": F.size("matches") > 0,
         "n_passages": F.size("matches"),
@@ -79,6 +83,16 @@ def find_contamination(
     return carried.restore(searched, results)
 
 
+def _with_further_matches(searched: DataFrame, texts: DataFrame, searches: Iterable[Column]) -> DataFrame:
+    """Run the searches one by one, so that no task holds more than one index, and add their few findings."""
+    digest = F.sha2("text", 256).alias("digest")
+    passes = (texts.select(digest, search.alias("more")) for search in searches)
+    found = [materialize(rows.where("size(more) > 0").distinct()) for rows in passes]
+    merged = reduce(DataFrame.union, found).groupBy("digest").agg(F.flatten(F.collect_list("more")).alias("more"))
+    joined = searched.select("*", digest).join(join_side(merged), "digest", "left")
+    return joined.withColumn("matches", F.concat("matches", F.coalesce("more", F.array())))
+
+
 def _normalized(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Code points and offsets of the lower-cased texts, with one blank for each run of white space."""
     points, offsets = as_code_points(pc.utf8_lower(texts))
