@@ -89,7 +89,7 @@ class StoredDocument(_Versioned):
         filesystem.write_text(self.spark, f"{folder}/{_MARKER}", "")
 
     def load(self) -> dict:
-        return json.loads(filesystem.read_text(self.spark, f"{self._current_folders()[-1]}/document.json"))
+        return json.loads(filesystem.read_bytes(self.spark, f"{self._current_folders()[-1]}/document.json"))
 
 
 class StoredTable(_Versioned):
