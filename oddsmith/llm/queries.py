@@ -99,7 +99,7 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the runs of 20 words that have occurred before."""
     cleaned = remove_repeated_passages(corpus_table(spark, data_dir, "documents"), window=20)
     single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
-    digest = F.sha2(single_spaced, 256).alias("kept_sha256")
+    digest = F.sha2(F.coalesce(single_spaced, F.lit("")), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", F.expr(f"{_SPAN_TOTAL} AS n_removed"), digest)
 
 
