@@ -1,8 +1,9 @@
 """Bringing together rows that share a token, in tasks of bounded size and without listing their pairs.
 
-Every row joins the cell of a leader: the row of highest rank among all that share a token with it. A group of near
-copies thus becomes one cell, however many tokens its rows share. Cells are cut into blocks, and two blocks form a
-tile if their cells have a token in common. So two rows with a common token meet in exactly one tile.
+Every row follows the row of highest rank that shares a token with it, and joins the cell of the leader to which that
+leads. A group of near copies thus becomes one cell, however many tokens its rows share. Cells are cut into blocks,
+and two blocks form a tile if their cells have a token in common. So two rows with a common token meet in exactly one
+tile.
 
 The exception is the core of a cell too large for one block: the rows so close to the leader that the caller knows
 all it needs about their pairs. Core rows never meet each other, so a huge group of near copies costs linear work.
@@ -21,6 +22,8 @@ from oddsmith.llm.arrays import run_offsets, whole_groups
 
 BLOCK_ROWS = 1024
 BLOCK_BYTES = 1 << 22
+# How often rows pass on to their leader's leader. It affects how many cells there are, never which pairs meet.
+_PROMOTIONS = 3
 
 
 def choose_leaders(postings: DataFrame) -> DataFrame:
@@ -32,7 +35,12 @@ def choose_leaders(postings: DataFrame) -> DataFrame:
     postings = materialize(postings.join(shared, "token"))
     heads = materialize(postings.groupBy("token").agg(F.max(F.struct("rank", "key")).alias("head")))
     by_key = postings.join(heads, "token").groupBy("key")
-    return by_key.agg(F.max("head")["key"].alias("leader"), F.collect_list("token").alias("tokens"))
+    led = materialize(by_key.agg(F.max("head")["key"].alias("leader"), F.collect_list("token").alias("tokens")))
+    for _ in range(_PROMOTIONS):
+        followers = led.where("key != leader").selectExpr("key AS leader", "leader AS above")
+        promoted = led.join(followers, "leader", "left").withColumn("leader", F.coalesce("above", "leader"))
+        led = materialize(promoted.drop("above"))
+    return led
 
 
 class Tiles:
