@@ -107,7 +107,7 @@ def near_duplicate_vectors(
         "component_id": F.expr("IF(component IS NULL, id, component_id)"),
         "kept": F.coalesce("component", "key") == F.col("key"),
     }
-    return keyed.restore(keyed.rows.join(distil(vectors.sparkSession, find_groups), "key", "left"), results)
+    return keyed.restore(keyed.joined_with(distil(vectors.sparkSession, find_groups)), results)
 
 
 def _verified_links(points: DataFrame, tables: SignTables, threshold: float) -> DataFrame:

@@ -70,17 +70,17 @@ def near_duplicates(
     keyed = Keyed(docs, id_column, column(text).cast("string"))
     groups = distil(docs.sparkSession, lambda: keyed.with_component_ids(_components(keyed.rows, spec)))
     results = {name: F.col(name) for name in ("n_shingles", "component_id")}
-    return keyed.restore(keyed.rows.join(groups, "key"), results | {"kept": F.col("key") == F.col("component")})
+    return keyed.restore(keyed.joined_with(groups), results | {"kept": F.col("key") == F.col("component")})
 
 
 def _components(texts: DataFrame, spec: MinHashSpec) -> DataFrame:
     """For each ``key``, its ``n_shingles`` and the least key of its ``component``."""
     sign = text_function(lambda part: _sign(part, spec), "n_shingles bigint, digest binary, signature array<bigint>")
     signed = materialize(texts.select("key", sign("content").alias("signed")).select("key", "signed.*"))
-    firsts = materialize(signed.where("n_shingles > 0").groupBy("digest").agg(F.min("key").alias("node")))
-    sets = signed.join(firsts.select(F.col("node").alias("key")), "key").select("key", "signature")
+    by_set = signed.where("n_shingles > 0").groupBy("digest")
+    sets = materialize(by_set.agg(F.min("key").alias("key"), F.first("signature").alias("signature")))
     reached = connected_components(_links(sets, texts, spec))
-    classes = materialize(firsts.join(reached, "node", "left"))
+    classes = materialize(sets.select("digest", F.col("key").alias("node")).join(reached, "node", "left"))
     component = F.coalesce("component", "node", "key").alias("component")
     return signed.join(classes, "digest", "left").select("key", "n_shingles", component)
 

@@ -30,6 +30,8 @@ def text_function(compute: Callable[..., Sequence], schema: str, limit: int = SL
     def in_slices(*columns: pa.Array) -> pa.Array:
         parts = (compute(*(values[rows] for values in columns)) for rows in text_slices(columns[0], limit))
         structs = [pa.record_batch(list(part), schema=fields).to_struct_array() for part in parts]
+        # Spark reuses its Python workers, which would otherwise hold on to their peak memory for later jobs.
+        pa.default_memory_pool().release_unused()
         return flat(pa.chunked_array(structs, pa.struct(fields)))
 
     # Marked like this, the function is not run a second time for a filter on its result.
@@ -83,6 +85,10 @@ class Keyed(Carried):
             ordered = self.rows.orderBy(F.asc_nulls_last("id"), F.asc_nulls_last("content"))
             self.rows = materialize(ordered.withColumn("key", F.monotonically_increasing_id()))
 
+    def joined_with(self, findings: DataFrame) -> DataFrame:
+        """All rows with what was found for their ``key``, if anything. A hash join spares sorting the contents."""
+        return self.rows.join(findings.hint("shuffle_hash"), "key", "left")
+
     def with_component_ids(self, components: DataFrame) -> DataFrame:
         """To rows of ``key`` and ``component``, add the id that the latter key stands for as ``component_id``."""
         if self._ids_are_keys:

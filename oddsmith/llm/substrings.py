@@ -52,7 +52,7 @@ def remove_repeated_passages(
     keyed = Keyed(docs, id_column, column(text).cast("string"))
     repeats = distil(docs.sparkSession, lambda: spans_by_key(_repeated_spans(keyed.rows, window)))
     cut = text_function(_cut, f"kept string, n_words bigint, spans {SPANS}")
-    return keyed.restore_with_fields(keyed.rows.join(repeats, "key", "left"), cut("content", "spans"), kept=text)
+    return keyed.restore_with_fields(keyed.joined_with(repeats), cut("content", "spans"), kept=text)
 
 
 def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
