@@ -79,7 +79,7 @@ def _components(texts: DataFrame, spec: MinHashSpec) -> DataFrame:
     signed = materialize(texts.select("key", sign("content").alias("signed")).select("key", "signed.*"))
     by_set = signed.where("n_shingles > 0").groupBy("digest")
     sets = materialize(by_set.agg(F.min("key").alias("key"), F.first("signature").alias("signature")))
-    reached = connected_components(_links(sets, texts, spec))
+    reached = connected_components(materialize(_links(sets, texts, spec)))
     classes = materialize(sets.select("digest", F.col("key").alias("node")).join(reached, "node", "left"))
     component = F.coalesce("component", "node", "key").alias("component")
     return signed.join(classes, "digest", "left").select("key", "n_shingles", component)

@@ -35,12 +35,12 @@ from oddsmith.llm.arrays import (
     weighted_slices,
 )
 from oddsmith.llm.rows import text_function, valid_text, with_fields
-from oddsmith.sources.filesystem import escape_glob
+from oddsmith.sources.filesystem import read_bytes
 
 # SentencePiece's sign for a blank. Here the blank itself marks the start of a word.
 _MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # So much text shares one trie.
-_TRIE_BYTES = 1 << 25
+_TRIE_BYTES = 1 << 24
 _ITEMS_AT_ONCE = 1 << 16
 
 
@@ -57,7 +57,7 @@ class PieceModel(NamedTuple):
 
 def load_model(spark: SparkSession, path: str) -> PieceModel:
     """Read a ``.model`` file from anywhere that Spark can read."""
-    return parse_model(bytes(spark.read.format("binaryFile").load(escape_glob(path)).first().content))
+    return parse_model(read_bytes(spark, path))
 
 
 def parse_model(serialized: bytes) -> PieceModel:
@@ -97,20 +97,8 @@ def encode(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
     as a blank, so a text that holds it fails the round trip.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
-
-    def encode_texts(texts: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
-        pieces = PieceModel(*shared.value)
-        words, counts = zip(*(_marked_words(texts[part], pieces.leading_blank) for part in text_slices(texts)))
-        words = pa.concat_arrays(words).dictionary_encode()
-        order = pc.sort_indices(words.dictionary)
-        by_word = _Lattice(pieces).segment_sorted(words.dictionary.take(order)).take(pc.sort_indices(order))
-        by_word = by_word.take(words.indices)
-        offsets = by_word.offsets.take(offsets_of(np.concatenate(counts)))
-        token_ids = pa.ListArray.from_arrays(offsets, by_word.values, mask=texts.is_null())
-        round_trip = pc.equal(_decode(token_ids, pieces), texts.cast(pa.binary())).fill_null(True)
-        return token_ids.value_lengths(), token_ids, flat(round_trip)
-
-    function = text_function(encode_texts, "n_tokens int, token_ids array<int>, round_trip boolean", _TRIE_BYTES)
+    schema = "n_tokens int, token_ids array<int>, round_trip boolean"
+    function = text_function(lambda texts: _encode(texts, PieceModel(*shared.value)), schema, _TRIE_BYTES)
     return with_fields(docs, function(valid_text(text)))
 
 
@@ -130,6 +118,18 @@ def decode(rows: DataFrame, model: PieceModel, token_ids: str = "token_ids", out
     return with_fields(rows, F.struct(F.make_valid_utf8(decoded.cast("string")).alias(output)))
 
 
+def _encode(texts: pa.Array, model: PieceModel) -> tuple[pa.Array, pa.Array, pa.Array]:
+    words, counts = zip(*(_marked_words(texts[part], model.leading_blank) for part in text_slices(texts)))
+    words = pa.chunked_array(words).dictionary_encode().chunks
+    order = pc.sort_indices(vocabulary := words[0].dictionary if words else pa.array([], pa.string()))
+    by_word = _Lattice(model).segment_sorted(vocabulary.take(order)).take(pc.sort_indices(order))
+    by_word = flat(pa.chunked_array([by_word.take(part.indices) for part in words], by_word.type))
+    offsets = by_word.offsets.take(offsets_of(np.concatenate(counts)))
+    token_ids = pa.ListArray.from_arrays(offsets, by_word.values, mask=texts.is_null())
+    round_trip = pc.equal(_decode(token_ids, model), texts.cast(pa.binary())).fill_null(True)
+    return token_ids.value_lengths(), token_ids, flat(round_trip)
+
+
 def _decode(token_ids: pa.ListArray, model: PieceModel) -> pa.ChunkedArray:
     surfaces = pa.array([*model.surfaces, "\N{REPLACEMENT CHARACTER}".encode()], pa.binary())
     # Where an ordinary piece opens a text, the blank that encoding has put before the text is left out.
