@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmith.execution import distil, materialize
+from oddsmith.execution import distil, join_side, materialize
 from oddsmith.llm.arrays import MULTIPLIER, as_code_points, ranges, scramble, text_slices, weighted_slices
 from oddsmith.llm.rows import Keyed, text_function, valid_text
 
@@ -40,17 +40,16 @@ def remove_repeated_lines(
     if max_edits < 0:
         raise ValueError("The number of edits must not be negative.")
     keyed = Keyed(docs, id_column, valid_text(text))
-    split = keyed.rows.withColumn("lines", F.split("content", "\n"))
-    removals = distil(docs.sparkSession, lambda: _removals(split.select("key", "lines"), max_edits))
-    marked = split.join(removals, "key", "left").withColumn("removed", F.coalesce("removed", F.array()))
+    lines = F.split("content", "\n").alias("lines")
+    removals = distil(docs.sparkSession, lambda: _removals(keyed.rows.select("key", lines), max_edits))
+    marked = keyed.joined_with(removals).withColumns({"lines": lines, "removed": F.coalesce("removed", F.array())})
     kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n])")
     results = {
         text: F.when(F.size("removed") > 0, F.array_join(kept, "\n")).otherwise(F.col("content")),
         "n_lines": F.coalesce(F.array_size("lines"), F.lit(0)).cast("bigint"),
         "n_removed": F.size("removed").cast("bigint"),
     }
-    # Splitting anew after the join keeps the lines from being shuffled beside their text.
-    return keyed.restore(marked.withColumn("lines", F.split("content", "\n")), results)
+    return keyed.restore(marked, results)
 
 
 def within_edits(one: str, other: str, edits: int) -> bool:
@@ -65,7 +64,8 @@ def within_edits(one: str, other: str, edits: int) -> bool:
 
 def _removals(texts: DataFrame, max_edits: int) -> DataFrame:
     """For each ``key`` that loses lines, their numbers as ``removed``."""
-    lines = texts.select("key", F.posexplode("lines").alias("number", "line")).where(F.col("line").rlike(r"\S"))
+    # Before a plain explode, Spark would split every text once more just to see whether it has lines.
+    lines = texts.select("key", F.posexplode_outer("lines").alias("number", "line")).where(F.col("line").rlike(r"\S"))
     digest = [F.xxhash64(F.lit(name), "line").alias(name) for name in _DIGEST]
     lines = lines.withColumn("length", F.length("line"))
     index = materialize(lines.select("key", "number", *digest, _segment_keys(max_edits).alias("segments")))
@@ -100,7 +100,7 @@ def _lines_sharing_a_segment(firsts: DataFrame, texts: DataFrame) -> DataFrame:
     shared = materialize(segments.groupBy("segment").count().where("count > 1").select("segment"))
     wanted = segments.join(shared, "segment").groupBy("key").agg(F.collect_set("number").alias("numbers"))
     chosen = F.inline(F.expr("transform(numbers, n -> struct(n AS number, lines[n] AS line))"))
-    return materialize(texts.join(wanted, "key").select("key", chosen))
+    return materialize(texts.join(join_side(wanted), "key").select("key", chosen))
 
 
 def _near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -114,8 +114,10 @@ def _near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
     variants = variants.select("variant", "gaps", F.struct("key", "number").alias("place"))
     shared = materialize(variants.groupBy("variant").count().where("count > 1").select("variant"))
     variants = materialize(variants.join(shared, "variant"))
-    earliest = materialize(variants.groupBy("variant", "gaps").agg(F.min("place").alias("earlier")).drop("gaps"))
-    pairs = variants.join(earliest, "variant").where("earlier < place").select("place", "earlier").distinct()
+    earliest = variants.groupBy("variant", "gaps").agg(F.min("place").alias("earlier"))
+    # A run of equal characters gives a line the same variant many times.
+    later, earliest = (materialize(side.drop("gaps").distinct()) for side in (variants, earliest))
+    pairs = later.join(earliest, "variant").where("earlier < place").select("place", "earlier").distinct()
     texts = lines.select(F.struct("key", "number").alias("place"), "line")
     pairs = pairs.join(texts.toDF("earlier", "other"), "earlier").join(texts, "place")
 
