@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.execution import distil, join_side, materialize
+from oddsmith.functions.columns import evaluated_once
 from oddsmith.llm.arrays import MULTIPLIER, as_code_points, ranges, scramble, text_slices, weighted_slices
 from oddsmith.llm.rows import Keyed, text_function, valid_text
 
@@ -40,13 +41,17 @@ def remove_repeated_lines(
     if max_edits < 0:
         raise ValueError("The number of edits must not be negative.")
     keyed = Keyed(docs, id_column, valid_text(text))
-    lines = F.split("content", "\n").alias("lines")
-    removals = distil(docs.sparkSession, lambda: _removals(keyed.rows.select("key", lines), max_edits))
-    marked = keyed.joined_with(removals).withColumns({"lines": lines, "removed": F.coalesce("removed", F.array())})
-    kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n])")
+    lines = F.split("content", "\n")
+    removals = distil(docs.sparkSession, lambda: _removals(keyed.rows.select("key", lines.alias("lines")), max_edits))
+    marked = keyed.joined_with(removals).withColumn("removed", F.coalesce("removed", F.array()))
+
+    def remaining_text(own: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(own) - 1), "removed")
+        return F.array_join(F.transform(kept, lambda number: own[number]), "\n")
+
     results = {
-        text: F.when(F.size("removed") > 0, F.array_join(kept, "\n")).otherwise(F.col("content")),
-        "n_lines": F.coalesce(F.array_size("lines"), F.lit(0)).cast("bigint"),
+        text: F.when(F.size("removed") > 0, evaluated_once(lines, remaining_text)).otherwise(F.col("content")),
+        "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("bigint"),
         "n_removed": F.size("removed").cast("bigint"),
     }
     return keyed.restore(marked, results)

@@ -43,5 +43,10 @@ def test_a_line_goes_exactly_if_an_earlier_one_is_within_the_bound(spark, max_ed
 
 def test_very_long_lines_are_compared_whole(spark):
     line = prose(random.Random(3), 12_000)
-    texts = [line, line[:-1], f"{line}!!", "=" * 5000, "=" * 5001]
+    texts = [line, line[:-1], f"{line}!!", "=" * 100_000, "=" * 100_001]
     assert by_id(remove_repeated_lines(documents(spark, texts)), "n_removed") == [0, 1, 0, 0, 1]
+
+
+def test_a_filter_on_the_result_does_not_split_a_text_once_for_each_of_its_lines(spark):
+    cleaned = remove_repeated_lines(documents(spark, ["first\n" + " \n" * 200_000 + "first\nlast"]))
+    assert by_id(cleaned.where("text LIKE '% \nlast'"), "n_lines", "n_removed") == [(200_003, 1)]
