@@ -2,8 +2,11 @@
 
 A suffix array finds only the repeats within its shard, so equal strings must land in the same one. Every window of
 the wanted length has an anchor, the least hash of its shorter substrings, which depends on nothing but its bytes.
-Consecutive windows with the same anchor form a fragment, and fragments are sharded by anchor. One whose anchor
-occurs nowhere else holds no repeat and is never moved. Hashes only route; what is removed is decided on the bytes.
+Consecutive windows with the same anchor form a fragment. One whose anchor occurs nowhere else holds no repeat and is
+never moved. All others go to their anchor's home: one of the stretches of text in which it occurs. The anchors of a
+repeated passage mostly have the same home, so its fragments travel as one piece.
+
+Hashes only route; what is removed is decided on the bytes.
 """
 
 from collections.abc import Iterator
@@ -23,6 +26,7 @@ from oddsmith.llm.spans import SPANS, cut_out, merge_span_lists, merge_spans, sp
 
 # The fragments of an anchor that has more than this many are cut again, with longer anchors.
 MAX_FRAGMENTS_PER_ANCHOR = 256
+_HOME_BYTES = 1 << 11
 _SHARD_BYTES = 1 << 20
 # Stands after each fragment of a shard. It keeps common prefixes short, and no result depends on it.
 _SEPARATOR = 0xFF
@@ -43,7 +47,7 @@ def remove_repeated_bytes(
     pieces = keyed.rows.select("key", F.lit(0).cast("bigint").alias("start"), "content")
     repeats = distil(docs.sparkSession, lambda: spans_by_key(_repeated_spans(pieces, length, (length + 2) // 3)))
     cut = text_function(_cut, f"n_bytes bigint, spans {SPANS}, kept_bytes binary")
-    return keyed.restore_with_fields(keyed.rows.join(repeats, "key", "left"), cut("content", "spans"))
+    return keyed.restore_with_fields(keyed.joined_with(repeats), cut("content", "spans"))
 
 
 def _repeated_spans(pieces: DataFrame, length: int, anchor_length: int) -> DataFrame:
@@ -51,49 +55,68 @@ def _repeated_spans(pieces: DataFrame, length: int, anchor_length: int) -> DataF
 
     A piece is the ``content`` of text ``key`` from byte ``start`` on. No window lies in two pieces.
     """
-    fragments = materialize(_fragments_with_shared_anchors(pieces, length, anchor_length))
-    sharded = fragments.where("NOT crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor")
-    spans = sharded.mapInArrow(lambda batches: _search(batches, length), "key bigint, start bigint, end bigint")
-    crowded = fragments.where("crowded").withColumn("digest", F.unhex(F.sha2("content", 256)))
+
+    def search(fragments: DataFrame) -> DataFrame:
+        sharded = fragments.repartition("home").sortWithinPartitions("home")
+        return sharded.mapInArrow(lambda batches: _search(batches, length), "key bigint, start bigint, end bigint")
+
+    shared = materialize(_fragments_with_shared_anchors(pieces, length, anchor_length))
+    spans, crowded = search(shared.where("home IS NOT NULL")), shared.where("home IS NULL")
     if crowded.isEmpty():
         return spans
     # Copies among them are merged before they are shuffled, and are repeats from end to end.
+    crowded = crowded.withColumn("digest", F.unhex(F.sha2("content", 256)))
     first = F.min(F.struct("key", "start", "content")).alias("first")
     kinds = materialize(crowded.groupBy("digest").agg(first, F.count("*").alias("copies")))
     copies = crowded.selectExpr("digest", "key", "start", "start + length(content) AS end")
     spans = spans.union(copies.join(kinds.where("copies > 1"), "digest").select(spans.columns))
     if anchor_length == length:
-        return spans
+        # Now the fragments of an anchor can differ only as runs of one byte do, in their length.
+        return spans.union(search(kinds.selectExpr("first.*", f"xxhash64(substr(first.content, 1, {length})) AS home")))
     return spans.union(_repeated_spans(kinds.select("first.*"), length, length - (length - anchor_length) // 4))
 
 
 def _fragments_with_shared_anchors(pieces: DataFrame, length: int, anchor_length: int) -> DataFrame:
-    """The fragments that may hold a repeat, as pieces with their ``anchor`` and whether that is ``crowded``."""
-    schema = "key bigint, start bigint, offset int, size int, anchor bigint, weight int"
+    """The fragments that may hold a repeat, as pieces with their ``home``. That is null if the anchor is crowded."""
+    schema = "key bigint, start bigint, offset int, windows int, anchor bigint, weight int"
     cuts = materialize(pieces.mapInArrow(lambda batches: _cut_at_anchors(batches, length, anchor_length), schema))
-    weights = cuts.groupBy("anchor").agg(F.sum("weight").alias("weight")).where("weight > 1")
-    shared = materialize(weights.select("anchor", (F.col("weight") > MAX_FRAGMENTS_PER_ANCHOR).alias("crowded")))
-    listed = F.collect_list(F.struct("offset", "size", "anchor", "crowded")).alias("cuts")
-    wanted = materialize(cuts.join(shared, "anchor").groupBy("key", "start").agg(listed))
-    fields = "c.anchor, c.crowded, start + c.offset AS start, substr(content, c.offset + 1, c.size) AS content"
-    return pieces.join(wanted, ["key", "start"]).selectExpr("key", f"inline(transform(cuts, c -> struct({fields})))")
+    weight, stretch = F.sum("weight"), F.xxhash64("key", "start", F.expr(f"offset DIV {_HOME_BYTES}"))
+    home = F.when(weight <= MAX_FRAGMENTS_PER_ANCHOR, F.min(stretch)).alias("home")
+    homes = materialize(cuts.groupBy("anchor").agg(home, weight.alias("total")).where("total > 1").drop("total"))
+
+    def go_together(one: str, other: str) -> str:
+        adjoin = f"{one}.offset + {one}.windows = {other}.offset AND {one}.windows < {length}"
+        return f"(({adjoin} AND {one}.home = {other}.home) IS TRUE)"
+
+    joined = f"""zip_with(
+        filter(cuts, (c, i) -> NOT {go_together("get(cuts, i - 1)", "c")}),
+        filter(cuts, (c, i) -> NOT {go_together("c", "get(cuts, i + 1)")}),
+        (a, z) -> struct(a.home, a.offset, z.offset + z.windows + {length - 1} - a.offset AS size)
+    )"""
+    listed = F.sort_array(F.collect_list(F.struct("offset", "windows", "home"))).alias("cuts")
+    wanted = cuts.join(homes, "anchor").groupBy("key", "start").agg(listed).withColumn("cuts", F.expr(joined))
+    fields = "c.home, start + c.offset AS start, substr(content, c.offset + 1, c.size) AS content"
+    with_cuts = pieces.join(materialize(wanted).hint("shuffle_hash"), ["key", "start"])
+    return with_cuts.selectExpr("key", f"inline(transform(cuts, c -> struct({fields})))")
 
 
 def _cut_at_anchors(batches: Iterator[pa.RecordBatch], length: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
     """Where the fragments lie. One in which the anchor stands twice may repeat itself, and so weighs 2."""
     choices = length - anchor_length + 1
+    reach = choices // 2 + 1
     for pieces in (batch[part] for batch in batches for part in arrays.text_slices(batch["content"], 1 << 16)):
         data, offsets = arrays.as_bytes(pieces["content"])
         hashes = arrays.window_hashes((data + np.uint64(1)) * arrays.MULTIPLIER, anchor_length)
-        anchors = arrays.window_minima(hashes, choices)
+        near = arrays.window_minima(hashes, reach)
+        further_on = near[choices - reach :]
+        anchors = np.minimum(near[: len(further_on)], further_on)
         stops = np.maximum(offsets[1:] - length + 1, offsets[:-1])
         edges = arrays.distinct(np.concatenate([arrays.run_offsets(anchors), offsets, stops]))
         rows = np.searchsorted(offsets, edges[:-1], "right") - 1
         inside = edges[:-1] < stops[rows]
         rows, starts, ends = rows[inside], edges[:-1][inside], edges[1:][inside]
-        # Every place at which an anchor stands is the least in the windows that begin or end near it.
-        reach = (choices + 1) // 2
-        near, is_low = arrays.window_minima(hashes, reach), np.zeros(len(hashes), bool)
+        # Wherever an anchor stands, it is the least of the ``reach`` hashes that begin or end there.
+        is_low = np.zeros(len(hashes), bool)
         is_low[: len(near)] = hashes[: len(near)] == near
         is_low[reach - 1 :] |= hashes[reach - 1 :] == near
         low, anchors = np.sort(hashes[is_low]), anchors[starts]
@@ -107,7 +130,7 @@ def _cut_at_anchors(batches: Iterator[pa.RecordBatch], length: int, anchor_lengt
                 "key": pieces["key"].take(rows[run]),
                 "start": pieces["start"].take(rows[run]),
                 "offset": (starts - offsets[rows[run]]).astype(np.int32),
-                "size": (np.minimum(ends[run] - starts, length) + length - 1).astype(np.int32),
+                "windows": np.minimum(ends[run] - starts, length).astype(np.int32),
                 "anchor": anchors[run].view(np.int64),
                 "weight": weights[run].astype(np.int32),
             }
@@ -115,11 +138,11 @@ def _cut_at_anchors(batches: Iterator[pa.RecordBatch], length: int, anchor_lengt
 
 
 def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Pack fragments that are sorted by anchor into shards of whole anchors, and search each shard."""
-    for batch in arrays.whole_groups(batches, "anchor"):
+    """Pack fragments that are sorted by home into shards of whole homes, and search each shard."""
+    for batch in arrays.whole_groups(batches, "home"):
         kinds = batch["content"].dictionary_encode().indices.to_numpy()
         is_new = np.diff(np.maximum.accumulate(kinds), prepend=-1) > 0
-        groups = arrays.run_offsets(batch["anchor"].to_numpy())
+        groups = arrays.run_offsets(batch["home"].to_numpy())
         sizes = np.add.reduceat(pc.binary_length(batch["content"]).to_numpy() * is_new, groups[:-1])
         for part in arrays.weighted_slices(sizes, _SHARD_BYTES):
             yield _search_shard(batch[groups[part.start] : groups[part.stop]], length)

@@ -65,4 +65,5 @@ def test_crowded_anchors_are_cut_again_without_losing_a_repeat(spark, monkeypatc
     rng = random.Random(length)
     line = prose(rng, 12)
     texts = [prose(rng, 4, "ab") + with_edits(rng, line, rng.randint(0, 3)) + prose(rng, 4, "ab") for _ in range(60)]
-    assert_like_brute_force(spark, [*texts, *[texts[0]] * 30, "Q"], length)
+    runs = ["=" * (length + surplus) for surplus in range(6)]
+    assert_like_brute_force(spark, [*texts, *[texts[0]] * 30, *runs, "Q"], length)
