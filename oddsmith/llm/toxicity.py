@@ -37,13 +37,14 @@ class ToxicitySpec:
     The classifier is fitted in one process, on a sample of distinct texts that are chosen by their hash: about
     ``max_positives`` toxic and ``max_unlabelled`` unlabelled ones at most. Its features are the ``max_cues`` terms that
     most clearly favour the toxic texts, by counts over all texts. A term needs the log-likelihood ratio
-    ``min_evidence``.
+    ``min_evidence``, and must multiply the odds that a text is toxic by ``min_odds_ratio``.
     """
 
     max_positives: int = 10_000
     max_unlabelled: int = 40_000
     max_cues: int = 5_000
     min_evidence: float = 4.0
+    min_odds_ratio: float = 3.0
     penalty: float = 1e-6
     steps: int = 400
     step_size: float = 0.1
@@ -83,7 +84,7 @@ def fit_toxicity_model(
         positives = materialize(positives)
         sizes = positives.count(), unlabelled.count()
         texts = positives.withColumn("toxic", F.lit(True)).union(unlabelled.withColumn("toxic", F.lit(False)))
-        cues = _find_cues(texts, *sizes, spec) if all(sizes) else np.zeros(0, np.int64)
+        cues = _find_cues(texts, *sizes, prior, spec) if all(sizes) else np.zeros(0, np.int64)
         if not len(cues):
             return ToxicityModel(cues, np.zeros(0), math.log(prior / (1 - prior)))
         share = F.when(F.col("toxic"), spec.max_positives / sizes[0]).otherwise(spec.max_unlabelled / sizes[1])
@@ -161,7 +162,7 @@ def _features(texts: DataFrame, cues: np.ndarray) -> DataFrame:
     return texts.withColumn("features", features).select("toxic", "lot", "features.*")
 
 
-def _find_cues(texts: DataFrame, positives: int, unlabelled: int, spec: ToxicitySpec) -> np.ndarray:
+def _find_cues(texts: DataFrame, positives: int, unlabelled: int, prior: float, spec: ToxicitySpec) -> np.ndarray:
     """The terms that most clearly stand in a greater share of the toxic texts than of the unlabelled ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,5 +184,7 @@ def _find_cues(texts: DataFrame, positives: int, unlabelled: int, spec: Toxicity
         F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0)
         for observed, expected in ((in_toxic, in_all * share), (in_all - in_toxic, in_all * (1 - share)))
     )
-    telling = counts.where((in_toxic > in_all * share) & (evidence >= spec.min_evidence))
-    return np.array([row.term for row in telling.orderBy(evidence.desc(), "term").take(spec.max_cues)], np.int64)
+    toxic_rate = in_toxic / positives
+    clean_rate = ((in_all - in_toxic) / unlabelled - prior * toxic_rate) / (1 - prior)
+    telling = counts.where((toxic_rate >= spec.min_odds_ratio * clean_rate) & (evidence >= spec.min_evidence))
+    return telling.orderBy(evidence.desc(), "term").limit(spec.max_cues).toArrow()["term"].to_numpy()
