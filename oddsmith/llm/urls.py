@@ -66,7 +66,9 @@ def fit_lexicon(
     words = docs.select(F.explode(F.regexp_extract_all(valid_text(text), F.lit(r"\p{L}+"), 0)).alias("word"))
     counted = words.groupBy(F.lower("word").alias("word")).count()
     usable = counted.where(F.col("word").rlike(f"^[a-z]{{1,{_MAX_WORD_LENGTH}}}$"))
-    counts = dict(usable.orderBy(F.desc("count"), "word").limit(size).collect())
+    # Unlike ``collect``, this merges the partitions' own commonest words in a task, and fetches only the result.
+    commonest = usable.orderBy(F.desc("count"), "word").limit(size).toArrow()
+    counts = dict(zip(commonest["word"].to_pylist(), commonest["count"].to_pylist()))
     average = sum(counts.values()) / len(counts) if counts else 1
     counts |= {word: max(counts.get(word, 0), average) for word in required}
     total = sum(counts.values())
