@@ -17,13 +17,17 @@ from oddsmith.llm.queries import corpus_table, piece_model
 from oddsmith.llm.rows import Carried
 
 MIN_LANGUAGE_SCORE = 0.65
+# Every batch of texts is held several times outside the heap, and the buffers stay. Spark's default is 64 MB.
+ARROW_BATCH_BYTES = "16m"
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or are in no clear language, as learned from the column ``lang``.
 
     A document whose own ``lang`` is null is judged like any other. If all are null, nothing can be identified.
+    As the first stage, this one also sets the session's size of Arrow batches, which changes no result.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
     carried = _carry(docs, "text")
     predicted = fit_language_model(docs).predict(carried.rows)
     identified = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
