@@ -14,7 +14,7 @@ from oddsmith.llm.lines import remove_repeated_lines
 from oddsmith.llm.minhash import MinHashSpec, near_duplicates
 from oddsmith.llm.substrings import remove_repeated_passages
 from oddsmith.llm.suffix_arrays import remove_repeated_bytes
-from oddsmith.llm.toxicity import fit_toxicity_model
+from oddsmith.llm.toxicity import estimate_prior, fit_toxicity_model
 from oddsmith.sources.tables import read_table
 
 URL_RULES = (
@@ -46,7 +46,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs, held_out = corpus_table(spark, data_dir, "documents"), _in_fold(1, of=3)
     labels = corpus_table(spark, data_dir, "labels").where(~held_out)
-    prior = labels.agg((F.count_if(F.col("toxic") == 1) + 1) / (F.count("toxic") + 2)).first()[0]
+    prior = estimate_prior(docs.where(~held_out), labels)
     confirmed = docs.join(join_side(labels.where("toxic = 1").select("doc_id")), "doc_id", "semi")
     scored = fit_toxicity_model(confirmed, docs.where(~held_out), prior).score(docs)
     return scored.select("doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.7) AS predicted"))

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmith.batches import to_lists
-from oddsmith.execution import materialize
+from oddsmith.execution import join_side, materialize
+from oddsmith.functions.columns import column
 from oddsmith.llm.arrays import as_bytes, distinct, owners_of, text_slices
 from oddsmith.llm.rows import text_function, valid_text, with_fields
 from oddsmith.llm.words import Words
@@ -69,12 +70,25 @@ class ToxicityModel:
         return with_fields(docs, text_function(scores, "score double")(valid_text(text)))
 
 
+def estimate_prior(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text") -> float:
+    """The smoothed share of toxic texts among the distinct ones, from ``labels`` with an id and ``toxic`` as 0 or 1.
+
+    The copies of a text share one vote, as each has its own chance of a label. Null texts and labels are left out.
+    """
+    marks = labels.groupBy(column(id_column).alias("id")).agg(F.avg((F.col("toxic") == 1).cast("int")).alias("toxic"))
+    texts = docs.select(column(id_column).alias("id"), valid_text(text).alias("text")).dropna(subset="text")
+    copies = texts.select("id", F.xxhash64("text").alias("lot")).join(marks, "id", "left").groupBy("lot")
+    votes = copies.agg(F.expr("sum(toxic) / count(*) AS toxic"), F.expr("count(toxic) / count(*) AS labelled"))
+    toxic, labelled = votes.agg(F.sum("toxic"), F.sum("labelled")).fillna(0).first()
+    return (toxic + 1) / (labelled + 2)
+
+
 def fit_toxicity_model(
     positives: DataFrame, unlabelled: DataFrame, prior: float, text: str = "text", spec: ToxicitySpec = ToxicitySpec()
 ) -> ToxicityModel:
-    """Learn from toxic texts and from a fair draw of all texts, of which the share ``prior`` is toxic.
+    """Learn from toxic texts and from a fair draw of all texts, of whose distinct ones the share ``prior`` is toxic.
 
-    Null texts are left out. Repeated ones count each time in choosing the cues, and once in the sample. If either
+    Null texts are left out, and repeated ones count once in each table, as they do in ``estimate_prior``. If either
     table is empty, or no term tells them apart, every text scores ``prior``.
     """
     if not 0 < prior < 1:
@@ -82,14 +96,14 @@ def fit_toxicity_model(
     positives, unlabelled = (rows.select(valid_text(text).alias("text")).dropna() for rows in (positives, unlabelled))
     with scratch_scope(positives.sparkSession):
         positives = materialize(positives)
-        sizes = positives.count(), unlabelled.count()
         texts = positives.withColumn("toxic", F.lit(True)).union(unlabelled.withColumn("toxic", F.lit(False)))
+        texts, sizes = _without_copies(texts.withColumn("lot", F.xxhash64("text")))
         cues = _find_cues(texts, *sizes, prior, spec) if all(sizes) else np.zeros(0, np.int64)
         if not len(cues):
             return ToxicityModel(cues, np.zeros(0), math.log(prior / (1 - prior)))
         share = F.when(F.col("toxic"), spec.max_positives / sizes[0]).otherwise(spec.max_unlabelled / sizes[1])
-        drawn = texts.withColumn("lot", F.xxhash64("text")).where(F.col("lot") / 2.0**64 + 0.5 <= share)
-        sample = _features(drawn, cues).dropDuplicates(["toxic", "lot"]).toArrow().sort_by("lot").sort_by("toxic")
+        drawn = texts.where(F.col("lot") / 2.0**64 + 0.5 <= share)
+        sample = _features(drawn, cues).toArrow().sort_by("lot").sort_by("toxic")
     matrix = pc.list_parent_indices(sample["columns"]), *map(pc.list_flatten, (sample["columns"], sample["values"]))
     toxic = np.asarray(sample["toxic"], bool)
     # By chance the sample may hold more toxic texts than the prior says, and the surplus would be learned as clean.
@@ -130,6 +144,19 @@ def minimize_risk(
     return parameters
 
 
+def _without_copies(texts: DataFrame) -> tuple[DataFrame, tuple[int, int]]:
+    """One row for each ``toxic`` and ``lot``, and the numbers of toxic and of unlabelled rows among them.
+
+    The hashes show which texts are repeated, and only those are merged and stored.
+    """
+    key = ["toxic", "lot"]
+    groups = materialize(texts.groupBy(key).count())
+    sizes = groups.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    repeated = join_side(groups.where("count > 1").select(key))
+    merged = materialize(texts.join(repeated, key, "semi").distinct())
+    return texts.join(repeated, key, "anti").unionByName(merged), tuple(sizes)
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 

@@ -9,7 +9,7 @@ from oddsmith.execution import local_table
 from oddsmith.llm import urls
 from oddsmith.llm.language import fit_language_model
 from oddsmith.llm.queries import URL_RULES
-from oddsmith.llm.toxicity import ToxicitySpec, fit_toxicity_model, minimize_risk
+from oddsmith.llm.toxicity import ToxicitySpec, estimate_prior, fit_toxicity_model, minimize_risk
 from tests.llm.support import by_id, documents, prose
 
 
@@ -66,6 +66,14 @@ def test_toxicity_is_learned_without_any_clean_example(spark):
     assert by_id(untrained.score(documents(spark, ["zorblat"])), "score") == [pytest.approx(0.2)]
 
 
+def test_the_copies_of_a_text_share_one_vote_in_the_prior(spark):
+    docs = documents(spark, ["a", "b", "c", None, *["d"] * 10])
+    marks = [(0, 1), (0, 1), (1, 0), (2, None), (3, 1), (99, 1), *((doc_id, 0) for doc_id in range(4, 9))]
+    labels = local_table(spark, marks, "doc_id bigint, toxic int")
+    assert estimate_prior(docs, labels) == pytest.approx((1 + 1) / (2.5 + 2))
+    assert estimate_prior(docs, labels.limit(0)) == estimate_prior(docs.limit(0), labels) == 0.5
+
+
 def test_the_corrected_risk_recovers_the_true_chances():
     """The cue is in 80% of the toxic and 10% of the clean rows, and a quarter of all rows is toxic."""
     has_cue = np.concatenate([np.arange(100) < 80, np.arange(400) < 110])
