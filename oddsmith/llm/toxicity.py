@@ -36,9 +36,12 @@ class ToxicitySpec:
     """How to train.
 
     The classifier is fitted in one process, on a sample of distinct texts that are chosen by their hash: about
-    ``max_positives`` toxic and ``max_unlabelled`` unlabelled ones at most. Its features are the ``max_cues`` terms that
-    most clearly favour the toxic texts, by counts over all texts. A term needs the log-likelihood ratio
-    ``min_evidence``, and must multiply the odds that a text is toxic by ``min_odds_ratio``.
+    ``max_positives`` toxic and ``max_unlabelled`` unlabelled ones at most. Its cues are all terms that favour the
+    toxic texts with the log-likelihood ratio ``min_evidence``, by counts over all distinct texts.
+
+    A cue is strong if it multiplies the odds that a text is toxic by ``min_odds_ratio``. The ``max_cues`` clearest
+    strong cues have a feature each, and the others are hashed into ``strong_buckets`` more. Weak cues are hashed into
+    ``weak_buckets`` of their own, as they are often common words that would drown a strong cue.
     """
 
     max_positives: int = 10_000
@@ -49,22 +52,26 @@ class ToxicitySpec:
     penalty: float = 1e-6
     steps: int = 400
     step_size: float = 0.1
+    strong_buckets: int = 1 << 16
+    weak_buckets: int = 64
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear classifier over the densities of the terms whose hashes are ``cues``."""
+    """A linear classifier over the densities of the terms whose hashes are ``cues``, summed by their ``features``."""
 
     cues: np.ndarray
+    features: np.ndarray
     weights: np.ndarray
     bias: float
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``score``, from 0 to 1. Null and empty texts score like any other without a cue. Nothing is shuffled."""
-        cues, weights, bias = self.cues, self.weights, self.bias
+        shared = docs.sparkSession.sparkContext.broadcast((pd.Index(self.cues), self.features, self.weights, self.bias))
 
         def scores(texts: pa.Array) -> list[np.ndarray]:
-            rows, columns, values = _densities(texts, cues)
+            cues, features, weights, bias = shared.value
+            rows, columns, values = _densities(texts, cues, features)
             return [_sigmoid(bias + np.bincount(rows, values * weights[columns], len(texts)))]
 
         return with_fields(docs, text_function(scores, "score double")(valid_text(text)))
@@ -98,19 +105,20 @@ def fit_toxicity_model(
         positives = materialize(positives)
         texts = positives.withColumn("toxic", F.lit(True)).union(unlabelled.withColumn("toxic", F.lit(False)))
         texts, sizes = _without_copies(texts.withColumn("lot", F.xxhash64("text")))
-        cues = _find_cues(texts, *sizes, prior, spec) if all(sizes) else np.zeros(0, np.int64)
+        cues, features = _find_cues(texts, *sizes, prior, spec) if all(sizes) else np.zeros((2, 0), np.int64)
         if not len(cues):
-            return ToxicityModel(cues, np.zeros(0), math.log(prior / (1 - prior)))
+            return ToxicityModel(cues, features, np.zeros(0), math.log(prior / (1 - prior)))
         share = F.when(F.col("toxic"), spec.max_positives / sizes[0]).otherwise(spec.max_unlabelled / sizes[1])
         drawn = texts.where(F.col("lot") / 2.0**64 + 0.5 <= share)
-        sample = _features(drawn, cues).toArrow().sort_by("lot").sort_by("toxic")
+        sample = _features(drawn, cues, features).toArrow().sort_by("lot").sort_by("toxic")
     matrix = pc.list_parent_indices(sample["columns"]), *map(pc.list_flatten, (sample["columns"], sample["values"]))
     toxic = np.asarray(sample["toxic"], bool)
     # By chance the sample may hold more toxic texts than the prior says, and the surplus would be learned as clean.
     # The non-negative risk absorbs the opposite error, so two standard errors are allowed for.
     allowance = 2 * math.sqrt(prior * (1 - prior) / max(np.count_nonzero(~toxic), 1))
-    fitted = minimize_risk(*map(np.asarray, matrix), toxic, len(cues), min(prior + allowance, (1 + prior) / 2), spec)
-    return ToxicityModel(cues, fitted[:-1], float(fitted[-1]))
+    width = features.max() + 1
+    fitted = minimize_risk(*map(np.asarray, matrix), toxic, width, min(prior + allowance, (1 + prior) / 2), spec)
+    return ToxicityModel(cues, features, fitted[:-1], float(fitted[-1]))
 
 
 def minimize_risk(
@@ -170,27 +178,32 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.append(rows, rows[long]), np.append(words.hashes(), ~stems.hashes()).view(np.int64), words.counts()
 
 
-def _densities(texts: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, columns and values of the sparse matrix of texts by cues."""
+def _densities(texts: pa.Array, cues: pd.Index, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows, columns and values of the sparse matrix of texts by features."""
     rows, terms, lengths = _terms(texts)
-    columns = pd.Index(cues).get_indexer(terms)
-    found = np.flatnonzero(columns >= 0)
-    cells, counts = np.unique(rows[found] << 32 | columns[found], return_counts=True)
+    places = cues.get_indexer(terms)
+    found = np.flatnonzero(places >= 0)
+    cells, counts = np.unique(rows[found] << 32 | features[places[found]], return_counts=True)
     rows, columns = cells >> 32, cells & 0xFFFFFFFF
     return rows, columns, np.minimum(counts / (lengths[rows] / _WORDS_PER_UNIT + 1), 1)
 
 
-def _features(texts: DataFrame, cues: np.ndarray) -> DataFrame:
+def _features(texts: DataFrame, cues: np.ndarray, features: np.ndarray) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast((pd.Index(cues), features))
+
     def sparse_rows(values: pa.Array) -> list[pa.ListArray]:
-        rows, *entries = _densities(values, cues)
+        rows, columns, densities = _densities(values, *shared.value)
+        entries = columns.astype(np.int32), densities.astype(np.float32)
         return [to_lists(part, np.bincount(rows, minlength=len(values))) for part in entries]
 
-    features = text_function(sparse_rows, "columns array<bigint>, values array<double>")("text")
-    return texts.withColumn("features", features).select("toxic", "lot", "features.*")
+    sparse = text_function(sparse_rows, "columns array<int>, values array<float>")("text")
+    return texts.withColumn("features", sparse).select("toxic", "lot", "features.*")
 
 
-def _find_cues(texts: DataFrame, positives: int, unlabelled: int, prior: float, spec: ToxicitySpec) -> np.ndarray:
-    """The terms that most clearly stand in a greater share of the toxic texts than of the unlabelled ones."""
+def _find_cues(
+    texts: DataFrame, positives: int, unlabelled: int, prior: float, spec: ToxicitySpec
+) -> tuple[np.ndarray, np.ndarray]:
+    """All terms that clearly stand in a greater share of the toxic than of the unlabelled texts, and their features."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -213,5 +226,11 @@ def _find_cues(texts: DataFrame, positives: int, unlabelled: int, prior: float,
     )
     toxic_rate = in_toxic / positives
     clean_rate = ((in_all - in_toxic) / unlabelled - prior * toxic_rate) / (1 - prior)
-    telling = counts.where((toxic_rate >= spec.min_odds_ratio * clean_rate) & (evidence >= spec.min_evidence))
-    return telling.orderBy(evidence.desc(), "term").limit(spec.max_cues).toArrow()["term"].to_numpy()
+    telling = counts.where((toxic_rate > clean_rate) & (evidence >= spec.min_evidence))
+    rated = telling.select("term", toxic_rate < spec.min_odds_ratio * clean_rate, evidence).toArrow()
+    terms, weak, clarity = map(np.asarray, rated.columns, (np.int64, bool, float))
+    features = np.where(weak, spec.strong_buckets + terms % spec.weak_buckets, terms % spec.strong_buckets)
+    ranked = np.lexsort((terms, -clarity))
+    clearest = ranked[~weak[ranked]][: spec.max_cues]
+    features[clearest] = np.arange(-len(clearest), 0)
+    return terms, np.unique(features, return_inverse=True)[1]

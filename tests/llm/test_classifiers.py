@@ -66,6 +66,44 @@ def test_toxicity_is_learned_without_any_clean_example(spark):
     assert by_id(untrained.score(documents(spark, ["zorblat"])), "score") == [pytest.approx(0.2)]
 
 
+def made_up_texts(rng, count, *added):
+    """Distinct texts over one small vocabulary, each with the added words."""
+    vocabulary = prose(random.Random(0), 200).split()
+    return [" ".join([*rng.choices(vocabulary, k=30), *added]) for _ in range(count)]
+
+
+def test_cues_beyond_the_clearest_ones_still_count(spark):
+    rng = random.Random(12)
+    # The insults are made up for the test.
+    insults = {"zorb": 80, "quux": 40, "twyz": 20}
+    positives, hidden = ([text for word, n in insults.items() for text in made_up_texts(rng, n, word)] for _ in "ab")
+    unlabelled = documents(spark, hidden + made_up_texts(rng, 560))
+    model = fit_toxicity_model(documents(spark, positives), unlabelled, prior=0.2, spec=ToxicitySpec(max_cues=1))
+    *toxic, clean = by_id(model.score(documents(spark, [*insults, *made_up_texts(rng, 1)])), "score")
+    assert min(toxic) >= 0.7 and clean < 0.2
+
+
+def test_a_cue_that_only_doubles_the_odds_raises_the_score(spark):
+    rng = random.Random(13)
+    # The insult is made up for the test. It is in 80% of the toxic and 40% of the clean texts.
+    positives = documents(spark, made_up_texts(rng, 240, "zorb") + made_up_texts(rng, 60))
+    unlabelled = documents(spark, made_up_texts(rng, 480, "zorb") + made_up_texts(rng, 520))
+    model = fit_toxicity_model(positives, unlabelled, prior=0.2)
+    with_cue, without = by_id(model.score(documents(spark, ["zorb", ""])), "score")
+    assert with_cue > 2 * without
+
+
+def test_copies_of_a_toxic_text_do_not_turn_its_words_into_cues(spark):
+    rng = random.Random(14)
+    # The insult is made up for the test.
+    toxic, clean, long = made_up_texts(rng, 50, "zorb"), made_up_texts(rng, 200), prose(rng, 300) + " zorb"
+    once, often = (
+        fit_toxicity_model(documents(spark, toxic + copies), documents(spark, toxic + clean + copies), prior=0.2)
+        for copies in ([long], [long] * 200)
+    )
+    assert sorted(often.cues) == sorted(once.cues) and often.weights == pytest.approx(once.weights)
+
+
 def test_the_copies_of_a_text_share_one_vote_in_the_prior(spark):
     docs = documents(spark, ["a", "b", "c", None, *["d"] * 10])
     marks = [(0, 1), (0, 1), (1, 0), (2, None), (3, 1), (99, 1), *((doc_id, 0) for doc_id in range(4, 9))]
