@@ -50,7 +50,10 @@ def find_contamination(
     Case is ignored, and a run of white space counts as one blank. Each item is cut evenly into as many passages of
     at least ``passage_length`` characters as fit. A passage is found if some part of the text is within
     ``edit_rate`` insertions, deletions and substitutions per character of it. So an item that is within that rate
-    as a whole is always found, and so is a long excerpt.
+    as a whole is always found.
+
+    An item none of whose passages is in a text is still found if any window of ``passage_length`` of its characters
+    is, within the same rate. It then counts as one passage, with the edits of its closest window.
 
     Null items, and those under ``min_length`` characters, which clean texts would hold by chance, match nothing.
     Equal passages count once and name all their items; null item ids are not listed. Null and empty texts are
@@ -65,7 +68,7 @@ def find_contamination(
 
     def matches_in(block: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).dropna(subset="text").toArrow()
-        index = _Index.of(_passages(own, passage_length, min_length), edit_rate)
+        index = _Index.of(_distinct_items(own, min_length), passage_length, edit_rate)
         shared = docs.sparkSession.sparkContext.broadcast(tuple(index))
         schema = "matches array<struct<edits: int, item_ids: array<bigint>>>"
         return text_function(lambda texts: [_Index(*shared.value).search(texts)], schema, 1 << 20)("text")["matches"]
@@ -105,15 +108,28 @@ def _normalized(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.delete(points, dropped), offsets - np.searchsorted(dropped, offsets)
 
 
-def _passages(items: pa.Table, passage_length: int, min_length: int) -> dict[str, set[int]]:
-    """The distinct passages, each with the items that hold it."""
+def _distinct_items(items: pa.Table, min_length: int) -> dict[str, set[int]]:
+    """The distinct normalized texts, each with its ids."""
     points, offsets = _normalized(items["text"])
-    joined, passages = points.tobytes().decode("utf-32-le"), defaultdict(set)
+    joined, ids = points.tobytes().decode("utf-32-le"), defaultdict(set)
     for item, start, stop in zip(items["id"].to_pylist(), offsets, offsets[1:]):
-        text = joined[start:stop].strip(" ")
-        parts = max(1, len(text) // passage_length) if len(text) >= min_length else 0
+        if len(text := joined[start:stop].strip(" ")) >= min_length:
+            ids[text] |= {item} - {None}
+    return ids
+
+
+def _passages(items: Iterable[str], passage_length: int) -> dict[tuple[str, bool], set[int]]:
+    """The distinct passages, marked true, and stretches, each with the numbers of the items that hold it.
+
+    The stretches of an item overlap so that each of its windows lies in one of them.
+    """
+    passages = defaultdict(set)
+    for number, text in enumerate(items):
+        parts = max(1, len(text) // passage_length)
         for part in range(parts):
-            passages[text[len(text) * part // parts : len(text) * (part + 1) // parts]] |= {item} - {None}
+            passages[text[len(text) * part // parts : len(text) * (part + 1) // parts], True].add(number)
+        for start in range(0, len(text) - passage_length + 1, passage_length):
+            passages[text[start : start + 2 * passage_length - 1], False].add(number)
     return passages
 
 
@@ -128,12 +144,18 @@ def _gram_slots(points: np.ndarray, q: int, bits: int) -> np.ndarray:
 
 
 class _Index(NamedTuple):
-    """A block of passages, and for each slot of a hash table the places in them where its q-grams stand."""
+    """A block of passages, and for each slot of a hash table the places in them where its q-grams stand.
+
+    Those that are not sought ``whole`` are stretches, of which any ``window`` characters make a match.
+    """
 
     characters: np.ndarray
     lengths: np.ndarray
     budgets: np.ndarray
-    item_ids: pa.ListArray
+    whole: np.ndarray
+    window: int
+    holders: list[set[int]]
+    item_ids: list[set[int]]
     q: int
     bits: int
     slot_used: np.ndarray
@@ -141,12 +163,14 @@ class _Index(NamedTuple):
     postings: np.ndarray
 
     @classmethod
-    def of(cls, passages: dict[str, set[int]], edit_rate: float) -> Self:
-        points, offsets = as_code_points(pa.array(list(passages), pa.string()))
-        lengths = np.diff(offsets)
-        budgets = np.floor(lengths * edit_rate + 1e-9).astype(np.int64)
+    def of(cls, items: dict[str, set[int]], window: int, edit_rate: float) -> Self:
+        passages = _passages(items, window)
+        points, offsets = as_code_points(pa.array([text for text, _ in passages], pa.string()))
+        lengths, whole = np.diff(offsets), np.array([whole for _, whole in passages], bool)
+        sought = np.where(whole, lengths, window)
+        budgets = np.floor(sought * edit_rate + 1e-9).astype(np.int64)
         # The longest q for which the lemma still promises every passage a shared q-gram.
-        q = int((lengths // (budgets + 1)).min(initial=_MAX_Q))
+        q = int((sought // (budgets + 1)).min(initial=_MAX_Q))
         characters = np.zeros((len(lengths), lengths.max(initial=0)), np.uint32)
         characters[owners_of(offsets), ranges(0, lengths)] = points
         bits, grams = min(len(points).bit_length() + 4, 23), lengths - q + 1
@@ -154,9 +178,9 @@ class _Index(NamedTuple):
         # Adding a position in the texts to a posting gives a hit. The longest passage keeps diagonals positive.
         postings = (owners_of(offsets_of(grams)) << _PASSAGE_SHIFT) + characters.shape[1] - ranges(0, grams)
         sizes = np.bincount(slots, minlength=1 << bits)
-        item_ids = pa.array(map(sorted, passages.values()), pa.list_(pa.int64()))
+        holders, item_ids = list(passages.values()), list(items.values())
         table = sizes > 0, offsets_of(sizes).astype(np.int32), postings[np.argsort(slots)]
-        return cls(characters, lengths, budgets, item_ids, q, bits, *table)
+        return cls(characters, lengths, budgets, whole, window, holders, item_ids, q, bits, *table)
 
     @property
     def stride_bits(self) -> int:
@@ -164,14 +188,25 @@ class _Index(NamedTuple):
         return int(self.budgets.max(initial=0)).bit_length()
 
     def search(self, texts: pa.Array) -> pa.ListArray:
-        """For each text, the edit distance and the items of every passage that it holds."""
+        """For each text, the edit distance and the items of every passage that it holds, and of further excerpts."""
         points, offsets = _normalized(texts)
         best: dict[tuple[int, int], int] = {}
+        closest: dict[tuple[int, int], int] = {}
+        settled: dict[int, set[int]] = defaultdict(set)
         for bands in self._promising_bands(points):
-            for doc, passage, edits in zip(*self._verify(bands, points, offsets)):
+            whole = self.whole[bands >> _PASSAGE_SHIFT]
+            for doc, passage, edits in zip(*self._verify(bands[whole], points, offsets)):
                 best[doc, passage] = min(edits, best.get((doc, passage), edits))
-        docs, passages, edits = np.array([(*pair, best[pair]) for pair in sorted(best)], np.int32).reshape(-1, 3).T
-        found = pa.StructArray.from_arrays([edits, self.item_ids.take(passages)], ["edits", "item_ids"])
+                settled[doc] |= self.holders[passage]
+            for doc, stretch, edits in self._verify_windows(bands[~whole], points, offsets, settled):
+                for item in self.holders[stretch]:
+                    closest[doc, item] = min(edits, closest.get((doc, item), edits))
+        matches = [(doc, edits, self.holders[passage]) for (doc, passage), edits in best.items()]
+        matches += [(doc, edits, {item}) for (doc, item), edits in closest.items() if item not in settled[doc]]
+        matches.sort(key=lambda match: match[0])
+        docs, edits = np.array([match[:2] for match in matches], np.int32).reshape(-1, 2).T
+        ids = [[known for item in items for known in self.item_ids[item]] for _, _, items in matches]
+        found = pa.StructArray.from_arrays([edits, pa.array(ids, pa.list_(pa.int64()))], ["edits", "item_ids"])
         return to_lists(found, np.bincount(docs, minlength=len(texts)))
 
     def _promising_bands(self, points: np.ndarray) -> Iterator[np.ndarray]:
@@ -181,7 +216,8 @@ class _Index(NamedTuple):
         slots = slots.take(positions)
         firsts = self.slot_offsets.take(slots)
         sizes = self.slot_offsets[1:].take(slots) - firsts
-        needed, shift = self.lengths + 1 - self.q * (self.budgets + 1), self.stride_bits
+        sought = np.where(self.whole, self.lengths, self.window)
+        needed, shift = sought + 1 - self.q * (self.budgets + 1), self.stride_bits
         for part in weighted_slices(sizes, _HITS_AT_ONCE):
             # Parts overlap by the extent of a band, so that each band is counted whole in one of them.
             reach = positions[part.stop - 1] + self.characters.shape[1] + (2 << shift)
@@ -194,9 +230,9 @@ class _Index(NamedTuple):
             bands = bands[counts >= needed[bands >> (_PASSAGE_SHIFT - shift)]] << shift
             yield from (bands[at : at + _BANDS_AT_ONCE] for at in range(0, len(bands), _BANDS_AT_ONCE))
 
-    def _verify(self, bands: np.ndarray, points: np.ndarray, offsets: np.ndarray) -> tuple[list, list, list]:
-        """Align each band's passage with every text that the band touches: the text, passage and edits of matches."""
-        passages, margin, longest = bands >> _PASSAGE_SHIFT, self.budgets.max(), self.characters.shape[1]
+    def _regions(self, bands: np.ndarray, points: np.ndarray, offsets: np.ndarray, margin: int = 0) -> tuple:
+        """For every text that a band touches: the text, the band's passage, and a column of the text along the band."""
+        passages, longest = bands >> _PASSAGE_SHIFT, self.characters.shape[1]
         starts = bands - (passages << _PASSAGE_SHIFT) - longest - margin
         width = (2 << self.stride_bits) + 2 * margin
         first, last = np.searchsorted(offsets[1:-1], [starts, starts + width + self.lengths[passages]], "right")
@@ -204,11 +240,56 @@ class _Index(NamedTuple):
         passages, starts = np.repeat([passages, starts], last - first + 1, axis=1)
         places = starts + np.arange(longest + width)[:, None]
         inside = (places >= offsets[docs]) & (places < offsets[docs + 1])
-        regions = np.where(inside, points.take(places, mode="clip"), _NO_CHARACTER)
+        return docs, passages, np.where(inside, points.take(places, mode="clip"), _NO_CHARACTER)
+
+    def _verify(self, bands: np.ndarray, points: np.ndarray, offsets: np.ndarray) -> tuple[list, list, list]:
+        """Align each band's passage with every text that the band touches: the text, passage and edits of matches."""
+        docs, passages, regions = self._regions(bands, points, offsets, self.budgets.max())
         edits = _banded_distances(self.characters[passages].T, self.lengths[passages], self.budgets[passages], regions)
         matched = edits <= self.budgets[passages]
         return docs[matched].tolist(), passages[matched].tolist(), edits[matched].tolist()
 
+    def _verify_windows(
+        self, bands: np.ndarray, points: np.ndarray, offsets: np.ndarray, settled: dict[int, set[int]]
+    ) -> Iterator[tuple[int, int, int]]:
+        """Like ``_verify``, for every window of each band's stretch, unless its items are ``settled`` for the text."""
+        docs, stretches, regions = self._regions(bands, points, offsets)
+        pairs = zip(docs.tolist(), stretches.tolist())
+        pending = np.flatnonzero([not self.holders[stretch] <= settled[doc] for doc, stretch in pairs])
+        if not len(pending):
+            return
+        docs, stretches, regions = docs[pending], stretches[pending], regions.take(pending, axis=1)
+        patterns, budgets = np.ascontiguousarray(self.characters[stretches].T), self.budgets[stretches]
+        starts, owners = _possible_windows(patterns, self.lengths[stretches], budgets, regions, self.window)
+        for at in range(0, len(starts), _BANDS_AT_ONCE):
+            first, own = starts[at : at + _BANDS_AT_ONCE], owners[at : at + _BANDS_AT_ONCE]
+            rows = first + np.arange(self.window + len(regions) - len(patterns))[:, None]
+            lengths = np.full(len(own), self.window)
+            edits = _banded_distances(patterns[rows[: self.window], own], lengths, budgets[own], regions[rows, own])
+            matched = edits <= budgets[own]
+            yield from zip(docs[own[matched]].tolist(), stretches[own[matched]].tolist(), edits[matched].tolist())
+
+
+def _possible_windows(
+    patterns: np.ndarray, lengths: np.ndarray, budgets: np.ndarray, regions: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first row and the column of each window of ``patterns`` that one local alignment cannot rule out.
+
+    A character gains 1 and an edit costs 2, so a window within budget ends with at least ``window - 2 * budget``.
+    """
+    width = len(regions) - len(patterns)
+    scores = np.zeros((width, len(lengths)), np.min_scalar_type(-2 * len(regions)))
+    best = np.zeros(patterns.shape, scores.dtype)
+    for row, characters in enumerate(patterns):
+        above, scores = scores, scores + ((regions[row : row + width] == characters).view(np.int8) * 2 - 1)
+        np.maximum(scores[:-1], above[1:] - 1, out=scores[:-1])
+        np.maximum(scores, 0, out=scores)
+        for gap in (1 << bit for bit in range((width - 1).bit_length())):
+            np.maximum(scores[gap:], scores[:-gap] - 2 * gap, out=scores[gap:])
+        best[row] = scores.max(axis=0)
+    possible = (best >= window - 2 * budgets) & (np.arange(len(patterns))[:, None] < lengths)
+    return np.nonzero(possible[window - 1 :])
+
 
 def _banded_distances(patterns: np.ndarray, lengths: np.ndarray, budgets: np.ndarray, regions: np.ndarray):
     """The fewest edits that turn each column of ``patterns`` into a part of that column of ``regions``.

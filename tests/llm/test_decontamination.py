@@ -12,6 +12,15 @@ def benchmark(spark, items):
     return local_table(spark, items, "item_id bigint, text string")
 
 
+def edits_of_match(item, text, edit_rate):
+    """The edits of an item of one passage if the text holds it, or else those of its closest window, or else None."""
+    edits = edit_distance(item, text, anywhere=True)
+    if edits <= edit_rate * len(item) + 1e-9:
+        return edits
+    windows = (edit_distance(item[at : at + 80], text, anywhere=True) for at in range(len(item) - 79))
+    return min((edits for edits in windows if edits <= edit_rate * 80 + 1e-9), default=None)
+
+
 @pytest.mark.parametrize("edit_rate, block_chars, hits_at_once", [(0.1, 10**6, 10**6), (0.2, 150, 50)])
 def test_the_filter_loses_no_match_that_full_alignment_finds(spark, monkeypatch, edit_rate, block_chars, hits_at_once):
     monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", hits_at_once)
@@ -22,8 +31,8 @@ def test_the_filter_loses_no_match_that_full_alignment_finds(spark, monkeypatch,
     texts += [*ODD_TEXTS, items[0][:35], items[0][35:], items[1] + items[2]]
     expected = []
     for text in texts:
-        distances = [edit_distance(item, " ".join(words_of(f"^{text}$"))[1:-1], anywhere=True) for item in items]
-        found = {n: edits for n, edits in enumerate(distances) if edits <= edit_rate * len(items[n]) + 1e-9}
+        distances = [edits_of_match(item, " ".join(words_of(f"^{text}$"))[1:-1], edit_rate) for item in items]
+        found = {n: edits for n, edits in enumerate(distances) if edits is not None}
         expected.append((bool(found), min(found.values(), default=None), list(found)))
     options = {"edit_rate": edit_rate, "block_chars": block_chars}
     checked = find_contamination(documents(spark, texts), benchmark(spark, enumerate(items)), **options)
@@ -31,6 +40,26 @@ def test_the_filter_loses_no_match_that_full_alignment_finds(spark, monkeypatch,
     assert 20 < sum(flag for flag, _, _ in expected) < 70
 
 
+def test_an_excerpt_is_found_wherever_it_starts(spark):
+    rng = random.Random(15)
+    items = [prose(rng, 100).replace(" ", "-")[:length] for length in (81, 150, 233, 400)]
+    excerpts = [(n, item[at : at + 80]) for n, item in enumerate(items) for at in range(len(item) - 79)]
+    excerpts += [(1, items[1][:112]), (2, items[2][26:206])]
+    texts = [f"{prose(rng, 5)} {excerpt} {prose(rng, 5)}" for _, excerpt in excerpts] + [items[2][80:151], items[2]]
+    checked = find_contamination(documents(spark, texts), benchmark(spark, enumerate(items)))
+    assert by_id(checked, "n_passages", "item_ids") == [(1, [n]) for n, _ in excerpts] + [(0, []), (2, [2])]
+    assert by_id(checked, "min_edits")[-4:] == [0, 0, None, 0]
+
+
+def test_edited_excerpts_match_the_full_alignment_of_every_window(spark):
+    rng = random.Random(16)
+    item = prose(rng, 40, "abcé")[:120].strip()
+    texts = [with_edits(rng, item[at : at + 84], rng.randint(5, 13)) for at in range(36)]
+    expected = [edits_of_match(item, " ".join(words_of(f"^{text}$"))[1:-1], 0.1) for text in texts]
+    assert by_id(find_contamination(documents(spark, texts), benchmark(spark, [(1, item)])), "min_edits") == expected
+    assert None in expected and 8 in expected
+
+
 def test_excerpts_case_spacing_and_odd_items(spark):
     rng = random.Random(7)
     item, unnamed = prose(rng, 300), prose(rng, 12)
