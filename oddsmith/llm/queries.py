@@ -66,7 +66,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pages = corpus_table(spark, data_dir, "pages")
     prose = pages.select(F.regexp_replace("html", "<[^<>]*>", " ").alias("text"))
-    lexicon = urls.fit_lexicon(prose, required=urls.UNWANTED_WORDS)
+    lexicon = urls.fit_lexicon(prose, required=urls.UNWANTED_WORDS, urls=pages)
     model = urls.fit_url_model(pages, lexicon, blocked=urls.host_has_word(spark, "url", lexicon, urls.UNWANTED_WORDS))
     return model.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "block_score")
 

@@ -16,8 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmith.execution import join_side, materialize
 from oddsmith.functions.columns import column, strings_literal
 from oddsmith.llm.rows import Carried, text_function, valid_text
+from oddsmith.sources.filesystem import scratch_scope
 
 # Words that commonly name gambling, adult, pharmacy, advertising and malware sites.
 UNWANTED_WORDS = (
@@ -57,22 +59,37 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def fit_lexicon(
-    docs: DataFrame, text: str = "text", size: int = 100_000, required: Sequence[str] = ()
+    docs: DataFrame, text: str = "text", required: Sequence[str] = (), urls: DataFrame | None = None, url: str = "url"
 ) -> dict[str, float]:
-    """The negative log probabilities of the ``size`` commonest words of a to z, counted over all texts.
+    """The negative log probabilities of all words of a to z, counted over all texts.
 
-    Ties go to the word that sorts first. The ``required`` words are at least as likely as the average word.
+    The ``required`` words are at least as likely as the average word. Given a table of ``urls``, only the words that
+    could take part in splitting these are fetched, and they split exactly as under the whole lexicon.
     """
     words = docs.select(F.explode(F.regexp_extract_all(valid_text(text), F.lit(r"\p{L}+"), 0)).alias("word"))
     counted = words.groupBy(F.lower("word").alias("word")).count()
     usable = counted.where(F.col("word").rlike(f"^[a-z]{{1,{_MAX_WORD_LENGTH}}}$"))
-    # Unlike ``collect``, this merges the partitions' own commonest words in a task, and fetches only the result.
-    commonest = usable.orderBy(F.desc("count"), "word").limit(size).toArrow()
-    counts = dict(zip(commonest["word"].to_pylist(), commonest["count"].to_pylist()))
-    average = sum(counts.values()) / len(counts) if counts else 1
-    counts |= {word: max(counts.get(word, 0), average) for word in required}
-    total = sum(counts.values())
-    return {word: math.log(total / count) for word, count in counts.items()}
+    with scratch_scope(docs.sparkSession):
+        usable = materialize(usable)
+        total, average, rarest = usable.agg(F.sum("count"), F.avg("count"), F.min(F.struct("count", "word"))).first()
+        if urls is not None and rarest:
+            # The rarest word sets the cost of unknown ones.
+            always = usable.where(F.col("word").isin(rarest["word"], *required))
+            usable = usable.join(join_side(_possible_words(urls, url)), "word", "semi").union(always)
+        fetched = usable.toArrow()
+    counts = dict(zip(fetched["word"].to_pylist(), fetched["count"].to_pylist()))
+    raised = {word: max(counts.get(word, 0), average or 1) for word in required}
+    total = (total or 0) + sum(count - counts.get(word, 0) for word, count in raised.items())
+    return {word: math.log(total / count) for word, count in (counts | raised).items()}
+
+
+def _possible_words(urls: DataFrame, url: str) -> DataFrame:
+    """The distinct substrings of the runs of a to z in hosts and paths, up to the length of a word."""
+    names = F.lower(F.concat_ws(" ", *host_and_path(valid_text(url))))
+    runs = urls.select(F.explode(F.regexp_extract_all(names, F.lit("[a-z]+"), 0)).alias("run")).distinct()
+    longest = F.regexp_extract_all("run", F.lit(f"(?=([a-z]{{1,{_MAX_WORD_LENGTH}}}))"), 1)
+    tails = runs.select(F.explode(longest).alias("tail"))
+    return tails.selectExpr("explode(transform(sequence(1, length(tail)), n -> left(tail, n))) AS word").distinct()
 
 
 class Segmenter:

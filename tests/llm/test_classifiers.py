@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -127,6 +128,24 @@ def test_segmentation_finds_the_cheapest_split_and_keeps_unknown_letters_togethe
     assert segmenter.words("q" * 5000 + "casino") == ["q" * 5000, "casino"]
 
 
+def test_a_rare_word_of_a_large_vocabulary_is_not_split(spark):
+    common = " ".join(map("".join, product("bcefghijklm", repeat=5)))
+    lexicon = urls.fit_lexicon(documents(spark, [common, common, "nom nom nom nomads"]), required=["ads"])
+    assert urls.Segmenter(lexicon).words("nomads") == ["nomads"]
+    assert len(lexicon) == 11**5 + 3 and sum(math.exp(-cost) for cost in lexicon.values()) == pytest.approx(1)
+
+
+def test_the_lexicon_for_given_urls_splits_them_like_the_whole_one(spark):
+    rng = random.Random(17)
+    docs = documents(spark, [prose(rng, 3000, "abcd"), "z" * 24, None])
+    names = [prose(rng, 3, "abcdeAé").replace(" ", "") for _ in range(60)] + ["a" + "z" * 25, "ads"]
+    links = documents(spark, [None, "x", *(f"http://{host}/{path}" for host, path in zip(names[::2], names[1::2]))])
+    whole, part = (urls.fit_lexicon(docs, required=["ads", "ab"], urls=given, url="text") for given in (None, links))
+    assert part.items() < whole.items() and max(part.values()) == max(whole.values())
+    assert list(map(urls.Segmenter(part).words, names)) == list(map(urls.Segmenter(whole).words, names))
+    assert urls.fit_lexicon(docs.limit(0), required=["ads"], urls=links, url="text") == {"ads": 0}
+
+
 def test_the_url_model_blocks_unseen_combinations_of_words(spark):
     bad, good = ["casino", "poker", "cheap", "pills"], ["garden", "school", "river", "music"]
     lexicon = urls.fit_lexicon(documents(spark, [" ".join(bad[1:] + good).title(), None]), required=["casino"])
