@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 # Spark's local properties belong to one thread and pass on to the threads that work for it.
 _SCOPE_PROPERTY = "oddsmith.scratch.scope"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # How Hadoop prints the status of a file or folder. Only files have a length.
 _STATUS = re.compile(r"/([^/]*); isDirectory=\w+(?:; length=(\d+))?[^/]*; modification_time=(-?\d+)")
 
@@ -95,6 +96,16 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> list
     return sorted(files)
 
 
+def share_listing_tasks(spark: SparkSession) -> None:
+    """Let Spark look up many paths with one task per core, unless the session sets a number of its own.
+
+    By default every path gets a task, whose report is many times the size of the entry that it found. The setting
+    stays in the session, because a stream looks up each batch long after it was defined.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file. Fails if it exists."""
     file_system, location = _locate(spark, path)

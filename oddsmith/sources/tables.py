@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from oddsmith.sources.filesystem import escape_glob
+from oddsmith.sources.filesystem import escape_glob, share_listing_tasks
 
 # The twelve columns of a campaign record and their types.
 CAMPAIGN_COLUMNS = {
@@ -60,4 +60,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 def file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
     """A reader that takes up every file. By default Spark ignores those a week older than the newest."""
+    share_listing_tasks(spark)
     return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

@@ -53,3 +53,13 @@ def set_conf(spark):
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def default_listing(spark):
+    """Takes away the session's limit on listing tasks until the end of the test."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    spark.conf.unset(key)
+    yield
+    spark.conf.set(key, before)
