@@ -117,6 +117,7 @@ class CsvFolder:
         return lines.select("path", "split", F.posexplode(F.col("lines").cast("array<string>")).alias("line", "text"))
 
     def _scan(self, files: Sequence[FileEntry], file_format: str, schema: str, **options: str) -> DataFrame:
+        filesystem.share_listing_tasks(self.spark)
         # Recursive lookup keeps Spark from taking a folder named like "year=2020" for a partition.
         paths = [filesystem.escape_glob(f"{self.folder}/{file.path}") for file in files]
         return self.spark.read.load(paths, file_format, schema, recursiveFileLookup=True, **options)

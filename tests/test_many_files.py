@@ -3,6 +3,7 @@
 import pytest
 
 from oddsmith.execution import core_count
+from oddsmith.plans.incremental_load import ExportTables
 from oddsmith.streaming.exports import ExportIngest
 from tests.awkward_tables import HEADER, csv_record, write_files
 
@@ -26,3 +27,14 @@ def test_a_stream_looks_up_its_arrivals_in_few_tasks(spark, files, tmp_path):
     query.awaitTermination()
     assert ingest.tables.file_report.read().where("records = 1").count() == len(files)
     assert most_tasks_in_a_stage(spark, str(query.runId)) < len(files) / 4
+
+
+def test_a_load_looks_up_its_batch_in_few_tasks(spark, files, tmp_path):
+    tables = ExportTables(spark, write_files(tmp_path / "in", files), str(tmp_path / "out"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "load")
+    try:
+        tables.load_new_files()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert tables.records.read().count() == len(files)
+    assert most_tasks_in_a_stage(spark, "load") < len(files) / 4
