stream_upsert_scores: shuffle folds, not partial summaries

Symptom: A fold log of 9 MB caused 53 MB of shuffle.
Evidence: Dropping repeats scatters the folds of a run over all tasks, so partial aggregation only cut 294,000 folds to 172,583 much wider rows. Their shuffle was 29.5 of the 53.2 MB.
Fix: The distinct folds are partitioned by run before they are summarized. Repeats are gone by then, so a run that is logged very often loads no task. The batch score queries share this step.
Effect: at 1 GB of input CPU 435 -> 367 s, shuffle 0.68 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 101 -> 135 MB; at 6 GB of input CPU 649 -> 502 s, shuffle 4.06 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 172 -> 172 MB; with hot keys, at 1 GB of input CPU 398 -> 388 s, shuffle 0.68 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 101 -> 135 MB.

@@ -14,7 +14,9 @@ RUN_KEY = (*SCORE_KEY, "run_no")
 
 def summarize_runs(fold_log: DataFrame) -> DataFrame:
     """One summary per run; a fold that was logged again counts once. ``fold_log`` may be a stream."""
-    return summarize_folds(fold_log.dropDuplicates([*RUN_KEY, "fold"]), RUN_KEY)
+    folds = fold_log.dropDuplicates([*RUN_KEY, "fold"])
+    # That scatters a run's few folds over the tasks, so partial summaries would be almost as many, and much wider.
+    return summarize_folds(folds.repartition(*RUN_KEY), RUN_KEY)
 
 
 def complete_runs(runs: DataFrame) -> DataFrame:

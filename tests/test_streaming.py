@@ -1,6 +1,7 @@
 """Streams end at their batch results, however the rows arrive and wherever the stream is stopped."""
 
 import os
+import re
 import time
 
 import numpy as np
@@ -13,7 +14,7 @@ from oddsmith.execution import local_table
 from oddsmith.plans.campaigns import clean
 from oddsmith.queries import features_sql, scores_sql, streams, streams_sql
 from oddsmith.queries.inputs import campaign_study
-from oddsmith.sources.tables import CAMPAIGN_COLUMNS, read_table, stream_table
+from oddsmith.sources.tables import CAMPAIGN_COLUMNS, SCHEMAS, read_table, stream_table
 from oddsmith.streaming.campaigns import LatestScores, RunningModel, RunningScaler
 from oddsmith.streaming.exports import ExportIngest
 from oddsmith.streaming.logs import DailyMetrics, RunningScores
@@ -99,6 +100,32 @@ def test_a_voided_run_rewrites_only_its_own_score_row(spark, awkward_dir, tmp_pa
     assert spark.read.parquet(str(max(tmp_path.glob("out/scores/0*")))).count() == 1
 
 
+def test_running_scores_shuffle_folds_and_no_partial_summaries(spark, awkward_dir, tmp_path, capsys):
+    query = RunningScores(stream_table(spark, awkward_dir, "fold_scores"), str(tmp_path)).start()
+    query.awaitTermination()
+    query.explain()
+    steps = re.findall(r"partial_count\(1\)|Exchange|StreamingDeduplicate", capsys.readouterr().out)
+    assert steps[::-1] == ["Exchange", "StreamingDeduplicate", "Exchange", "partial_count(1)"]
+
+
+def test_running_scores_with_null_keys_odd_folds_and_a_restart_with_other_partitions(spark, tmp_path, set_conf):
+    runs = {
+        (1, "sparse", 1): range(-700, 800, 100),
+        (1, "null fold", 1): [*range(14), None],
+        (1, "null run", None): range(15),
+        (1, "repeated", 1): [*range(15)] * 200,
+        (1, "one short", 1): [*range(14)] * 2,
+        (1, None, 1): range(15),
+    }
+    for partitions, part in (("3", slice(7)), ("5", slice(0)), ("5", slice(5, None))):
+        set_conf("spark.sql.shuffle.partitions", partitions)
+        rows = [(*run, fold, *[float(fold or 0)] * 7, None) for run, folds in runs.items() for fold in folds[part]]
+        local_table(spark, rows, SCHEMAS["fold_scores"]).write.parquet(f"{tmp_path}/fold_scores.parquet", "append")
+        scores = streams.stream_upsert_scores(spark, str(tmp_path), str(tmp_path / "out"))
+    expected = {"sparse": 0, "null fold": 91 / 15, "null run": 7, "repeated": 7}
+    assert dict(values(scores.select("feature", "test_f1"))) == pytest.approx(expected)
+
+
 def test_latest_scores(spark, deliver, awkward_dir):
     terms = read_table(spark, awkward_dir, "model_terms")
     scores = deliver("new_campaigns", lambda feed, folder: LatestScores(feed, terms, folder))
