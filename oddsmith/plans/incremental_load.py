@@ -72,11 +72,12 @@ class ExportTables:
         with scratch_scope(self.spark):
             scan = CsvScan.of(CsvFolder(self.spark, self.input_folder, files), CAMPAIGN_COLUMNS)
             with cached(scan.checked), cached(scan.report()) as report:
+                # This fills both caches. Steps that start together on an empty cache each parse the files again.
+                log_problems(report)
                 in_parallel(
                     self.spark,
                     lambda: self.records.append(self.transform(scan.rows()), batch),
                     lambda: self.quarantine.append(scan.quarantine(), batch),
-                    lambda: log_problems(report),
                 )
                 self.file_report.append(report, batch)
 

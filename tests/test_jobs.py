@@ -156,6 +156,29 @@ def test_a_batch_neither_lists_the_folder_nor_leaves_scratch_tables(spark, tmp_p
     assert len(listings) == 1 and set(shared.iterdir()) == before
 
 
+def test_a_batch_is_parsed_before_its_tables_are_written_side_by_side(spark, tmp_path, monkeypatch, caplog):
+    def cached_shares():
+        stored = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        return {rows.id(): rows.numCachedPartitions() / rows.numPartitions() for rows in stored}
+
+    def writing(*steps):
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        shares.extend(share for cache, share in cached_shares().items() if cache not in before)
+        return in_parallel(*steps)
+
+    shares, before, in_parallel = [], cached_shares(), incremental_load.in_parallel
+    monkeypatch.setattr(incremental_load, "in_parallel", writing)
+    # Made up for the test: a record that comes twice, one with a corrupted goal, and two files without records.
+    records = [HEADER, csv_record(blurb=""), csv_record(blurb=""), csv_record(goal="much")]
+    folder = write_files(tmp_path / "in", {"a.csv": "\n".join(records), "empty.csv": "", "header.csv": HEADER})
+    tables = ExportTables(spark, folder, str(tmp_path / "out"))
+    tables.load_new_files()
+    assert values(tables.records.read().select("record_no", "blurb")) == [(1, None), (2, None)]
+    assert values(tables.quarantine.read().select("record_no", "bad_value")) == [(3, "much")]
+    assert "1 files were rejected and 1 records quarantined." in caplog.text
+    assert shares == [1, 1]
+
+
 def test_an_empty_folder_gives_empty_tables_and_a_missing_one_an_error(spark, tmp_path):
     (tmp_path / "in").mkdir()
     tables = ExportTables(spark, str(tmp_path / "in"), str(tmp_path / "grown"))
