@@ -5,7 +5,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmith.execution import collect_at_most
+from oddsmith.execution import collect_at_most, core_count
 from oddsmith.plans.campaigns import clean
 from oddsmith.plans.incremental_load import FILES_PER_BATCH, ExportTables
 from oddsmith.sources.csv_folder import FILE_SCHEMA, relative_path, spark_can_read
@@ -37,7 +37,9 @@ class ExportIngest(StreamingJob):
         self._writing = Lock()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = (FileEntry(*file) for file in collect_at_most(batch, self.files_per_batch, "files in one batch"))
+        # Spark plans a task for every few files, although only their names and sizes are read here.
+        listed = batch.coalesce(core_count(self.spark))
+        arrivals = (FileEntry(*file) for file in collect_at_most(listed, self.files_per_batch, "files in one batch"))
         with self._writing:
             self.tables.add_files(sorted(filter(spark_can_read, arrivals)), f"batch{batch_id}")
 

@@ -29,6 +29,21 @@ def test_a_stream_looks_up_its_arrivals_in_few_tasks(spark, files, tmp_path):
     assert most_tasks_in_a_stage(spark, str(query.runId)) < len(files) / 4
 
 
+def test_a_stream_fetches_the_names_of_a_batch_with_one_task_per_core(spark, files, tmp_path, monkeypatch, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "4m")
+    ingest, loaded = ExportIngest(spark, write_files(tmp_path / "in", files), str(tmp_path / "out")), []
+
+    def in_own_group(batch, batch_id, store=ingest.store):
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", "arrivals")
+        store(batch, batch_id)
+
+    monkeypatch.setattr(ingest, "store", in_own_group)
+    monkeypatch.setattr(ingest.tables, "add_files", lambda arrivals, batch: loaded.extend(arrivals))
+    ingest.start().awaitTermination()
+    assert [file.path for file in loaded] == sorted(files)
+    assert most_tasks_in_a_stage(spark, "arrivals") <= core_count(spark)
+
+
 def test_a_load_looks_up_its_batch_in_few_tasks(spark, files, tmp_path):
     tables = ExportTables(spark, write_files(tmp_path / "in", files), str(tmp_path / "out"))
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", "load")
